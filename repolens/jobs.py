@@ -17,11 +17,31 @@ from repolens.operators.dedupe import first_per_key
 from repolens.operators.joins import new_rows_only
 from repolens.operators.parse import parse_messages
 from repolens.operators.records import export_records, normalize_records
-from repolens.plans import reports
-from repolens.schema import ARRIVAL_ORDER
-from repolens.sources.fetch import usable_payloads
+from repolens.plans import analytics, audits, ingest, reports
+from repolens.schema import ARRIVAL_ORDER, REPOSITORY_COLUMNS, REPOSITORY_SCHEMA
+from repolens.sources.fetch import recorded_responses, usable_payloads
 from repolens.sources.orgs import org_list_from_lines
-from repolens.sources.tables import load, load_messages, workspace
+from repolens.sources.tables import (
+    load,
+    load_messages,
+    overwrite_table,
+    register_table,
+    spread,
+    table_exists,
+    workspace,
+)
+from repolens.sources.topic import assign_offsets, publish_payloads, read_message_stream, read_messages
+from repolens.streaming.aggregates import RunningTotals, latest_totals, start_first_seen, start_hourly_volume
+from repolens.streaming.ingest import read_batch_log, start_ingest, stream_first_copies
+
+# Name and partition count of the listing topic that published messages go to.
+TOPIC_NAME = "repo-listings"
+TOPIC_PARTITIONS = 4
+
+
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One row per (partition, offset): a topic holds one message per position."""
+    return messages.dropDuplicates(["partition", "offset"])
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +144,282 @@ def run_normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_records(normalize_records(load(spark, data_dir, "repo_nodes")))
+
+
+# ---- analytics ----------------------------------------------------------------------------
+
+
+def run_star_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.star_histogram(_catalog(spark, data_dir))
+
+
+def run_median_stars_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.median_stars_per_language(_catalog(spark, data_dir))
+
+
+def run_distinct_languages_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.distinct_languages_per_owner(_catalog(spark, data_dir))
+
+
+def run_repos_by_last_push_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.repos_by_last_push_year(_catalog(spark, data_dir))
+
+
+def run_cumulative_repos_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cumulative_repos_by_year(_catalog(spark, data_dir))
+
+
+def run_owner_engagement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.owner_engagement_ratios(_catalog(spark, data_dir))
+
+
+def run_star_delta_since_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.star_delta_since_catalog(_catalog(spark, data_dir), _records(spark, data_dir))
+
+
+def run_trending_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    deltas = analytics.star_delta_since_catalog(_catalog(spark, data_dir), _records(spark, data_dir))
+    return analytics.trending_repositories(deltas)
+
+
+def run_name_collisions_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.name_collisions_case_insensitive(_catalog(spark, data_dir))
+
+
+def run_redelivered_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.redelivered_ids(parse_messages(distinct_messages(load_messages(spark, data_dir))))
+
+
+def run_top_starred_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_starred_per_language(_catalog(spark, data_dir))
+
+
+def run_top_owners_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_owners_by_stars(_catalog(spark, data_dir))
+
+
+def run_language_mix_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.language_mix_per_owner(_catalog(spark, data_dir))
+
+
+def run_language_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.language_year_rollup(_catalog(spark, data_dir))
+
+
+def run_approx_distinct_ids_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_ids_per_owner(_catalog(spark, data_dir), _records(spark, data_dir))
+
+
+def run_approx_star_quantiles_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_star_quantiles_per_language(_catalog(spark, data_dir))
+
+
+# ---- audits -----------------------------------------------------------------------------
+
+
+def run_owner_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.owner_rule_disagreements(_catalog(spark, data_dir))
+
+
+def run_requested_org_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.requested_org_mismatch(spread(load(spark, data_dir, "fetch_responses")))
+
+
+def run_year_prefix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.year_prefix_audit(_catalog(spark, data_dir))
+
+
+def run_catalog_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.catalog_duplicate_rows(_catalog(spark, data_dir))
+
+
+def run_ids_with_several_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.ids_with_several_owners(_catalog(spark, data_dir))
+
+
+def run_orgs_without_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    orgs = org_list_from_lines(load(spark, data_dir, "org_lines"))
+    return audits.orgs_without_payload(orgs, load(spark, data_dir, "fetch_responses"))
+
+
+def run_fetch_outcomes_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.fetch_outcomes_by_org(load(spark, data_dir, "fetch_responses"))
+
+
+def run_payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.payload_field_inventory(distinct_messages(load_messages(spark, data_dir)))
+
+
+def run_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dead-letter messages to a table and return them."""
+    bad = audits.quarantine_bad_messages(distinct_messages(load_messages(spark, data_dir)))
+    table = f"{workspace(spark, 'dead-letters')}/bad_messages"
+    overwrite_table(bad, table)
+    return spark.read.parquet(table)
+
+
+# ---- ingest and table maintenance ------------------------------------------------------------
+
+
+def _stage_repository_table(spark: SparkSession, data_dir: str, base: str) -> str:
+    """A writable repository table holding the stored rows, for jobs that append."""
+    table = f"{base}/repositories"
+    _catalog(spark, data_dir).write.parquet(table)
+    return table
+
+
+def run_batch_ingest_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every stored message once as a batch; return the appended rows."""
+    base = workspace(spark, "batch-ingest")
+    table = _stage_repository_table(spark, data_dir, base)
+    return ingest.ingest_messages(load_messages(spark, data_dir), table)
+
+
+def run_upsert_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest copies into the stored rows; write and return the merged table."""
+    merged = ingest.upsert_latest_metrics(_catalog(spark, data_dir), _records(spark, data_dir))
+    table = f"{workspace(spark, 'upsert')}/repositories"
+    overwrite_table(merged, table)
+    return spark.read.parquet(table)
+
+
+def run_ingest_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = parse_messages(distinct_messages(load_messages(spark, data_dir)))
+    return ingest.ingest_drop_counts(records, _catalog(spark, data_dir))
+
+
+def run_collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the usable recorded responses to a file-backed topic; return the messages."""
+    orgs = org_list_from_lines(load(spark, data_dir, "org_lines"))
+    messages = ingest.collect_and_publish(orgs, load(spark, data_dir, "fetch_responses"))
+    topic = f"{workspace(spark, 'publish')}/topic"
+    placed = assign_offsets(
+        messages, spark.createDataFrame([], "partition INT, offset BIGINT"), "request_id", ["request_id"],
+        "requested_at", TOPIC_NAME, TOPIC_PARTITIONS,
+    )
+    publish_payloads(placed, topic)
+    return messages.select("request_id", "org", "key", "value")
+
+
+def run_publish_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the recorded pass after the existing messages, then ingest the whole topic."""
+    base = workspace(spark, "publish-ingest")
+    existing = load_messages(spark, data_dir)
+    orgs = org_list_from_lines(load(spark, data_dir, "org_lines"))
+    messages = ingest.collect_and_publish(orgs, load(spark, data_dir, "fetch_responses"))
+    partitions = TOPIC_PARTITIONS
+    placed = assign_offsets(messages, existing, "request_id", ["request_id"], "requested_at", TOPIC_NAME, partitions)
+    new_topic = f"{base}/topic"
+    publish_payloads(placed, new_topic)
+    topic = existing.unionByName(read_messages(spark, new_topic))
+    table = _stage_repository_table(spark, data_dir, base)
+    return ingest.ingest_messages(spread(topic), table)
+
+
+def run_compact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored table into few large files behind an atomic location switch."""
+    base = workspace(spark, "compact")
+    location = f"{data_dir.rstrip('/')}/repo_catalog.parquet"
+    name = f"repositories_{base.rsplit('-', 1)[-1]}"
+    register_table(spark, name, location)
+    return ingest.compact_table(spark, name, location, f"{base}/v1")
+
+
+def run_dedupe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored table by its distinct rows behind an atomic location switch."""
+    base = workspace(spark, "dedupe")
+    name = f"repositories_{base.rsplit('-', 1)[-1]}"
+    register_table(spark, name, f"{data_dir.rstrip('/')}/repo_catalog.parquet")
+    return ingest.dedupe_table(spark, name, f"{base}/v1")
+
+
+def run_fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for every listed line, answered from the recorded listing pass."""
+    orgs = org_list_from_lines(load(spark, data_dir, "org_lines"))
+    return recorded_responses(orgs, load(spark, data_dir, "fetch_responses"))
+
+
+# ---- streaming ----------------------------------------------------------------------------
+
+
+def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A glob, because a file stream source lists folders and the topic is one file.
+    return read_message_stream(spark, f"{data_dir.rstrip('/')}/repo_messages.parque[t]")
+
+
+def _run_stream_ingest(spark: SparkSession, data_dir: str, listeners=lambda base: ()) -> tuple[str, str]:
+    base = workspace(spark, "stream-ingest")
+    table = _stage_repository_table(spark, data_dir, base)
+    query = start_ingest(
+        _topic_stream(spark, data_dir),
+        table,
+        checkpoint=f"{base}/checkpoint",
+        counters=f"{base}/counters",
+        inserted_log=f"{base}/inserted",
+        listeners=listeners(base),
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return base, table
+
+
+def _inserted(spark: SparkSession, base: str) -> DataFrame:
+    path = f"{base}/inserted"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], REPOSITORY_SCHEMA)
+    return spark.read.parquet(path).select(*REPOSITORY_COLUMNS)
+
+
+def run_stream_ingest_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic from its earliest offset into the table; return the appended rows."""
+    base, _ = _run_stream_ingest(spark, data_dir)
+    return _inserted(spark, base)
+
+
+def run_ingest_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows received and inserted per micro-batch of the streaming ingest."""
+    base, _ = _run_stream_ingest(spark, data_dir)
+    return read_batch_log(spark, f"{base}/counters").select("batch_id", "rows_received", "rows_inserted")
+
+
+def run_stream_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts per language of newly ingested rows, kept in a sink table."""
+    base, _ = _run_stream_ingest(
+        spark, data_dir, lambda b: (RunningTotals(f"{b}/language_counts", ["language"], counts=["count"]),)
+    )
+    return latest_totals(spark, f"{base}/language_counts", ["language"]) or spark.createDataFrame(
+        [], "language STRING, count BIGINT"
+    )
+
+
+def run_stream_owner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-owner new-row counts and star sums, upserted into a sink table."""
+    base, _ = _run_stream_ingest(
+        spark,
+        data_dir,
+        lambda b: (RunningTotals(f"{b}/owner_totals", ["owner"], counts=["repos"], sums={"stars": "stargazersCount"}),),
+    )
+    return latest_totals(spark, f"{base}/owner_totals", ["owner"]) or spark.createDataFrame(
+        [], "owner STRING, repos BIGINT, stars BIGINT"
+    )
+
+
+def run_hourly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and bytes per hour of producer time over the streamed topic."""
+    base = workspace(spark, "hourly-volume")
+    query = start_hourly_volume(
+        _topic_stream(spark, data_dir), f"{base}/volume", f"{base}/checkpoint", trigger={"availableNow": True}
+    )
+    query.awaitTermination()
+    return latest_totals(spark, f"{base}/volume", ["window_start"]).select("window_start", "messages", "bytes")
+
+
+def run_stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id's first delivery from the streamed topic, written once to a sink."""
+    base = workspace(spark, "first-seen")
+    first = stream_first_copies(_topic_stream(spark, data_dir)).select(
+        "id", "partition", "offset", "pos", "owner", "size", "stargazers_count"
+    )
+    query = start_first_seen(first, f"{base}/first_seen", f"{base}/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/first_seen")

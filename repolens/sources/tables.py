@@ -87,11 +87,11 @@ def overwrite_table(df: DataFrame, table: str) -> None:
         df.write.mode("overwrite").saveAsTable(table)
 
 
-def workspace(spark: SparkSession, name: str) -> str:
-    """A fresh folder for tables and checkpoints a job writes.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, the folder the cluster shares.
 
-    It lies under the session's ``spark.checkpoint.dir``, the folder the cluster shares.
-    Only a local session without that setting gets a temporary folder of its own.
+    Only a local session without ``spark.checkpoint.dir`` gets a temporary folder of its
+    own; on a cluster the setting must name shared storage.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
@@ -100,11 +100,44 @@ def workspace(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="repolens-")
         spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
+    return base.rstrip("/")
+
+
+def workspace(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the checkpoint root for the tables and checkpoints of a job."""
+    base = checkpoint_root(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path`` (Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def register_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Register an external Parquet table ``name`` over files at ``location``."""
+    spark.catalog.createTable(name, path=location, source="parquet")
+    return spark.table(name)
+
+
+def swap_table_location(spark: SparkSession, name: str, df: DataFrame, location: str, files: int | None = None) -> DataFrame:
+    """Write ``df`` to a new ``location`` and point catalog table ``name`` at it.
+
+    Readers see either the old files or the new ones: the switch is one catalog update.
+    The old files stay where they were, for time travel or a later clean-up.
+    """
+    out = df.repartition(files) if files else df
+    out.write.mode("errorifexists").parquet(location)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -40,3 +40,36 @@ def owner_from_url(url) -> Column:
 def owner_from_url_lenient(url) -> Column:
     """Lenient rule: element 1 of the path split on '/', which may be ''; null if absent."""
     return F.get(F.split(url_path(url), "/"), 1)
+
+
+# The same rules in DuckDB SQL, for reference queries over a URL column named htmlUrl.
+URL_PATH_SQL = r"""
+CASE WHEN htmlUrl IS NULL
+       OR (regexp_extract(regexp_replace(regexp_replace(htmlUrl, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
+                          '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)', 2) <> ''
+           AND NOT regexp_matches(
+                 regexp_extract(regexp_replace(regexp_replace(htmlUrl, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
+                                '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)', 2),
+                 '^//([^\[\]]*|[^\[\]]*\[[0-9A-Za-z:.%]+\][^\[\]]*)$'))
+     THEN NULL
+     ELSE regexp_extract(regexp_replace(regexp_replace(htmlUrl, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
+                         '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)', 3)
+END
+"""
+
+OWNER_FROM_URL_SQL = f"""
+SELECT id, htmlUrl, nullif(regexp_extract(({URL_PATH_SQL}), '^/([^/]+)/', 1), '') AS owner FROM repo_catalog
+"""
+
+OWNER_FROM_URL_LENIENT_SQL = f"""
+SELECT id, htmlUrl, string_split(({URL_PATH_SQL}), '/')[2] AS owner FROM repo_catalog
+"""
+
+OWNER_RULE_DISAGREEMENTS_SQL = f"""
+SELECT htmlUrl, strictOwner, lenientOwner FROM (
+  SELECT htmlUrl,
+         nullif(regexp_extract(({URL_PATH_SQL}), '^/([^/]+)/', 1), '') AS strictOwner,
+         string_split(({URL_PATH_SQL}), '/')[2] AS lenientOwner
+  FROM (SELECT DISTINCT htmlUrl FROM repo_catalog))
+WHERE strictOwner IS DISTINCT FROM lenientOwner
+"""

@@ -258,3 +258,84 @@ def approx_star_quantiles_per_language(repos: DataFrame, accuracy: int = 10000)
         F.col("_q")[1].cast("int").alias("q50"),
         F.col("_q")[2].cast("int").alias("q75"),
     )
+
+
+# Reference SQL for the exact reports above, over a table named repo_catalog.
+STAR_HISTOGRAM_SQL = """
+SELECT CAST(CASE WHEN stargazersCount IS NULL OR stargazersCount < 0 THEN -1
+                 WHEN stargazersCount = 0 THEN 0
+                 ELSE length(CAST(stargazersCount AS VARCHAR)) END AS INT) AS bucket,
+       count(*) AS repos
+FROM (SELECT DISTINCT * FROM repo_catalog) GROUP BY 1
+"""
+
+MEDIAN_STARS_PER_LANGUAGE_SQL = """
+SELECT language, count(*) AS n, CAST(quantile_cont(stargazersCount, 0.5) AS DOUBLE) AS medianStars
+FROM (SELECT DISTINCT * FROM repo_catalog) WHERE stargazersCount IS NOT NULL GROUP BY language
+"""
+
+DISTINCT_LANGUAGES_PER_OWNER_SQL = """
+SELECT owner,
+       count(DISTINCT CASE WHEN language NOT IN ('unknown', '') THEN language END) AS languages,
+       count(DISTINCT id) AS repos
+FROM repo_catalog GROUP BY owner
+"""
+
+REPOS_BY_LAST_PUSH_YEAR_SQL = """
+SELECT substring(pushedAt, 1, 4) AS pushYear, count(*) AS repos, CAST(sum(stargazersCount) AS BIGINT) AS stars
+FROM repo_catalog GROUP BY 1
+"""
+
+CUMULATIVE_REPOS_BY_YEAR_SQL = """
+SELECT owner, year, created,
+       CAST(sum(created) OVER (PARTITION BY owner ORDER BY year
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative
+FROM (SELECT owner, substring(createdAt, 1, 4) AS year, count(*) AS created
+      FROM repo_catalog WHERE createdAt IS NOT NULL GROUP BY 1, 2)
+"""
+
+OWNER_ENGAGEMENT_RATIOS_SQL = """
+SELECT owner, repos, stars, forks, issues,
+       CASE WHEN stars <> 0 THEN CAST(forks AS DOUBLE) / stars END AS forksPerStar,
+       CAST(issues AS DOUBLE) / repos AS issuesPerRepo
+FROM (SELECT owner, count(*) AS repos,
+             CAST(coalesce(sum(stargazersCount), 0) AS BIGINT) AS stars,
+             CAST(coalesce(sum(forks), 0) AS BIGINT) AS forks,
+             CAST(coalesce(sum(openIssues), 0) AS BIGINT) AS issues
+      FROM (SELECT DISTINCT * FROM repo_catalog) GROUP BY owner)
+"""
+
+NAME_COLLISIONS_CASE_INSENSITIVE_SQL = """
+SELECT owner, lower(name) AS nameKey, count(DISTINCT id) AS ids, list_sort(list(DISTINCT name)) AS names
+FROM repo_catalog WHERE name NOT IN ('unknown', '')
+GROUP BY 1, 2 HAVING count(DISTINCT id) >= 2
+"""
+
+TOP_STARRED_PER_LANGUAGE_SQL = """
+SELECT language, CAST(rank AS INT) AS rank, id, owner, name, stargazersCount FROM (
+  SELECT *, row_number() OVER (PARTITION BY language
+                               ORDER BY stargazersCount DESC, id ASC, owner ASC) AS rank
+  FROM (SELECT DISTINCT * FROM repo_catalog) WHERE stargazersCount IS NOT NULL)
+WHERE rank <= 10
+"""
+
+TOP_OWNERS_BY_STARS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY totalStars DESC, owner ASC) AS INT) AS rank, owner, totalStars, repos
+FROM (SELECT owner, CAST(coalesce(sum(stargazersCount), 0) AS BIGINT) AS totalStars, count(DISTINCT id) AS repos
+      FROM (SELECT DISTINCT * FROM repo_catalog) WHERE owner <> 'unknown' GROUP BY owner)
+ORDER BY totalStars DESC, owner ASC LIMIT 20
+"""
+
+LANGUAGE_MIX_PER_OWNER_SQL = """
+SELECT owner, language, repos, CAST(repos AS DOUBLE) / sum(repos) OVER (PARTITION BY owner) AS share
+FROM (SELECT owner, language, count(*) AS repos
+      FROM (SELECT DISTINCT id, owner, language FROM repo_catalog) GROUP BY owner, language)
+"""
+
+LANGUAGE_YEAR_ROLLUP_SQL = """
+SELECT year, language,
+       CAST(CASE GROUPING(year, language) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INT) AS level,
+       count(*) AS count
+FROM (SELECT substring(createdAt, 1, 4) AS year, language FROM repo_catalog)
+GROUP BY ROLLUP (year, language)
+"""

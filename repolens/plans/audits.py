@@ -11,6 +11,7 @@ from repolens.functions.text import decode_value, has_year_prefix
 from repolens.functions.urls import owner_from_url, owner_from_url_lenient
 from repolens.schema import RAW_FIELDS, REPOSITORY_COLUMNS
 from repolens.sources.fetch import fetch_outcome, usable_payloads
+from repolens.sources.orgs import READ_ORG_LIST_SQL
 
 
 def owner_rule_disagreements(repos: DataFrame) -> DataFrame:
@@ -104,3 +105,41 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
         F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("bytes"),
         decode_value("value").alias("payload"),
     )
+
+
+# Reference SQL for the catalog and request audits, over tables of the same names.
+YEAR_PREFIX_AUDIT_SQL = """
+SELECT createdAt, count(*) AS rows FROM repo_catalog
+WHERE NOT coalesce(regexp_matches(createdAt, '^[0-9]{4}'), false)
+GROUP BY createdAt
+"""
+
+CATALOG_DUPLICATE_ROWS_SQL = """
+SELECT id, owner, count(*) AS copies FROM repo_catalog
+GROUP BY id, name, createdAt, updatedAt, size, pushedAt, htmlUrl, stargazersCount,
+         language, forks, openIssues, watchers, owner
+HAVING count(*) > 1
+"""
+
+IDS_WITH_SEVERAL_OWNERS_SQL = """
+SELECT id, list_sort(list(DISTINCT owner)) AS owners FROM repo_catalog
+GROUP BY id HAVING count(DISTINCT owner) >= 2
+"""
+
+FETCH_OUTCOMES_BY_ORG_SQL = """
+SELECT org,
+       CASE WHEN status = 200 AND length(body) > 0 THEN 'published'
+            WHEN status IS NULL THEN 'failed'
+            WHEN status = 200 THEN 'empty'
+            ELSE 'status_' || CAST(status AS VARCHAR) END AS outcome,
+       count(*) AS requests
+FROM fetch_responses GROUP BY 1, 2
+"""
+
+ORGS_WITHOUT_PAYLOAD_SQL = f"""
+WITH orgs AS ({READ_ORG_LIST_SQL}),
+usable AS (SELECT request_id FROM fetch_responses WHERE status = 200 AND length(body) > 0)
+SELECT org, count(*) AS lines FROM orgs
+GROUP BY org
+HAVING count(*) FILTER (WHERE line_no IN (SELECT request_id FROM usable)) = 0
+"""

@@ -105,3 +105,9 @@ def fetch_outcome(responses: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("status_"), F.col("status").cast("string")))
     )
     return responses.withColumn("outcome", outcome)
+
+
+# Reference SQL over a table named fetch_responses.
+USABLE_PAYLOADS_SQL = """
+SELECT request_id, org, body FROM fetch_responses WHERE status = 200 AND length(body) > 0
+"""

@@ -30,3 +30,13 @@ def read_org_list(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line_no"),
     )
     return org_list_from_lines(lines)
+
+
+# Reference SQL over a table named org_lines (white space as Unicode defines it).
+_SPACE_CLASS = r"[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+READ_ORG_LIST_SQL = f"""
+SELECT line_no, org FROM (
+  SELECT line_no, regexp_replace(line, '^{_SPACE_CLASS}+|{_SPACE_CLASS}+$', '', 'g') AS org FROM org_lines)
+WHERE length(org) > 0
+"""
+

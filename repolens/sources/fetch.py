@@ -7,15 +7,22 @@ stops the other organizations.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # First page of an organization's repositories, up to 1000 per page.
 DEFAULT_URL_TEMPLATE = "https://api.github.com/orgs/%s/repos?per_page=1000&page=1"
 
+# Functions of this module run inside Python workers; pickling them by value lets
+# executors run them without the package installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FETCH_RESULT_SCHEMA = "line_no BIGINT, org STRING, url STRING, status INT, body STRING, error STRING"
 
 

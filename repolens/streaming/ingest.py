@@ -13,12 +13,14 @@ result. Across micro-batches the earlier micro-batch wins.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from repolens.operators.clean import finish_records, prepare_records
 from repolens.operators.joins import new_rows_only
@@ -27,31 +29,50 @@ from repolens.plans.ingest import stored_keys
 from repolens.schema import ARRIVAL_ORDER
 from repolens.sources.tables import append_or_create, checkpoint_root
 
+# Functions of this module run inside Python workers; pickling them by value lets
+# executors run them without the package installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CLAIM_STATE = "claimed BOOLEAN"
 
+# transformWithState keeps its state in RocksDB, which also suits very many ids.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _first_unclaimed_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of an id the first time it is seen; nothing afterwards."""
-    frames = list(batches)
-    if state.exists:
-        return
-    copies = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    state.update((True,))
-    yield copies.sort_values(ARRIVAL_ORDER, kind="mergesort").head(1)
 
+def _arrival(row: Row) -> tuple:
+    return tuple(row[c] for c in ARRIVAL_ORDER)
 
-def first_copy_stream(prepared: DataFrame) -> DataFrame:
-    """Streaming first copy per id in arrival order, with claimed ids kept in state.
 
-    The state holds one flag per id and never expires, as an id may be redelivered at
-    any time. Use the RocksDB state store for large id counts.
+class FirstUnclaimedCopy(StatefulProcessor):
+    """Per id: emit the earliest copy the first time the id is seen, nothing afterwards.
+
+    The state is one flag per id that never expires, because an id may be redelivered
+    at any time. Rows are handled one at a time, without building a pandas frame per id.
     """
-    return prepared.groupBy("id").applyInPandasWithState(
-        _first_unclaimed_copy,
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.claimed = handle.getValueState("claimed", CLAIM_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        first = min(rows, key=_arrival)
+        if self.claimed.exists():
+            return
+        self.claimed.update((True,))
+        yield first
+
+    def close(self) -> None:
+        pass
+
+
+def first_copy_stream(prepared: DataFrame) -> DataFrame:
+    """Streaming first copy per id in arrival order, with claimed ids kept in state."""
+    spark = prepared.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return prepared.groupBy("id").transformWithState(
+        FirstUnclaimedCopy(),
         outputStructType=prepared.schema,
-        stateStructType=CLAIM_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        outputMode="Append",
+        timeMode="None",
     )
 
 

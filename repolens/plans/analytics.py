@@ -170,12 +170,23 @@ def redelivered_ids(records: DataFrame) -> DataFrame:
 
 
 def top_starred_per_language(repos: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` most-starred distinct rows of each language."""
-    rows = repos.distinct().where(F.col("stargazersCount").isNotNull())
-    order = Window.partitionBy("language").orderBy(
-        F.col("stargazersCount").desc(), F.col("id").asc(), F.col("owner").asc()
+    """The ``top`` most-starred distinct rows of each language.
+
+    Ranked by stars descending, then id, then owner. Identical rows are found without
+    de-duplicating the whole table: a dense rank over an ordering that ends with every
+    column gives identical rows the same rank, so keeping dense ranks up to ``top``
+    (limited per language before the shuffle) keeps exactly the candidate rows and their
+    copies; only those few are de-duplicated and numbered.
+    """
+    rows = repos.where(F.col("stargazersCount").isNotNull())
+    primary = [F.col("stargazersCount").desc(), F.col("id").asc(), F.col("owner").asc()]
+    rest = [F.col(c).asc() for c in rows.columns if c not in ("stargazersCount", "id", "owner", "language")]
+    by_lang = Window.partitionBy("language")
+    candidates = rows.withColumn("_dr", F.dense_rank().over(by_lang.orderBy(*primary, *rest))).where(
+        F.col("_dr") <= top
     )
-    ranked = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    distinct_rows = candidates.drop("_dr").distinct()
+    ranked = distinct_rows.withColumn("rank", F.row_number().over(by_lang.orderBy(*primary, *rest)))
     return ranked.select("language", F.col("rank").cast("int"), "id", "owner", "name", "stargazersCount")
 
 
@@ -218,21 +229,29 @@ def language_year_rollup(repos: DataFrame) -> DataFrame:
 
 
 def approx_distinct_ids_per_owner(
-    repos: DataFrame, records: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+    repos: DataFrame,
+    records: DataFrame,
+    rsd: float = 0.01,
+    exact_below: int = 1000,
+    broadcast_owners: int = 1_000_000,
 ) -> DataFrame:
     """Estimated distinct ids per owner over stored rows and delivered records.
 
-    Every owner gets a HyperLogLog++ estimate (relative standard deviation ``rsd``).
-    Owners estimated below ``exact_below`` are recounted exactly: their (owner, id)
-    pairs are few by definition, so the exact pass stays small however many rows the
-    large owners hold, and small counts come out exact rather than estimated.
+    Every owner gets a HyperLogLog++ estimate (relative standard deviation ``rsd``), a
+    sketch per owner, so the hot owners cost no more than others. Owners estimated below
+    ``exact_below`` are recounted exactly, so small counts are exact rather than
+    estimated. The recount keeps only those owners' pairs before any shuffle: their list
+    is broadcast when it holds at most ``broadcast_owners`` owners (counted first), and
+    joined by shuffle otherwise.
     """
     delivered = records.where(F.col("id").isNotNull()).select(
         "id", F.coalesce(owner_from_url("html_url"), F.lit(DEFAULT_TEXT)).alias("owner")
     )
     ids = repos.select("id", "owner").unionByName(delivered)
-    estimates = ids.groupBy("owner").agg(F.approx_count_distinct("id", rsd).alias("approxIds"))
+    estimates = ids.groupBy("owner").agg(F.approx_count_distinct("id", rsd).alias("approxIds")).persist()
     small = estimates.where(F.col("approxIds") < exact_below).select("owner")
+    if small.count() <= broadcast_owners:
+        small = F.broadcast(small)
     exact = (
         ids.join(small, "owner", "left_semi")
         .groupBy("owner")

@@ -11,7 +11,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators.clean import clean_records, keep_valid_size, prepare_records, rename_columns
+from repolens.operators.clean import (
+    clean_records,
+    fill_defaults,
+    keep_valid_size,
+    prepare_records,
+    rename_columns,
+    with_owner,
+)
 from repolens.operators.dedupe import first_per_key, last_per_key
 from repolens.operators.joins import new_rows_only
 from repolens.operators.parse import parse_messages
@@ -72,26 +79,34 @@ def ingest_drop_counts(records: DataFrame, stored: DataFrame) -> DataFrame:
     """How many parsed records each ingest step removes, and how many remain.
 
     Stages: parsed, missing_required, duplicate_id, bad_size, already_stored, inserted.
-    Each count is a distributed aggregate; only the six result rows are assembled.
+    One aggregation by id carries every count: all records, complete records and the
+    first complete copy. Both branches read that aggregation, so the payloads are parsed
+    once and its shuffle is shared; only the six result rows are assembled at the end.
     """
-    prepared = prepare_records(records)
-    first = first_per_key(prepared.select("id", "owner", "size", *ARRIVAL_ORDER), ["id"], ARRIVAL_ORDER)
-    new = new_rows_only(clean_records(records), stored)
-
-    def metric(df: DataFrame, name: str, value=None) -> DataFrame:
-        value = F.count(F.lit(1)) if value is None else value
-        return df.agg(value.alias("n")).select(F.lit(name).alias("k"), "n")
-
-    bad = F.count(F.when(F.col("size").isNull() | (F.col("size") < 0), 1))
-    metrics = (
-        metric(records, "parsed")
-        .unionByName(metric(prepared, "kept"))
-        .unionByName(metric(first, "ids"))
-        .unionByName(metric(first, "bad_size", bad))
-        .unionByName(metric(new, "inserted"))
+    flagged = fill_defaults(with_owner(records)).withColumn(
+        "_complete", F.col("id").isNotNull() & F.col("html_url").isNotNull()
+    )
+    per_id = flagged.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_all"),
+        F.count(F.when(F.col("_complete"), 1)).alias("n_complete"),
+        F.min(F.when(F.col("_complete"), F.struct(*ARRIVAL_ORDER, "size", "owner"))).alias("first"),
+    )
+    bad = F.col("first.size").isNull() | (F.col("first.size") < 0)
+    totals = per_id.agg(
+        F.sum("n_all").alias("parsed"),
+        F.sum("n_complete").alias("kept"),
+        F.count("first").alias("ids"),
+        F.count(F.when(F.col("first").isNotNull() & bad, 1)).alias("bad_size"),
+        F.lit(0).cast("bigint").alias("inserted"),
+    )
+    survivors = per_id.where(F.col("first.size") >= 0).select("id", F.col("first.owner").alias("owner"))
+    inserted = new_rows_only(survivors, stored).agg(
+        *[F.lit(0).cast("bigint").alias(c) for c in ("parsed", "kept", "ids", "bad_size")],
+        F.count(F.lit(1)).alias("inserted"),
+    )
+    wide = totals.unionByName(inserted).groupBy().agg(
+        *[F.sum(c).alias(c) for c in ("parsed", "kept", "ids", "bad_size", "inserted")]
     )
-    names = ["parsed", "kept", "ids", "bad_size", "inserted"]
-    wide = metrics.groupBy().agg(*[F.sum(F.when(F.col("k") == k, F.col("n"))).alias(k) for k in names])
     counts = {
         "parsed": F.col("parsed"),
         "missing_required": F.col("parsed") - F.col("kept"),

@@ -17,7 +17,7 @@ from repolens.operators.dedupe import first_per_key
 from repolens.operators.joins import new_rows_only
 from repolens.operators.parse import parse_messages
 from repolens.operators.records import export_records, normalize_records
-from repolens.plans import analytics, audits, ingest, reports
+from repolens.plans import analytics, audits, ingest, models, reports
 from repolens.schema import ARRIVAL_ORDER, REPOSITORY_COLUMNS, REPOSITORY_SCHEMA
 from repolens.sources.fetch import recorded_responses, usable_payloads
 from repolens.sources.orgs import org_list_from_lines
@@ -39,11 +39,6 @@ TOPIC_NAME = "repo-listings"
 TOPIC_PARTITIONS = 4
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset): a topic holds one message per position."""
-    return messages.dropDuplicates(["partition", "offset"])
-
-
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "repo_catalog")
 
@@ -187,7 +182,7 @@ def run_name_collisions_case_insensitive(spark: SparkSession, data_dir: str) ->
 
 
 def run_redelivered_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.redelivered_ids(parse_messages(distinct_messages(load_messages(spark, data_dir))))
+    return analytics.redelivered_ids(parse_messages(load_messages(spark, data_dir)))
 
 
 def run_top_starred_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,12 +242,12 @@ def run_fetch_outcomes_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.payload_field_inventory(distinct_messages(load_messages(spark, data_dir)))
+    return audits.payload_field_inventory(load_messages(spark, data_dir))
 
 
 def run_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dead-letter messages to a table and return them."""
-    bad = audits.quarantine_bad_messages(distinct_messages(load_messages(spark, data_dir)))
+    bad = audits.quarantine_bad_messages(load_messages(spark, data_dir))
     table = f"{workspace(spark, 'dead-letters')}/bad_messages"
     overwrite_table(bad, table)
     return spark.read.parquet(table)
@@ -284,7 +279,7 @@ def run_upsert_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ingest_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = parse_messages(distinct_messages(load_messages(spark, data_dir)))
+    records = parse_messages(load_messages(spark, data_dir))
     return ingest.ingest_drop_counts(records, _catalog(spark, data_dir))
 
 
@@ -423,3 +418,21 @@ def run_stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_first_seen(first, f"{base}/first_seen", f"{base}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
     return spark.read.parquet(f"{base}/first_seen")
+
+
+# ---- models -------------------------------------------------------------------------------
+
+
+def run_repo_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity profiles of the stored repositories (k-means on log counts)."""
+    return models.repo_profile_clusters(_catalog(spark, data_dir))
+
+
+def run_unknown_language_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted languages for rows stored as 'unknown', learned from names and owners."""
+    return models.unknown_language_inference(_catalog(spark, data_dir))
+
+
+def run_star_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted star counts for every stored repository."""
+    return models.star_count_regression(_catalog(spark, data_dir))

@@ -21,6 +21,11 @@ def year_prefix(timestamp_text) -> Column:
     return F.substring(_col(timestamp_text), 1, 4)
 
 
+def creation_year(created_at="createdAt") -> Column:
+    """Creation year of a repository: the first four characters of its creation time."""
+    return year_prefix(created_at)
+
+
 def decode_value(value) -> Column:
     """Message bytes read as UTF-8 text."""
     return F.decode(_col(value), "UTF-8")

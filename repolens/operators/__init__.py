@@ -13,13 +13,14 @@ from repolens.operators.clean import (
 )
 from repolens.operators.dedupe import first_per_key, last_per_key
 from repolens.operators.joins import new_rows_only
-from repolens.operators.parse import flatten_struct, parse_messages
+from repolens.operators.parse import explode_records, flatten_struct, parse_messages
 from repolens.operators.records import export_records, normalize_records
 
 __all__ = [
     "cast_columns",
     "clean_records",
     "drop_incomplete",
+    "explode_records",
     "export_records",
     "fill_defaults",
     "finish_records",

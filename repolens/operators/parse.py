@@ -19,13 +19,22 @@ def parse_messages(messages: DataFrame, keep=("partition", "offset", "timestamp"
     """
     keep = list(keep)
     parsed = messages.select(*keep, parse_payload(decode_value("value")).alias("_records"))
-    # The outer form plus a filter on pos: the plain generator makes the optimizer add a
-    # non-empty-array filter below the projection, which would parse every payload twice.
-    exploded = parsed.select(*keep, F.posexplode_outer("_records").alias("pos", "_record"))
-    exploded = exploded.where(F.col("pos").isNotNull())
+    exploded = explode_records(parsed, "_records", "_record")
     return exploded.select(*keep, "pos", *[F.col("_record")[f].alias(f) for f in RAW_FIELDS])
 
 
+def explode_records(df: DataFrame, array_col: str, out_col: str = "record") -> DataFrame:
+    """One row per array element with its 0-based ``pos``; a null or empty array gives none.
+
+    Uses the outer generator plus a filter on ``pos``: with the plain generator the
+    optimizer adds a non-empty-array filter below the projection, which would evaluate
+    the array expression (a JSON parse) twice.
+    """
+    others = [c for c in df.columns if c != array_col]
+    exploded = df.select(*others, F.posexplode_outer(array_col).alias("pos", out_col))
+    return exploded.where(F.col("pos").isNotNull())
+
+
 def flatten_struct(df: DataFrame, struct_col: str) -> DataFrame:
     """Promote the fields of a struct column to top-level columns."""
     others = [c for c in df.columns if c != struct_col]

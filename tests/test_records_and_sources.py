@@ -121,3 +121,28 @@ def test_payload_parsing_rules(spark, payload, expected):
     df = spark.createDataFrame([(0, 0, None, 0, "t", None, value)], MESSAGE_SCHEMA)
     got = [(r.pos, r.id, r.name, r.size) for r in parse_messages(df).orderBy("pos").collect()]
     assert got == expected
+
+
+def test_listing_pass_publishes_usable_bodies_to_a_file_topic(spark, tmp_folder):
+    from repolens.plans.producer import collect_and_publish_pass
+    from repolens.sources.topic import read_messages
+
+    with open(f"{tmp_folder}/orgs.txt", "w") as f:
+        f.write("alpha\n\n beta\ngamma\nalpha")
+
+    def fake_fetch(url):
+        # Made-up answers: beta fails, gamma has an empty page, alpha has one repository.
+        if "beta" in url:
+            return 500, "server error"
+        if "gamma" in url:
+            return 200, "[]"
+        return 200, '[{"id": 7, "html_url": "https://h.example/alpha/x", "size": 1}]'
+
+    topic = f"{tmp_folder}/topic"
+    responses = collect_and_publish_pass(spark, f"{tmp_folder}/orgs.txt", topic, fake_fetch, "%s", 2, "parquet")
+    assert responses.count() == 4
+    messages = read_messages(spark, topic)
+    assert messages.count() == 3
+    assert messages.select("partition", "offset").distinct().count() == 3
+    assert messages.where("key IS NOT NULL").count() == 0
+    assert parse_messages(messages).where("id = 7").count() == 2

@@ -42,34 +42,42 @@ def owner_from_url_lenient(url) -> Column:
     return F.get(F.split(url_path(url), "/"), 1)
 
 
-# The same rules in DuckDB SQL, for reference queries over a URL column named htmlUrl.
-URL_PATH_SQL = r"""
-CASE WHEN htmlUrl IS NULL
-       OR (regexp_extract(regexp_replace(regexp_replace(htmlUrl, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
-                          '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)', 2) <> ''
-           AND NOT regexp_matches(
-                 regexp_extract(regexp_replace(regexp_replace(htmlUrl, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
-                                '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)', 2),
-                 '^//([^\[\]]*|[^\[\]]*\[[0-9A-Za-z:.%]+\][^\[\]]*)$'))
-     THEN NULL
-     ELSE regexp_extract(regexp_replace(regexp_replace(htmlUrl, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', ''),
-                         '^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)', 3)
-END
-"""
+# The same rules in DuckDB SQL, for reference queries.
+_URL_PARTS_SQL = r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)"
+_GOOD_AUTHORITY_SQL = r"^//([^\[\]]*|[^\[\]]*\[[0-9A-Za-z:.%]+\][^\[\]]*)$"
 
-OWNER_FROM_URL_SQL = f"""
-SELECT id, htmlUrl, nullif(regexp_extract(({URL_PATH_SQL}), '^/([^/]+)/', 1), '') AS owner FROM repo_catalog
-"""
 
-OWNER_FROM_URL_LENIENT_SQL = f"""
-SELECT id, htmlUrl, string_split(({URL_PATH_SQL}), '/')[2] AS owner FROM repo_catalog
-"""
+def url_path_sql(col: str) -> str:
+    """DuckDB expression for the path of URL column ``col`` (null when broken)."""
+    cleaned = rf"regexp_replace(regexp_replace({col}, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', '')"
+    authority = f"regexp_extract({cleaned}, '{_URL_PARTS_SQL}', 2)"
+    return (
+        f"(CASE WHEN {col} IS NULL OR ({authority} <> '' AND NOT regexp_matches({authority}, '{_GOOD_AUTHORITY_SQL}')) "
+        f"THEN NULL ELSE regexp_extract({cleaned}, '{_URL_PARTS_SQL}', 3) END)"
+    )
+
+
+def strict_owner_sql(col: str) -> str:
+    """DuckDB expression for the strict owner of URL column ``col``."""
+    return f"nullif(regexp_extract({url_path_sql(col)}, '^/([^/]+)/', 1), '')"
+
+
+def lenient_owner_sql(col: str) -> str:
+    """DuckDB expression for the lenient owner of URL column ``col``."""
+    return f"string_split({url_path_sql(col)}, '/')[2]"
+
+
+URL_PATH_SQL = url_path_sql("htmlUrl")
+
+OWNER_FROM_URL_SQL = f"SELECT id, htmlUrl, {strict_owner_sql('htmlUrl')} AS owner FROM repo_catalog"
+
+OWNER_FROM_URL_LENIENT_SQL = f"SELECT id, htmlUrl, {lenient_owner_sql('htmlUrl')} AS owner FROM repo_catalog"
 
 OWNER_RULE_DISAGREEMENTS_SQL = f"""
 SELECT htmlUrl, strictOwner, lenientOwner FROM (
   SELECT htmlUrl,
-         nullif(regexp_extract(({URL_PATH_SQL}), '^/([^/]+)/', 1), '') AS strictOwner,
-         string_split(({URL_PATH_SQL}), '/')[2] AS lenientOwner
+         {strict_owner_sql('htmlUrl')} AS strictOwner,
+         {lenient_owner_sql('htmlUrl')} AS lenientOwner
   FROM (SELECT DISTINCT htmlUrl FROM repo_catalog))
 WHERE strictOwner IS DISTINCT FROM lenientOwner
 """

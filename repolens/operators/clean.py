@@ -70,3 +70,56 @@ def clean_records(records: DataFrame, order=None) -> DataFrame:
     """Raw records (with arrival columns) to repository rows, one per surviving id."""
     first = first_per_key(prepare_records(records), ["id"], list(order or ARRIVAL_ORDER))
     return finish_records(first)
+
+
+def _prepared_records_sql(parsed_sql: str) -> str:
+    """DuckDB: owner, defaults and required fields over parsed records (with timestamp)."""
+    from repolens.functions.urls import strict_owner_sql
+
+    return f"""
+SELECT "partition", "offset", "timestamp", pos, id,
+       coalesce(name, 'unknown') AS name, created_at, updated_at, size, pushed_at, html_url,
+       stargazers_count, coalesce(language, 'unknown') AS language, forks, open_issues, watchers,
+       coalesce({strict_owner_sql('html_url')}, 'unknown') AS owner
+FROM ({parsed_sql})
+WHERE id IS NOT NULL AND html_url IS NOT NULL
+"""
+
+
+def _first_copies_sql(parsed_sql: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset", pos) AS _rn
+  FROM ({_prepared_records_sql(parsed_sql)}))
+WHERE _rn = 1
+"""
+
+
+def _clean_records_sql(parsed_sql: str) -> str:
+    return f"""
+SELECT id, name, created_at AS createdAt, updated_at AS updatedAt, size, pushed_at AS pushedAt,
+       html_url AS htmlUrl, stargazers_count AS stargazersCount, language, forks,
+       open_issues AS openIssues, watchers, owner
+FROM ({_first_copies_sql(parsed_sql)})
+WHERE size >= 0
+"""
+
+
+def _reference_sql():
+    from repolens.operators.parse import PARSED_RECORDS_SQL
+
+    return (
+        _prepared_records_sql(PARSED_RECORDS_SQL),
+        _first_copies_sql(PARSED_RECORDS_SQL),
+        _clean_records_sql(PARSED_RECORDS_SQL),
+    )
+
+
+# DuckDB reference SQL over repo_messages: cleaned rows and first copies per id.
+PREPARED_RECORDS_SQL, FIRST_COPIES_SQL, CLEAN_RECORDS_SQL = _reference_sql()
+FIRST_COPY_PER_ID_SQL = (
+    'SELECT id, "partition", "offset", pos, owner, size, stargazers_count FROM (' + FIRST_COPIES_SQL + ")"
+)
+MESSAGES_TO_LANGUAGE_COUNTS_SQL = (
+    "SELECT language, count(*) AS count FROM (" + CLEAN_RECORDS_SQL + ") GROUP BY language"
+)

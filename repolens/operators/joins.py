@@ -19,3 +19,16 @@ def new_rows_only(rows: DataFrame, stored: DataFrame | None, keys=None) -> DataF
     if stored is None:
         return rows
     return rows.join(stored.select(*keys), keys, "left_anti").select(*rows.columns)
+
+
+def _new_rows_only_sql() -> str:
+    from repolens.operators.clean import CLEAN_RECORDS_SQL
+
+    return f"""
+SELECT r.* FROM ({CLEAN_RECORDS_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM repo_catalog c WHERE c.id = r.id AND c.owner = r.owner)
+"""
+
+
+# DuckDB reference: cleaned rows of repo_messages whose (id, owner) is not in repo_catalog.
+NEW_ROWS_ONLY_SQL = _new_rows_only_sql()

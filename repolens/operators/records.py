@@ -37,3 +37,26 @@ def export_records(records: DataFrame, keep=("line_no",)) -> DataFrame:
     keep = list(keep)
     record = F.to_json(F.struct(*[F.col(f) for f in NORMALIZED_FIELDS]), {"ignoreNullFields": "false"})
     return records.select(*keep, record.alias("record"))
+
+
+def _normalize_sql() -> str:
+    from repolens.functions.urls import lenient_owner_sql
+    from repolens.operators.parse import _DUCK_FIELDS
+
+    fields = dict(_DUCK_FIELDS)
+    fields["id"] = (
+        "CASE json_type(e, '$.id') WHEN 'VARCHAR' THEN json_extract_string(e, '$.id') "
+        "WHEN 'NULL' THEN 'None' ELSE coalesce(CAST(json_extract(e, '$.id') AS VARCHAR), 'None') END"
+    )
+    inner = ", ".join(f"{expr} AS {name}" for name, expr in fields.items())
+    names = ", ".join(f for f in NORMALIZED_FIELDS if f != "owner")
+    return f"""
+SELECT line_no, {names}, {lenient_owner_sql('html_url')} AS owner FROM (
+  SELECT line_no, {inner} FROM (
+    SELECT line_no, CAST(node AS JSON) AS e FROM repo_nodes
+    WHERE json_valid(node) AND json_type(CAST(node AS JSON)) = 'OBJECT'))
+"""
+
+
+# DuckDB reference SQL for normalize_records over repo_nodes.
+NORMALIZE_RECORDS_SQL = _normalize_sql()

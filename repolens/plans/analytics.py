@@ -358,3 +358,40 @@ SELECT year, language,
 FROM (SELECT substring(createdAt, 1, 4) AS year, language FROM repo_catalog)
 GROUP BY ROLLUP (year, language)
 """
+
+
+def _message_analytics_sql() -> tuple[str, str, str]:
+    from repolens.functions.urls import strict_owner_sql
+    from repolens.operators.parse import PARSED_RECORDS_SQL
+
+    owner = f"coalesce({strict_owner_sql('html_url')}, 'unknown')"
+    redelivered = f"""
+SELECT id, count(*) AS copies, count(DISTINCT {owner}) AS owners,
+       CAST(min("timestamp") AS TIMESTAMP) AS firstSeen, CAST(max("timestamp") AS TIMESTAMP) AS lastSeen
+FROM ({PARSED_RECORDS_SQL}) WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+    delta = f"""
+WITH copies AS (
+  SELECT id, {owner} AS owner, stargazers_count, "timestamp", "partition", "offset", pos
+  FROM ({PARSED_RECORDS_SQL}) WHERE id IS NOT NULL AND stargazers_count IS NOT NULL
+), newest AS (
+  SELECT id, owner, stargazers_count AS newStars FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, owner
+                                 ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, pos DESC) AS rn
+    FROM copies) WHERE rn = 1
+), stored AS (
+  SELECT id, owner, max(stargazersCount) AS storedStars FROM repo_catalog
+  WHERE stargazersCount IS NOT NULL GROUP BY id, owner
+)
+SELECT s.id, s.owner, s.storedStars, n.newStars, CAST(n.newStars AS BIGINT) - s.storedStars AS delta
+FROM stored s JOIN newest n ON s.id = n.id AND s.owner = n.owner
+"""
+    trending = f"""
+SELECT CAST(row_number() OVER (ORDER BY delta DESC, id ASC, owner ASC) AS INT) AS rank, id, owner, delta
+FROM ({delta}) WHERE delta > 0 ORDER BY delta DESC, id ASC, owner ASC LIMIT 25
+"""
+    return redelivered, delta, trending
+
+
+# DuckDB reference SQL for the analytics over delivered records.
+REDELIVERED_IDS_SQL, STAR_DELTA_SINCE_CATALOG_SQL, TRENDING_REPOSITORIES_SQL = _message_analytics_sql()

@@ -143,3 +143,40 @@ SELECT org, count(*) AS lines FROM orgs
 GROUP BY org
 HAVING count(*) FILTER (WHERE line_no IN (SELECT request_id FROM usable)) = 0
 """
+
+
+def _message_audits_sql() -> tuple[str, str, str]:
+    from repolens.functions.urls import strict_owner_sql
+    from repolens.operators.parse import PARSED_RECORDS_SQL, parsed_records_sql
+
+    quarantine = f"""
+SELECT m."partition", m."offset", CAST(m."timestamp" AS TIMESTAMP) AS "timestamp",
+       CAST(coalesce(octet_length(m.value), 0) AS BIGINT) AS bytes, decode(m.value) AS payload
+FROM repo_messages m
+WHERE NOT EXISTS (SELECT 1 FROM ({PARSED_RECORDS_SQL}) p
+                  WHERE p."partition" = m."partition" AND p."offset" = m."offset" AND p.id IS NOT NULL)
+"""
+    declared = ", ".join(f"'{f}'" for f in DECLARED_FIELDS)
+    inventory = f"""
+WITH docs AS (
+  SELECT CASE WHEN json_valid(decode(value)) THEN CAST(decode(value) AS JSON) END AS doc FROM repo_messages
+), elems AS (
+  SELECT unnest(CASE json_type(doc) WHEN 'ARRAY' THEN json_extract(doc, '$[*]')
+                                    WHEN 'OBJECT' THEN [doc] END) AS e FROM docs
+), fields AS (
+  SELECT unnest(list_distinct(json_keys(e))) AS field FROM elems WHERE json_type(e) = 'OBJECT'
+)
+SELECT field, count(*) AS objects, field IN ({declared}) AS declared FROM fields GROUP BY field
+"""
+    usable = "(SELECT request_id, org, body FROM fetch_responses WHERE status = 200 AND length(body) > 0)"
+    records = parsed_records_sql(usable, ["request_id", "org"], "body")
+    mismatch = f"""
+SELECT request_id, pos, org, id, owner FROM (
+  SELECT request_id, pos, org, id, {strict_owner_sql('html_url')} AS owner FROM ({records}) WHERE id IS NOT NULL)
+WHERE owner IS NULL OR lower(owner) <> lower(org)
+"""
+    return quarantine, inventory, mismatch
+
+
+# DuckDB reference SQL for the topic and request audits.
+QUARANTINE_BAD_MESSAGES_SQL, PAYLOAD_FIELD_INVENTORY_SQL, REQUESTED_ORG_MISMATCH_SQL = _message_audits_sql()

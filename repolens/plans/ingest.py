@@ -66,10 +66,13 @@ def latest_copies(records: DataFrame) -> DataFrame:
 def upsert_latest_metrics(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The table after merging the newest copy of each ``(id, owner)`` into it.
 
-    The stored table is first reduced to one row per ``(id, owner)``. A stored pair with
-    a newer copy takes that copy's values, a new pair is inserted, other stored rows stay.
+    The stored table is first reduced to one row per ``(id, owner)``: of differing rows
+    the smallest (columns compared in table order, nulls first) stays, so reruns agree.
+    A stored pair with a newer copy takes that copy's values, a new pair is inserted,
+    other stored rows stay.
     """
-    current = stored.dropDuplicates(STORED_KEY).select(*REPOSITORY_COLUMNS)
+    others = [c for c in REPOSITORY_COLUMNS if c not in STORED_KEY]
+    current = first_per_key(stored.select(*REPOSITORY_COLUMNS), STORED_KEY, others).select(*REPOSITORY_COLUMNS)
     latest = latest_copies(records)
     untouched = current.join(latest.select(*STORED_KEY), STORED_KEY, "left_anti")
     return untouched.unionByName(latest).select(*REPOSITORY_COLUMNS)
@@ -149,3 +152,96 @@ def compact_table(spark: SparkSession, name: str, location: str, new_location: s
 def dedupe_table(spark: SparkSession, name: str, new_location: str) -> DataFrame:
     """Replace catalog table ``name`` by its distinct rows (nulls compare equal)."""
     return swap_table_location(spark, name, spark.table(name).distinct(), new_location)
+
+
+def _ingest_sql() -> tuple[str, str, str, str, str]:
+    from repolens.operators.clean import CLEAN_RECORDS_SQL, FIRST_COPIES_SQL, PREPARED_RECORDS_SQL
+    from repolens.operators.joins import NEW_ROWS_ONLY_SQL
+    from repolens.operators.parse import PARSED_RECORDS_SQL
+    from repolens.plans import reports
+    from repolens.sources.orgs import READ_ORG_LIST_SQL
+
+    def n(sql: str) -> str:
+        return f"(SELECT count(*) FROM ({sql}))"
+
+    firsts = FIRST_COPIES_SQL
+    drops = f"""
+SELECT 'parsed' AS stage, CAST({n(PARSED_RECORDS_SQL)} AS BIGINT) AS records
+UNION ALL SELECT 'missing_required', {n(PARSED_RECORDS_SQL)} - {n(PREPARED_RECORDS_SQL)}
+UNION ALL SELECT 'duplicate_id', {n(PREPARED_RECORDS_SQL)} - {n(firsts)}
+UNION ALL SELECT 'bad_size', {n(firsts)} - {n(CLEAN_RECORDS_SQL)}
+UNION ALL SELECT 'already_stored', {n(CLEAN_RECORDS_SQL)} - {n(NEW_ROWS_ONLY_SQL)}
+UNION ALL SELECT 'inserted', {n(NEW_ROWS_ONLY_SQL)}
+"""
+    publish = f"""
+SELECT o.line_no AS request_id, o.org, CAST(NULL AS BLOB) AS key, encode(f.body) AS value
+FROM ({READ_ORG_LIST_SQL}) o JOIN fetch_responses f ON f.request_id = o.line_no
+WHERE f.status = 200 AND length(f.body) > 0
+"""
+    refresh = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({getattr(reports, name.upper() + '_SQL')})"
+        for name in reports.REPORTS
+    )
+    compact = "SELECT * FROM repo_catalog"
+    dedupe = "SELECT DISTINCT * FROM repo_catalog"
+    return drops, publish, refresh, compact, dedupe
+
+
+def _merge_sql() -> tuple[str, str]:
+    from repolens.functions.urls import strict_owner_sql
+    from repolens.operators.clean import _clean_records_sql
+    from repolens.operators.parse import PARSED_RECORDS_SQL, parsed_records_sql
+    from repolens.sources.orgs import READ_ORG_LIST_SQL
+
+    columns = ", ".join(REPOSITORY_COLUMNS)
+    others = ", ".join(f"{c} ASC NULLS FIRST" for c in REPOSITORY_COLUMNS if c not in STORED_KEY)
+    latest = f"""
+SELECT id, coalesce(name, 'unknown') AS name, created_at AS createdAt, updated_at AS updatedAt, size,
+       pushed_at AS pushedAt, html_url AS htmlUrl, stargazers_count AS stargazersCount,
+       coalesce(language, 'unknown') AS language, forks, open_issues AS openIssues, watchers, owner
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, owner
+                               ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, pos DESC) AS rn
+  FROM (SELECT *, coalesce({strict_owner_sql('html_url')}, 'unknown') AS owner FROM ({PARSED_RECORDS_SQL}))
+  WHERE id IS NOT NULL AND html_url IS NOT NULL AND size >= 0)
+WHERE rn = 1
+"""
+    upsert = f"""
+WITH latest AS ({latest}),
+current AS (
+  SELECT {columns} FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, owner ORDER BY {others}) AS rn FROM repo_catalog)
+  WHERE rn = 1)
+SELECT {columns} FROM current c
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.id = c.id AND l.owner = c.owner)
+UNION ALL SELECT {columns} FROM latest
+"""
+    published = f"""(
+  SELECT CAST(o.line_no % 4 AS INTEGER) AS "partition", o.line_no AS "offset",
+         f.requested_at AS "timestamp", f.body
+  FROM ({READ_ORG_LIST_SQL}) o JOIN fetch_responses f ON f.request_id = o.line_no
+  WHERE f.status = 200 AND length(f.body) > 0)"""
+    keys = ['"partition"', '"offset"', '"timestamp"']
+    topic = (
+        f"SELECT * FROM ({parsed_records_sql('repo_messages', keys, 'decode(value)')}) "
+        f"UNION ALL SELECT * FROM ({parsed_records_sql(published, keys, 'body')})"
+    )
+    publish_and_ingest = f"""
+SELECT r.* FROM ({_clean_records_sql(topic)}) r
+WHERE NOT EXISTS (SELECT 1 FROM repo_catalog c WHERE c.id = r.id AND c.owner = r.owner)
+"""
+    return upsert, publish_and_ingest
+
+
+# DuckDB reference SQL for the merge of newest copies and for publishing then ingesting.
+UPSERT_LATEST_METRICS_SQL, PUBLISH_AND_INGEST_SQL = _merge_sql()
+
+
+# DuckDB reference SQL for the ingest accounting, publishing and table maintenance.
+(
+    INGEST_DROP_COUNTS_SQL,
+    COLLECT_AND_PUBLISH_SQL,
+    REFRESH_REPORTS_SQL,
+    COMPACT_CATALOG_SQL,
+    DEDUPE_CATALOG_SQL,
+) = _ingest_sql()

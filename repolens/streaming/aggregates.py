@@ -104,3 +104,23 @@ def start_first_seen(first_copies: DataFrame, sink: str, checkpoint: str, trigge
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def _stream_sql() -> tuple[str, str, str]:
+    from repolens.operators.joins import NEW_ROWS_ONLY_SQL
+
+    hourly = """
+SELECT CAST(date_trunc('hour', "timestamp") AS TIMESTAMP) AS window_start, count(*) AS messages,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS bytes
+FROM repo_messages GROUP BY 1
+"""
+    languages = f"SELECT language, count(*) AS count FROM ({NEW_ROWS_ONLY_SQL}) GROUP BY language"
+    owners = (
+        f"SELECT owner, count(*) AS repos, CAST(sum(stargazersCount) AS BIGINT) AS stars "
+        f"FROM ({NEW_ROWS_ONLY_SQL}) GROUP BY owner"
+    )
+    return hourly, languages, owners
+
+
+# DuckDB reference SQL for the final state of the streaming aggregates.
+HOURLY_MESSAGE_VOLUME_SQL, STREAM_LANGUAGE_COUNTS_SQL, STREAM_OWNER_TOTALS_SQL = _stream_sql()

@@ -7,8 +7,10 @@ import pytest
 from conftest import assert_same_rows, duck_rows
 from repolens import jobs
 from repolens.functions import urls
-from repolens.plans import analytics, audits, reports
+from repolens.operators import clean, joins, parse, records
+from repolens.plans import analytics, audits, ingest, reports
 from repolens.sources import fetch, orgs
+from repolens.streaming import aggregates
 
 CASES = [
     (jobs.run_lang_repo_count, reports.LANG_REPO_COUNT_SQL),
@@ -38,6 +40,27 @@ CASES = [
     (jobs.run_owner_from_url, urls.OWNER_FROM_URL_SQL),
     (jobs.run_owner_from_url_lenient, urls.OWNER_FROM_URL_LENIENT_SQL),
     (jobs.run_owner_rule_disagreements, urls.OWNER_RULE_DISAGREEMENTS_SQL),
+    (jobs.run_parse_messages, parse.PARSE_MESSAGES_SQL),
+    (jobs.run_clean_repository_records, clean.CLEAN_RECORDS_SQL),
+    (jobs.run_first_copy_per_id, clean.FIRST_COPY_PER_ID_SQL),
+    (jobs.run_messages_to_language_counts, clean.MESSAGES_TO_LANGUAGE_COUNTS_SQL),
+    (jobs.run_new_rows_only, joins.NEW_ROWS_ONLY_SQL),
+    (jobs.run_batch_ingest_repositories, joins.NEW_ROWS_ONLY_SQL),
+    (jobs.run_redelivered_ids, analytics.REDELIVERED_IDS_SQL),
+    (jobs.run_star_delta_since_catalog, analytics.STAR_DELTA_SINCE_CATALOG_SQL),
+    (jobs.run_trending_repositories, analytics.TRENDING_REPOSITORIES_SQL),
+    (jobs.run_quarantine_bad_messages, audits.QUARANTINE_BAD_MESSAGES_SQL),
+    (jobs.run_payload_field_inventory, audits.PAYLOAD_FIELD_INVENTORY_SQL),
+    (jobs.run_requested_org_mismatch, audits.REQUESTED_ORG_MISMATCH_SQL),
+    (jobs.run_ingest_drop_counts, ingest.INGEST_DROP_COUNTS_SQL),
+    (jobs.run_collect_and_publish, ingest.COLLECT_AND_PUBLISH_SQL),
+    (jobs.run_refresh_reports, ingest.REFRESH_REPORTS_SQL),
+    (jobs.run_compact_catalog, ingest.COMPACT_CATALOG_SQL),
+    (jobs.run_dedupe_catalog, ingest.DEDUPE_CATALOG_SQL),
+    (jobs.run_upsert_latest_metrics, ingest.UPSERT_LATEST_METRICS_SQL),
+    (jobs.run_publish_and_ingest, ingest.PUBLISH_AND_INGEST_SQL),
+    (jobs.run_hourly_message_volume, aggregates.HOURLY_MESSAGE_VOLUME_SQL),
+    (jobs.run_normalize_records, records.NORMALIZE_RECORDS_SQL),
 ]
 
 

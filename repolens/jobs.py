@@ -209,6 +209,16 @@ def run_approx_star_quantiles_per_language(spark: SparkSession, data_dir: str) -
     return analytics.approx_star_quantiles_per_language(_catalog(spark, data_dir))
 
 
+def run_stale_repositories_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner, repositories not pushed for two years before the table's newest push."""
+    return analytics.stale_repositories_by_owner(_catalog(spark, data_dir))
+
+
+def run_language_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each language among repositories created each year."""
+    return analytics.language_share_by_year(_catalog(spark, data_dir))
+
+
 # ---- audits -----------------------------------------------------------------------------
 
 

@@ -279,6 +279,39 @@ def approx_star_quantiles_per_language(repos: DataFrame, accuracy: int = 10000)
     )
 
 
+
+def stale_repositories_by_owner(repos: DataFrame, years: int = 2) -> DataFrame:
+    """Per owner: distinct repositories and those not pushed for ``years`` or more.
+
+    The clock is the table's own: the newest four-digit push year of any row, found by
+    one global aggregate. A repository is stale when its newest push year is at most that
+    year minus ``years``; rows without a readable push year are counted but never stale.
+    """
+    year = F.when(F.col("pushedAt").rlike("^[0-9]{4}"), F.substring("pushedAt", 1, 4).cast("int"))
+    dated = repos.select("id", "owner", year.alias("pushYear"))
+    newest = dated.agg(F.max("pushYear")).first()[0]
+    per_repo = dated.groupBy("owner", "id").agg(F.max("pushYear").alias("lastPush"))
+    stale = F.col("lastPush") <= F.lit(newest - years if newest is not None else None)
+    out = per_repo.groupBy("owner").agg(
+        F.count(F.lit(1)).alias("repos"),
+        F.count(F.when(stale, 1)).alias("stale"),
+    )
+    return out.withColumn("staleShare", F.col("stale") / F.col("repos"))
+
+
+def language_share_by_year(repos: DataFrame) -> DataFrame:
+    """Share of each language among the distinct repositories created in a year.
+
+    Only rows whose creation time starts with four digits have a year. Counts are of
+    distinct (id, owner) per year and language; shares of a year sum to 1.
+    """
+    dated = repos.where(F.col("createdAt").rlike("^[0-9]{4}")).select(
+        year_prefix("createdAt").alias("year"), "language", "id", "owner"
+    )
+    counts = dated.distinct().groupBy("year", "language").agg(F.count(F.lit(1)).alias("repos"))
+    return counts.withColumn("share", F.col("repos") / F.sum("repos").over(Window.partitionBy("year")))
+
+
 # Reference SQL for the exact reports above, over a table named repo_catalog.
 STAR_HISTOGRAM_SQL = """
 SELECT CAST(CASE WHEN stargazersCount IS NULL OR stargazersCount < 0 THEN -1
@@ -395,3 +428,22 @@ FROM ({delta}) WHERE delta > 0 ORDER BY delta DESC, id ASC, owner ASC LIMIT 25
 
 # DuckDB reference SQL for the analytics over delivered records.
 REDELIVERED_IDS_SQL, STAR_DELTA_SINCE_CATALOG_SQL, TRENDING_REPOSITORIES_SQL = _message_analytics_sql()
+
+STALE_REPOSITORIES_BY_OWNER_SQL = """
+WITH dated AS (
+  SELECT id, owner, CASE WHEN regexp_matches(pushedAt, '^[0-9]{4}') THEN CAST(substring(pushedAt, 1, 4) AS INT) END AS pushYear
+  FROM repo_catalog
+), per_repo AS (SELECT owner, id, max(pushYear) AS lastPush FROM dated GROUP BY owner, id)
+SELECT owner, count(*) AS repos,
+       count(*) FILTER (WHERE lastPush <= (SELECT max(pushYear) FROM dated) - 2) AS stale,
+       CAST(count(*) FILTER (WHERE lastPush <= (SELECT max(pushYear) FROM dated) - 2) AS DOUBLE) / count(*) AS staleShare
+FROM per_repo GROUP BY owner
+"""
+
+LANGUAGE_SHARE_BY_YEAR_SQL = """
+SELECT year, language, repos, CAST(repos AS DOUBLE) / sum(repos) OVER (PARTITION BY year) AS share
+FROM (SELECT year, language, count(*) AS repos FROM (
+        SELECT DISTINCT substring(createdAt, 1, 4) AS year, language, id, owner FROM repo_catalog
+        WHERE regexp_matches(createdAt, '^[0-9]{4}'))
+      GROUP BY year, language)
+"""

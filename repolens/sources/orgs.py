@@ -23,12 +23,12 @@ def org_list_from_lines(lines: DataFrame, line_col: str = "line", line_no_col: s
 def read_org_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a plain-text organization list file into ``line_no, org``.
 
-    A missing file raises. Line numbers come from each line's position in its file.
+    A missing file raises. ``line_no`` is the 1-based position of the line: the lines are
+    numbered with ``zipWithIndex``, which counts each split's lines in one small job and
+    then numbers every split in parallel.
     """
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("line_no"),
-    )
+    numbered = spark.read.text(path).rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1] + 1))
+    lines = spark.createDataFrame(numbered, "line STRING, line_no BIGINT")
     return org_list_from_lines(lines)
 
 

@@ -61,7 +61,11 @@ def test_org_list_file(spark, tmp_folder):
     path = f"{tmp_folder}/orgs.txt"
     with open(path, "w") as f:
         f.write("google\n\n  apache \njenkinsci")
-    assert [r.org for r in read_org_list(spark, path).orderBy("line_no").collect()] == ["google", "apache", "jenkinsci"]
+    assert [tuple(r) for r in read_org_list(spark, path).orderBy("line_no").collect()] == [
+        (1, "google"),
+        (3, "apache"),
+        (4, "jenkinsci"),
+    ]
 
 
 def test_fetch_turns_failures_into_rows(spark):

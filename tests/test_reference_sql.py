@@ -40,6 +40,8 @@ CASES = [
     (jobs.run_owner_from_url, urls.OWNER_FROM_URL_SQL),
     (jobs.run_owner_from_url_lenient, urls.OWNER_FROM_URL_LENIENT_SQL),
     (jobs.run_owner_rule_disagreements, urls.OWNER_RULE_DISAGREEMENTS_SQL),
+    (jobs.run_stale_repositories_by_owner, analytics.STALE_REPOSITORIES_BY_OWNER_SQL),
+    (jobs.run_language_share_by_year, analytics.LANGUAGE_SHARE_BY_YEAR_SQL),
     (jobs.run_parse_messages, parse.PARSE_MESSAGES_SQL),
     (jobs.run_clean_repository_records, clean.CLEAN_RECORDS_SQL),
     (jobs.run_first_copy_per_id, clean.FIRST_COPY_PER_ID_SQL),

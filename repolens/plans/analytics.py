@@ -15,6 +15,7 @@ from repolens.functions.text import year_prefix
 from repolens.functions.urls import owner_from_url
 from repolens.operators.dedupe import last_per_key
 from repolens.schema import ARRIVAL_ORDER, DEFAULT_TEXT
+from repolens.sources.tables import checkpoint_root
 
 
 def star_histogram(repos: DataFrame) -> DataFrame:
@@ -248,7 +249,9 @@ def approx_distinct_ids_per_owner(
         "id", F.coalesce(owner_from_url("html_url"), F.lit(DEFAULT_TEXT)).alias("owner")
     )
     ids = repos.select("id", "owner").unionByName(delivered)
-    estimates = ids.groupBy("owner").agg(F.approx_count_distinct("id", rsd).alias("approxIds")).persist()
+    checkpoint_root(repos.sparkSession)
+    # One row per owner, materialized once for the size check and the final join.
+    estimates = ids.groupBy("owner").agg(F.approx_count_distinct("id", rsd).alias("approxIds")).checkpoint()
     small = estimates.where(F.col("approxIds") < exact_below).select("owner")
     if small.count() <= broadcast_owners:
         small = F.broadcast(small)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolens.functions.text import year_prefix
-from repolens.sources.tables import overwrite_table
+from repolens.sources.tables import checkpoint_root, overwrite_table
 
 
 def lang_repo_count(repos: DataFrame) -> DataFrame:
@@ -68,26 +68,71 @@ REPORTS = {
 }
 
 
+def all_report_groups(repos: DataFrame) -> DataFrame:
+    """Every report's groups in one aggregation over grouping sets.
+
+    Grouping sets (language), (owner), (year) and (year, owner) carry all the aggregates
+    the six reports need, so the table is scanned once and shuffled once; partial
+    aggregation runs before the shuffle. ``_set`` names the grouping set of each row,
+    which tells a null year apart from a grouping that has no year.
+    """
+    columns = repos.select(
+        "language",
+        "owner",
+        year_prefix("createdAt").alias("year"),
+        "stargazersCount",
+        "forks",
+        "openIssues",
+        "watchers",
+    )
+    grouped = columns.groupingSets(
+        [["language"], ["owner"], ["year"], ["year", "owner"]], "language", "owner", "year"
+    ).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.avg("stargazersCount").alias("avgStars"),
+        F.avg("forks").alias("avgForks"),
+        F.max("stargazersCount").alias("maxStars"),
+        F.sum(F.col("stargazersCount").cast("bigint")).alias("totalStars"),
+        F.sum(F.col("watchers").cast("bigint")).alias("totalWatchers"),
+        F.sum(F.col("forks").cast("bigint")).alias("totalForks"),
+        F.sum(F.col("openIssues").cast("bigint")).alias("totalOpenIssues"),
+        F.grouping_id("language", "owner", "year").alias("_set"),
+    )
+    return grouped
+
+
+# grouping_id bits are (language, owner, year), a set bit meaning "not grouped".
+_BY_LANGUAGE, _BY_OWNER, _BY_YEAR, _BY_YEAR_OWNER = 0b011, 0b101, 0b110, 0b100
+
+# Report name to (grouping set, output columns) over all_report_groups.
+_REPORT_SLICES = {
+    "lang_repo_count": (_BY_LANGUAGE, ["language", "count"]),
+    "org_avg_stats": (_BY_OWNER, ["owner", "avgStars", "avgForks"]),
+    "repo_count_by_year": (_BY_YEAR, ["year", "count"]),
+    "max_stars_per_lang": (_BY_LANGUAGE, ["language", "maxStars"]),
+    "forks_open_issues_by_year": (_BY_YEAR, ["year", "totalForks", "totalOpenIssues"]),
+    "repo_yearly_summary": (_BY_YEAR_OWNER, ["year", "owner", "totalStars", "totalWatchers", "totalForks", "totalOpenIssues"]),
+}
+
+
 def refresh_reports(repos: DataFrame, table_for) -> DataFrame:
     """Replace each report table and return ``table_name, row_count``.
 
     ``table_for(name)`` gives the table (catalog name or path) to write a report to.
-    The repository table is read once: only the columns the reports use are cached,
-    and each report is written by a single action, then counted from what was written.
+    The repository table is read once: the grouping-set aggregation is checkpointed
+    (it holds one row per group, far fewer than the table's rows) and every report is a
+    slice of it. Row counts come from the same checkpointed groups.
     """
     spark = repos.sparkSession
-    needed = ["language", "owner", "createdAt", "stargazersCount", "forks", "openIssues", "watchers"]
-    source = repos.select(*needed).persist()
-    try:
-        counts = []
-        for name, report in REPORTS.items():
-            target = table_for(name)
-            overwrite_table(report(source), target)
-            written = spark.read.parquet(target) if "/" in target else spark.table(target)
-            counts.append((name, written.count()))
-    finally:
-        source.unpersist()
-    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+    checkpoint_root(spark)
+    groups = all_report_groups(repos).checkpoint()
+    for name, (grouping, columns) in _REPORT_SLICES.items():
+        overwrite_table(groups.where(F.col("_set") == grouping).select(*columns), table_for(name))
+    names = spark.createDataFrame([(n, g) for n, (g, _) in _REPORT_SLICES.items()], "table_name STRING, _set INT")
+    sizes = groups.groupBy("_set").agg(F.count(F.lit(1)).alias("row_count"))
+    return names.join(sizes, "_set", "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
+    )
 
 
 # Reference SQL for the six reports over a table named repo_catalog.

@@ -133,3 +133,15 @@ def test_approx_quartiles_within_rank_tolerance(spark, small_dir):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks, "value must be present"
             assert min(abs(k - q * n) for k in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_refresh_writes_each_report_whole(spark, odd_dir, tmp_folder):
+    repos = load(spark, odd_dir, "repo_catalog")
+    counts = {r.table_name: r.row_count for r in reports.refresh_reports(repos, lambda n: f"{tmp_folder}/{n}").collect()}
+    assert set(counts) == set(reports.REPORTS)
+    for name, report in reports.REPORTS.items():
+        written = spark.read.parquet(f"{tmp_folder}/{name}")
+        expected = report(repos)
+        assert written.columns == expected.columns
+        assert_same_rows(written.collect(), expected.collect())
+        assert counts[name] == expected.count()

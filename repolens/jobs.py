@@ -32,7 +32,7 @@ from repolens.sources.tables import (
 )
 from repolens.sources.topic import assign_offsets, publish_payloads, read_message_stream, read_messages
 from repolens.streaming.aggregates import RunningTotals, latest_totals, start_first_seen, start_hourly_volume
-from repolens.streaming.ingest import read_batch_log, start_ingest, stream_first_copies
+from repolens.streaming.ingest import claim_buckets, read_batch_log, start_ingest, stream_first_copies
 
 # Name and partition count of the listing topic that published messages go to.
 TOPIC_NAME = "repo-listings"
@@ -422,7 +422,8 @@ def run_hourly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's first delivery from the streamed topic, written once to a sink."""
     base = workspace(spark, "first-seen")
-    first = stream_first_copies(_topic_stream(spark, data_dir)).select(
+    buckets = claim_buckets(spark, f"{base}/checkpoint")
+    first = stream_first_copies(_topic_stream(spark, data_dir), buckets).select(
         "id", "partition", "offset", "pos", "owner", "size", "stargazers_count"
     )
     query = start_first_seen(first, f"{base}/first_seen", f"{base}/checkpoint", trigger={"availableNow": True})

@@ -27,7 +27,7 @@ from repolens.operators.joins import new_rows_only
 from repolens.operators.parse import parse_messages
 from repolens.plans.ingest import stored_keys
 from repolens.schema import ARRIVAL_ORDER
-from repolens.sources.tables import append_or_create, checkpoint_root
+from repolens.sources.tables import append_or_create, checkpoint_root, table_exists
 
 # Functions of this module run inside Python workers; pickling them by value lets
 # executors run them without the package installed there.
@@ -39,51 +39,81 @@ CLAIM_STATE = "claimed BOOLEAN"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Claim-state buckets per unit of the session's default parallelism, for a first start.
+BUCKETS_PER_CORE = 16
+
+
 def _arrival(row: Row) -> tuple:
     return tuple(row[c] for c in ARRIVAL_ORDER)
 
 
-class FirstUnclaimedCopy(StatefulProcessor):
+class FirstUnclaimedCopies(StatefulProcessor):
     """Per id: emit the earliest copy the first time the id is seen, nothing afterwards.
 
-    The state is one flag per id that never expires, because an id may be redelivered
-    at any time. Rows are handled one at a time, without building a pandas frame per id.
+    The operator is keyed by a hash bucket of the id, so one Python call handles all ids
+    of a bucket in the micro-batch; the claim itself is kept per id in a map state that
+    never expires, because an id may be redelivered at any time.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.claimed = handle.getValueState("claimed", CLAIM_STATE)
+        self.claimed = handle.getMapState("claimed", "id BIGINT", CLAIM_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        first = min(rows, key=_arrival)
-        if self.claimed.exists():
-            return
-        self.claimed.update((True,))
-        yield first
+        earliest = {}
+        for row in rows:
+            best = earliest.get(row["id"])
+            if best is None or _arrival(row) < _arrival(best):
+                earliest[row["id"]] = row
+        for id_, row in earliest.items():
+            if self.claimed.containsKey((id_,)):
+                continue
+            self.claimed.updateValue((id_,), (True,))
+            yield row
 
     def close(self) -> None:
         pass
 
 
-def first_copy_stream(prepared: DataFrame) -> DataFrame:
+def claim_buckets(spark, checkpoint: str | None, requested: int | None = None) -> int:
+    """The bucket count of a checkpoint's claim state, recorded there on first start.
+
+    A restart must reuse the count the state was written with, or claimed ids would be
+    looked up under other keys; the recorded value wins over ``requested``. Without
+    either, a first start takes ``BUCKETS_PER_CORE`` times the default parallelism.
+    """
+    default = BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
+    if checkpoint is None:
+        return int(requested or default)
+    path = f"{checkpoint.rstrip('/')}/claim_buckets"
+    if table_exists(spark, path):
+        return int(spark.read.parquet(path).first()["buckets"])
+    buckets = int(requested or default)
+    spark.createDataFrame([(buckets,)], "buckets INT").coalesce(1).write.parquet(path)
+    return buckets
+
+
+def first_copy_stream(prepared: DataFrame, buckets: int) -> DataFrame:
     """Streaming first copy per id in arrival order, with claimed ids kept in state."""
     spark = prepared.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    return prepared.groupBy("id").transformWithState(
-        FirstUnclaimedCopy(),
-        outputStructType=prepared.schema,
+    keyed = prepared.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    first = keyed.groupBy("_bucket").transformWithState(
+        FirstUnclaimedCopies(),
+        outputStructType=keyed.schema,
         outputMode="Append",
         timeMode="None",
     )
+    return first.drop("_bucket")
 
 
-def stream_first_copies(messages: DataFrame) -> DataFrame:
+def stream_first_copies(messages: DataFrame, buckets: int) -> DataFrame:
     """First copy of each id from a message stream, before the size check."""
-    return first_copy_stream(prepare_records(parse_messages(messages)))
+    return first_copy_stream(prepare_records(parse_messages(messages)), buckets)
 
 
-def stream_clean(messages: DataFrame) -> DataFrame:
+def stream_clean(messages: DataFrame, buckets: int) -> DataFrame:
     """Repository rows from a message stream: the streaming form of the batch cleaning."""
-    return finish_records(stream_first_copies(messages))
+    return finish_records(stream_first_copies(messages, buckets))
 
 
 class AppendNewRows:
@@ -141,15 +171,19 @@ def start_ingest(
     inserted_log: str | None = None,
     listeners=(),
     trigger: dict | None = None,
+    buckets: int | None = None,
 ):
     """Start the streaming ingest; returns the ``StreamingQuery``.
 
     ``checkpoint`` keeps offsets and the claimed-id state; restarting with the same
     folder resumes where the last run stopped. ``trigger`` is passed to
-    ``DataStreamWriter.trigger`` (default: micro-batches as data arrives).
+    ``DataStreamWriter.trigger`` (default: micro-batches as data arrives). ``buckets``
+    spreads the claim state over that many keys (parallelism of the stateful step); it is
+    fixed by the checkpoint's first run.
     """
+    fixed = claim_buckets(messages.sparkSession, checkpoint, buckets)
     writer = (
-        stream_clean(messages)
+        stream_clean(messages, fixed)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(AppendNewRows(table, counters, inserted_log, tuple(listeners)))

@@ -100,3 +100,18 @@ def test_counters_per_micro_batch(spark, tmp_folder):
     _run(spark, topic, table, f"{tmp_folder}/ckpt", counters)
     got = sorted((r.batch_id, r.rows_received, r.rows_inserted) for r in read_batch_log(spark, counters).collect())
     assert got == [(0, 2, 2), (1, 1, 1)]
+
+
+def test_restart_keeps_the_recorded_claim_buckets(spark, tmp_folder):
+    from repolens.streaming.ingest import claim_buckets
+
+    topic, table, checkpoint = f"{tmp_folder}/topic", f"{tmp_folder}/table", f"{tmp_folder}/ckpt"
+    write_delivery(spark, topic, "d0", message_rows([[record(i) for i in range(1, 30)]]))
+    stream = read_message_stream(spark, f"{topic}/*/*.parquet")
+    start_ingest(stream, table, checkpoint, trigger={"availableNow": True}, buckets=4).awaitTermination()
+    assert claim_buckets(spark, checkpoint, 64) == 4
+    write_delivery(spark, topic, "d1", message_rows([[record(i, owner="b") for i in range(1, 30)]], start_offset=1))
+    stream = read_message_stream(spark, f"{topic}/*/*.parquet")
+    start_ingest(stream, table, checkpoint, trigger={"availableNow": True}, buckets=64).awaitTermination()
+    assert sorted({r.owner for r in spark.read.parquet(table).collect()}) == ["a"]
+    assert spark.read.parquet(table).count() == 29

@@ -9,7 +9,6 @@ a DataFrame of what they wrote or computed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repolens.functions.urls import owner_from_url, owner_from_url_lenient
 from repolens.operators.clean import clean_records, prepare_records

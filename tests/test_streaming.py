@@ -115,3 +115,30 @@ def test_restart_keeps_the_recorded_claim_buckets(spark, tmp_folder):
     start_ingest(stream, table, checkpoint, trigger={"availableNow": True}, buckets=64).awaitTermination()
     assert sorted({r.owner for r in spark.read.parquet(table).collect()}) == ["a"]
     assert spark.read.parquet(table).count() == 29
+
+
+def test_running_totals_accumulate_over_micro_batches(spark, tmp_folder):
+    from repolens.streaming.aggregates import RunningTotals, latest_totals
+
+    topic, table = f"{tmp_folder}/topic", f"{tmp_folder}/table"
+    write_delivery(spark, topic, "d0", message_rows([[record(1, owner="a", stars=3), record(2, owner="b", stars=None)]]))
+    write_delivery(spark, topic, "d1", message_rows([[record(3, owner="a", stars=4), record(1, owner="a")]], start_offset=1))
+    write_delivery(spark, topic, "d2", message_rows([[record(4, owner="b", stars=5)]], start_offset=2))
+    totals = RunningTotals(f"{tmp_folder}/owners", ["owner"], counts=["repos"], sums={"stars": "stargazersCount"})
+    stream = read_message_stream(spark, f"{topic}/*/*.parquet", options={"maxFilesPerTrigger": "1"})
+    start_ingest(stream, table, f"{tmp_folder}/ckpt", listeners=(totals,), trigger={"availableNow": True}).awaitTermination()
+    got = sorted(tuple(r) for r in latest_totals(spark, f"{tmp_folder}/owners", ["owner"]).collect())
+    assert got == [("a", 2, 7), ("b", 2, 5)]
+
+
+def test_hourly_volume_keeps_late_messages(spark, tmp_folder):
+    from repolens.streaming.aggregates import latest_totals, start_hourly_volume
+
+    topic = f"{tmp_folder}/topic"
+    write_delivery(spark, topic, "d0", message_rows(["[]", "[]"], minutes=[3000, 3010]))
+    # A message stamped 47 hours before the newest one arrives in a later micro-batch.
+    write_delivery(spark, topic, "d1", message_rows(["[1]"], start_offset=2, minutes=[3000 - 47 * 60]))
+    stream = read_message_stream(spark, f"{topic}/*/*.parquet", options={"maxFilesPerTrigger": "1"})
+    start_hourly_volume(stream, f"{tmp_folder}/volume", f"{tmp_folder}/ckpt", trigger={"availableNow": True}).awaitTermination()
+    got = sorted((r.messages, r.bytes) for r in latest_totals(spark, f"{tmp_folder}/volume", ["window_start"]).collect())
+    assert got == [(1, 3), (2, 4)]

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.sources.fetch import DEFAULT_URL_TEMPLATE, fetch_payloads, http_get, usable_payloads
+from repolens.sources.fetch import fetch_payloads, http_get, usable_payloads
 from repolens.sources.orgs import read_org_list
 from repolens.sources.tables import checkpoint_root, table_exists
 from repolens.sources.topic import assign_offsets, payload_messages, publish_payloads, read_messages
@@ -17,8 +17,8 @@ def collect_and_publish_pass(
     spark: SparkSession,
     org_list_path: str,
     sink: str,
+    url_template: str,
     fetch: Callable[[str], tuple[int, str]] = http_get,
-    url_template: str = DEFAULT_URL_TEMPLATE,
     concurrency: int = 8,
     sink_format: str = "kafka",
     sink_options: dict | None = None,

@@ -16,8 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# First page of an organization's repositories, up to 1000 per page.
-DEFAULT_URL_TEMPLATE = "https://api.github.com/orgs/%s/repos?per_page=1000&page=1"
+# Query string of a listing request: the first page, with up to 1000 repositories.
+FIRST_PAGE_QUERY = "per_page=1000&page=1"
 
 # Functions of this module run inside Python workers; pickling them by value lets
 # executors run them without the package installed there.
@@ -38,20 +38,25 @@ def http_get(url: str) -> tuple[int, str]:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def request_urls(orgs: DataFrame, url_template: str = DEFAULT_URL_TEMPLATE) -> DataFrame:
-    """Add the request URL of each organization."""
+def request_urls(orgs: DataFrame, url_template: str) -> DataFrame:
+    """Add the request URL of each organization.
+
+    ``url_template`` is a ``%s`` format for the organization name, normally the listing
+    endpoint followed by ``?`` and ``FIRST_PAGE_QUERY``.
+    """
     return orgs.withColumn("url", F.format_string(url_template, F.col("org")))
 
 
 def fetch_payloads(
     orgs: DataFrame,
-    fetch: Callable[[str], tuple[int, str]] = http_get,
-    url_template: str = DEFAULT_URL_TEMPLATE,
+    fetch: Callable[[str], tuple[int, str]],
+    url_template: str,
     partitions: int = 8,
 ) -> DataFrame:
     """Request every organization's first page; one result row per input row.
 
-    ``fetch`` maps a URL to ``(status, body)`` and must be importable on executors.
+    ``fetch`` maps a URL to ``(status, body)`` (``http_get`` for plain HTTP) and runs on
+    executors; ``url_template`` is as in ``request_urls``.
     Persist or write the result before reusing it: a retried task repeats its requests.
     """
     requests = request_urls(orgs, url_template).select("line_no", "org", "url")

@@ -143,7 +143,7 @@ def test_listing_pass_publishes_usable_bodies_to_a_file_topic(spark, tmp_folder)
         return 200, '[{"id": 7, "html_url": "https://h.example/alpha/x", "size": 1}]'
 
     topic = f"{tmp_folder}/topic"
-    responses = collect_and_publish_pass(spark, f"{tmp_folder}/orgs.txt", topic, fake_fetch, "%s", 2, "parquet")
+    responses = collect_and_publish_pass(spark, f"{tmp_folder}/orgs.txt", topic, "%s", fake_fetch, 2, "parquet")
     assert responses.count() == 4
     messages = read_messages(spark, topic)
     assert messages.count() == 3

@@ -3,7 +3,9 @@
 The folder holds one Parquet file per table (``<name>.parquet``): ``org_lines``,
 ``fetch_responses``, ``repo_messages``, ``repo_catalog`` and ``repo_nodes``. Jobs that
 write tables write under a fresh folder of the session's checkpoint directory and return
-a DataFrame of what they wrote or computed.
+a DataFrame of what they wrote or computed. Ingest jobs treat ``repo_catalog`` as the
+read-only base of the repository table and append new rows to a folder beside it, so
+the stored rows are never copied.
 """
 
 from __future__ import annotations
@@ -265,18 +267,14 @@ def run_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame
 # ---- ingest and table maintenance ------------------------------------------------------------
 
 
-def _stage_repository_table(spark: SparkSession, data_dir: str, base: str) -> str:
-    """A writable repository table holding the stored rows, for jobs that append."""
-    table = f"{base}/repositories"
-    _catalog(spark, data_dir).write.parquet(table)
-    return table
+def _catalog_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/repo_catalog.parquet"
 
 
 def run_batch_ingest_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every stored message once as a batch; return the appended rows."""
-    base = workspace(spark, "batch-ingest")
-    table = _stage_repository_table(spark, data_dir, base)
-    return ingest.ingest_messages(load_messages(spark, data_dir), table)
+    table = f"{workspace(spark, 'batch-ingest')}/repositories"
+    return ingest.ingest_messages(load_messages(spark, data_dir), table, (_catalog_path(data_dir),))
 
 
 def run_upsert_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,14 +314,13 @@ def run_publish_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     new_topic = f"{base}/topic"
     publish_payloads(placed, new_topic)
     topic = existing.unionByName(read_messages(spark, new_topic))
-    table = _stage_repository_table(spark, data_dir, base)
-    return ingest.ingest_messages(spread(topic), table)
+    return ingest.ingest_messages(spread(topic), f"{base}/repositories", (_catalog_path(data_dir),))
 
 
 def run_compact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored table into few large files behind an atomic location switch."""
     base = workspace(spark, "compact")
-    location = f"{data_dir.rstrip('/')}/repo_catalog.parquet"
+    location = _catalog_path(data_dir)
     name = f"repositories_{base.rsplit('-', 1)[-1]}"
     register_table(spark, name, location)
     return ingest.compact_table(spark, name, location, f"{base}/v1")
@@ -333,7 +330,7 @@ def run_dedupe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored table by its distinct rows behind an atomic location switch."""
     base = workspace(spark, "dedupe")
     name = f"repositories_{base.rsplit('-', 1)[-1]}"
-    register_table(spark, name, f"{data_dir.rstrip('/')}/repo_catalog.parquet")
+    register_table(spark, name, _catalog_path(data_dir))
     return ingest.dedupe_table(spark, name, f"{base}/v1")
 
 
@@ -353,7 +350,7 @@ def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_stream_ingest(spark: SparkSession, data_dir: str, listeners=lambda base: ()) -> tuple[str, str]:
     base = workspace(spark, "stream-ingest")
-    table = _stage_repository_table(spark, data_dir, base)
+    table = f"{base}/repositories"
     query = start_ingest(
         _topic_stream(spark, data_dir),
         table,
@@ -362,6 +359,7 @@ def _run_stream_ingest(spark: SparkSession, data_dir: str, listeners=lambda base
         inserted_log=f"{base}/inserted",
         listeners=listeners(base),
         trigger={"availableNow": True},
+        also_stored=(_catalog_path(data_dir),),
     )
     query.awaitTermination()
     return base, table

@@ -35,22 +35,34 @@ from repolens.sources.tables import (
 from repolens.sources.topic import payload_messages
 
 
-def stored_keys(spark: SparkSession, table: str) -> DataFrame | None:
-    """The ``(id, owner)`` keys of a stored table, or None when it does not exist."""
-    return read_table(spark, table, STORED_KEY) if table_exists(spark, table) else None
+def stored_keys(spark: SparkSession, table: str, also_stored: tuple[str, ...] = ()) -> DataFrame | None:
+    """The ``(id, owner)`` keys already stored, or None when nothing is stored yet.
+
+    Keys come from ``table`` when it exists and from every table in ``also_stored``: a
+    repository table may be a read-only base snapshot plus the folder new rows go to.
+    """
+    sources = [t for t in (table, *also_stored) if table_exists(spark, t)]
+    if not sources:
+        return None
+    keys = read_table(spark, sources[0], STORED_KEY)
+    for other in sources[1:]:
+        keys = keys.unionByName(read_table(spark, other, STORED_KEY))
+    return keys
 
 
-def ingest_messages(messages: DataFrame, table: str) -> DataFrame:
+def ingest_messages(messages: DataFrame, table: str, also_stored: tuple[str, ...] = ()) -> DataFrame:
     """Clean every message, append rows not yet stored to ``table``; return them.
 
-    The new rows are checkpointed before the append, so the returned DataFrame keeps
-    what was appended instead of being recomputed against the grown table. An empty
-    result leaves the table alone (an absent table is not created).
+    A row is stored when its ``(id, owner)`` is in ``table`` or in any of ``also_stored``
+    (read-only snapshots that are part of the same repository table). The new rows are
+    checkpointed before the append, so the returned DataFrame keeps what was appended
+    instead of being recomputed against the grown table. An empty result leaves the
+    table alone (an absent table is not created).
     """
     spark = messages.sparkSession
     checkpoint_root(spark)
     rows = clean_records(parse_messages(messages))
-    new = new_rows_only(rows, stored_keys(spark, table)).checkpoint()
+    new = new_rows_only(rows, stored_keys(spark, table, tuple(also_stored))).checkpoint()
     if not new.isEmpty():
         append_or_create(new, table)
     return new

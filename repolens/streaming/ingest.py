@@ -119,6 +119,8 @@ def stream_clean(messages: DataFrame, buckets: int) -> DataFrame:
 class AppendNewRows:
     """``foreachBatch`` handler: append the micro-batch's rows whose key is not stored.
 
+    Stored keys are those of ``table`` and of the read-only ``also_stored`` tables.
+
     A retried micro-batch is safe: rows it already appended are found by the anti join,
     and the counters and the log of inserted rows are overwritten per batch id.
     ``listeners`` are called with ``(inserted_rows, batch_id)`` after the append.
@@ -130,11 +132,13 @@ class AppendNewRows:
         counters: str | None = None,
         inserted_log: str | None = None,
         listeners: tuple[Callable[[DataFrame, int], None], ...] = (),
+        also_stored: tuple[str, ...] = (),
     ):
         self.table = table
         self.counters = counters
         self.inserted_log = inserted_log
         self.listeners = tuple(listeners)
+        self.also_stored = tuple(also_stored)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -146,7 +150,7 @@ class AppendNewRows:
             if received:
                 # Checkpointed, not cached: appending to the table drops cached plans
                 # that read it, and a recomputed anti join would find nothing new.
-                new = new_rows_only(rows, stored_keys(spark, self.table)).checkpoint()
+                new = new_rows_only(rows, stored_keys(spark, self.table, self.also_stored)).checkpoint()
                 inserted = new.count()
                 if inserted:
                     if self.inserted_log:
@@ -172,6 +176,7 @@ def start_ingest(
     listeners=(),
     trigger: dict | None = None,
     buckets: int | None = None,
+    also_stored: tuple[str, ...] = (),
 ):
     """Start the streaming ingest; returns the ``StreamingQuery``.
 
@@ -179,14 +184,15 @@ def start_ingest(
     folder resumes where the last run stopped. ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (default: micro-batches as data arrives). ``buckets``
     spreads the claim state over that many keys (parallelism of the stateful step); it is
-    fixed by the checkpoint's first run.
+    fixed by the checkpoint's first run. ``also_stored`` names read-only tables whose keys
+    count as stored, for a repository table kept as a base snapshot plus ``table``.
     """
     fixed = claim_buckets(messages.sparkSession, checkpoint, buckets)
     writer = (
         stream_clean(messages, fixed)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(AppendNewRows(table, counters, inserted_log, tuple(listeners)))
+        .foreachBatch(AppendNewRows(table, counters, inserted_log, tuple(listeners), tuple(also_stored)))
     )
     if trigger:
         writer = writer.trigger(**trigger)

@@ -145,3 +145,13 @@ def test_refresh_writes_each_report_whole(spark, odd_dir, tmp_folder):
         assert written.columns == expected.columns
         assert_same_rows(written.collect(), expected.collect())
         assert counts[name] == expected.count()
+
+
+def test_ingest_against_a_read_only_base_snapshot(spark, small_dir, tmp_folder):
+    base = f"{small_dir}/repo_catalog.parquet"
+    table = f"{tmp_folder}/appended"
+    messages = load(spark, small_dir, "repo_messages")
+    first = ingest.ingest_messages(messages, table, (base,))
+    assert_same_rows(first.collect(), jobs.run_new_rows_only(spark, small_dir).collect())
+    assert ingest.ingest_messages(messages, table, (base,)).count() == 0
+    assert spark.read.parquet(table).count() == first.count()

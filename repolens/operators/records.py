@@ -60,3 +60,12 @@ SELECT line_no, {names}, {lenient_owner_sql('html_url')} AS owner FROM (
 
 # DuckDB reference SQL for normalize_records over repo_nodes.
 NORMALIZE_RECORDS_SQL = _normalize_sql()
+
+
+def _export_sql() -> str:
+    pairs = ", ".join(f"'{f}', {f}" for f in NORMALIZED_FIELDS)
+    return f"SELECT line_no, CAST(json_object({pairs}) AS VARCHAR) AS record FROM ({NORMALIZE_RECORDS_SQL})"
+
+
+# DuckDB reference SQL for export_records: one JSON object per record, nulls kept.
+EXPORT_RECORDS_SQL = _export_sql()

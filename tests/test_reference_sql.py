@@ -63,6 +63,7 @@ CASES = [
     (jobs.run_publish_and_ingest, ingest.PUBLISH_AND_INGEST_SQL),
     (jobs.run_hourly_message_volume, aggregates.HOURLY_MESSAGE_VOLUME_SQL),
     (jobs.run_normalize_records, records.NORMALIZE_RECORDS_SQL),
+    (jobs.run_export_records, records.EXPORT_RECORDS_SQL),
 ]
 
 

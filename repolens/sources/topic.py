@@ -86,16 +86,22 @@ def assign_offsets(
     """Give new messages topic coordinates after those already in ``existing``.
 
     A message goes to partition ``id_col mod partitions`` and takes the next offsets of
-    that partition in ``order_cols`` order, as a producer appends them. Numbering runs
-    per topic partition, and only the per-partition end offsets of ``existing`` are read.
+    that partition in ``order_cols`` order, as a producer appends them. ``id_col`` must
+    identify a message. Only the key columns are numbered (a window per topic partition);
+    the numbers are joined back on ``id_col``, so no task sorts message bodies. Only the
+    per-partition end offsets of ``existing`` are read.
     """
     ends = existing.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
     placed = messages.withColumn("partition", F.pmod(F.col(id_col), F.lit(partitions)).cast("int"))
+    keys = placed.select(id_col, "partition", *[c for c in order_cols if c != id_col])
     rank = F.row_number().over(Window.partitionBy("partition").orderBy(*order_cols)) - 1
-    joined = placed.withColumn("_rank", rank).join(ends, "partition", "left")
+    numbered = keys.withColumn("_rank", rank).join(ends, "partition", "left").select(
+        id_col, (F.coalesce("next_offset", F.lit(0)) + F.col("_rank")).cast("bigint").alias("offset")
+    )
+    joined = placed.join(numbered, id_col, "inner")
     return joined.select(
         "partition",
-        (F.coalesce("next_offset", F.lit(0)) + F.col("_rank")).cast("bigint").alias("offset"),
+        "offset",
         F.col(timestamp_col).cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
         F.lit(topic).alias("topic"),

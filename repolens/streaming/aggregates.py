@@ -15,13 +15,25 @@ from repolens.operators.dedupe import last_per_key
 from repolens.sources.tables import table_exists
 
 
-def latest_totals(spark: SparkSession, sink: str, keys: list[str], before: int | None = None) -> DataFrame | None:
-    """Current totals of a change log: the latest change per key (None if no log yet)."""
+def latest_totals(
+    spark: SparkSession,
+    sink: str,
+    keys: list[str],
+    before: int | None = None,
+    only: DataFrame | None = None,
+) -> DataFrame | None:
+    """Current totals of a change log: the latest change per key (None if no log yet).
+
+    ``before`` limits the log to earlier micro-batches (pruning ``batch_id`` folders);
+    ``only`` limits it to the keys it holds before anything is shuffled.
+    """
     if not table_exists(spark, sink):
         return None
     log = spark.read.parquet(sink)
     if before is not None:
         log = log.where(F.col("batch_id") < before)
+    if only is not None:
+        log = log.join(only.select(*keys), keys, "left_semi")
     value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     return last_per_key(log, keys, ["batch_id"]).select(*keys, *value_cols)
 
@@ -44,7 +56,7 @@ class RunningTotals:
         aggs = [F.count(F.lit(1)).alias(c) for c in self.counts]
         aggs += [F.sum(F.col(src).cast("bigint")).alias(out) for out, src in self.sums.items()]
         delta = rows.groupBy(*self.keys).agg(*aggs)
-        previous = latest_totals(spark, self.sink, self.keys, before=batch_id)
+        previous = latest_totals(spark, self.sink, self.keys, before=batch_id, only=delta)
         if previous is None:
             updated = delta
         else:

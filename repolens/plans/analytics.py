@@ -248,8 +248,10 @@ def approx_distinct_ids_per_owner(
     delivered = records.where(F.col("id").isNotNull()).select(
         "id", F.coalesce(owner_from_url("html_url"), F.lit(DEFAULT_TEXT)).alias("owner")
     )
-    ids = repos.select("id", "owner").unionByName(delivered)
     checkpoint_root(repos.sparkSession)
+    # The pairs are read twice (estimate, then exact recount); materializing them once
+    # costs far less than parsing every payload twice.
+    ids = repos.select("id", "owner").unionByName(delivered).checkpoint()
     # One row per owner, materialized once for the size check and the final join.
     estimates = ids.groupBy("owner").agg(F.approx_count_distinct("id", rsd).alias("approxIds")).checkpoint()
     small = estimates.where(F.col("approxIds") < exact_below).select("owner")

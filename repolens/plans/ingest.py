@@ -29,6 +29,7 @@ from repolens.sources.tables import (
     checkpoint_root,
     path_bytes,
     read_table,
+    sized_for_append,
     swap_table_location,
     table_exists,
 )
@@ -63,8 +64,9 @@ def ingest_messages(messages: DataFrame, table: str, also_stored: tuple[str, ...
     checkpoint_root(spark)
     rows = clean_records(parse_messages(messages))
     new = new_rows_only(rows, stored_keys(spark, table, tuple(also_stored))).checkpoint()
-    if not new.isEmpty():
-        append_or_create(new, table)
+    count = new.count()
+    if count:
+        append_or_create(sized_for_append(new, count), table)
     return new
 
 

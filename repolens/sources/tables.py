@@ -79,6 +79,21 @@ def append_or_create(df: DataFrame, table: str, columns=None) -> None:
         df.write.mode("append").saveAsTable(table)
 
 
+# Rows per appended file: about 100-200 MB of repository rows in Parquet.
+ROWS_PER_FILE = 1_000_000
+
+
+def sized_for_append(df: DataFrame, rows: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Coalesce ``df`` (of known row count ``rows``) to about ``rows_per_file`` per file.
+
+    Appends happen once per ingest run or micro-batch; without this each one would add a
+    file per task, and the table and every later scan of it would fill with small files.
+    Coalescing merges partitions without a shuffle.
+    """
+    files = max(1, -(-rows // rows_per_file))
+    return df.coalesce(files) if df.rdd.getNumPartitions() > files else df
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace a table's content with ``df``."""
     if _is_path(table):

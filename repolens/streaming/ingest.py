@@ -27,7 +27,7 @@ from repolens.operators.joins import new_rows_only
 from repolens.operators.parse import parse_messages
 from repolens.plans.ingest import stored_keys
 from repolens.schema import ARRIVAL_ORDER
-from repolens.sources.tables import append_or_create, checkpoint_root, table_exists
+from repolens.sources.tables import append_or_create, checkpoint_root, sized_for_append, table_exists
 
 # Functions of this module run inside Python workers; pickling them by value lets
 # executors run them without the package installed there.
@@ -157,7 +157,7 @@ class AppendNewRows:
                         new.write.mode("overwrite").parquet(f"{self.inserted_log}/batch_id={batch_id}")
                     for listener in self.listeners:
                         listener(new, batch_id)
-                    append_or_create(new, self.table)
+                    append_or_create(sized_for_append(new, inserted), self.table)
             if self.counters:
                 counts = spark.createDataFrame(
                     [(received, inserted)], "rows_received BIGINT, rows_inserted BIGINT"

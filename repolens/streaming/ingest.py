@@ -14,7 +14,6 @@ result. Across micro-batches the earlier micro-batch wins.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
@@ -44,7 +43,8 @@ BUCKETS_PER_CORE = 16
 
 
 def _arrival(row: Row) -> tuple:
-    return tuple(row[c] for c in ARRIVAL_ORDER)
+    """Arrival position of a row; a null sorts first, as in the batch ordering."""
+    return tuple((row[c] is not None, row[c]) for c in ARRIVAL_ORDER)
 
 
 class FirstUnclaimedCopies(StatefulProcessor):
@@ -122,8 +122,9 @@ class AppendNewRows:
     Stored keys are those of ``table`` and of the read-only ``also_stored`` tables.
 
     A retried micro-batch is safe: rows it already appended are found by the anti join,
-    and the counters and the log of inserted rows are overwritten per batch id.
-    ``listeners`` are called with ``(inserted_rows, batch_id)`` after the append.
+    and the counters, the log of inserted rows and listener outputs are written per batch
+    id, so a retry overwrites them. ``listeners`` are called with
+    ``(inserted_rows, batch_id)`` just before the append, on the checkpointed rows.
     """
 
     def __init__(

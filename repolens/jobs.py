@@ -372,6 +372,13 @@ def _inserted(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select(*REPOSITORY_COLUMNS)
 
 
+def _totals_or_empty(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
+    """Current totals of a change-log sink, or no rows when nothing was ever written."""
+    totals = latest_totals(spark, sink, keys)
+    columns = [c.split(" ")[0] for c in schema.split(", ")]
+    return spark.createDataFrame([], schema) if totals is None else totals.select(*columns)
+
+
 def run_stream_ingest_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from its earliest offset into the table; return the appended rows."""
     base, _ = _run_stream_ingest(spark, data_dir)
@@ -389,9 +396,7 @@ def run_stream_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base, _ = _run_stream_ingest(
         spark, data_dir, lambda b: (RunningTotals(f"{b}/language_counts", ["language"], counts=["count"]),)
     )
-    return latest_totals(spark, f"{base}/language_counts", ["language"]) or spark.createDataFrame(
-        [], "language STRING, count BIGINT"
-    )
+    return _totals_or_empty(spark, f"{base}/language_counts", ["language"], "language STRING, count BIGINT")
 
 
 def run_stream_owner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,9 +406,7 @@ def run_stream_owner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         lambda b: (RunningTotals(f"{b}/owner_totals", ["owner"], counts=["repos"], sums={"stars": "stargazersCount"}),),
     )
-    return latest_totals(spark, f"{base}/owner_totals", ["owner"]) or spark.createDataFrame(
-        [], "owner STRING, repos BIGINT, stars BIGINT"
-    )
+    return _totals_or_empty(spark, f"{base}/owner_totals", ["owner"], "owner STRING, repos BIGINT, stars BIGINT")
 
 
 def run_hourly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,7 +416,9 @@ def run_hourly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         _topic_stream(spark, data_dir), f"{base}/volume", f"{base}/checkpoint", trigger={"availableNow": True}
     )
     query.awaitTermination()
-    return latest_totals(spark, f"{base}/volume", ["window_start"]).select("window_start", "messages", "bytes")
+    return _totals_or_empty(
+        spark, f"{base}/volume", ["window_start"], "window_start TIMESTAMP, messages BIGINT, bytes BIGINT"
+    )
 
 
 def run_stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:

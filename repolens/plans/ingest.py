@@ -45,6 +45,10 @@ def stored_keys(spark: SparkSession, table: str, also_stored: tuple[str, ...] =
     sources = [t for t in (table, *also_stored) if table_exists(spark, t)]
     if not sources:
         return None
+    for name in sources:
+        if "/" not in name:
+            # A catalog table may have grown since this session listed its files.
+            spark.catalog.refreshTable(name)
     keys = read_table(spark, sources[0], STORED_KEY)
     for other in sources[1:]:
         keys = keys.unionByName(read_table(spark, other, STORED_KEY))

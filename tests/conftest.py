@@ -31,6 +31,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="repolens-tests-"),
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="repolens-warehouse-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

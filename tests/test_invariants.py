@@ -155,3 +155,13 @@ def test_ingest_against_a_read_only_base_snapshot(spark, small_dir, tmp_folder):
     assert_same_rows(first.collect(), jobs.run_new_rows_only(spark, small_dir).collect())
     assert ingest.ingest_messages(messages, table, (base,)).count() == 0
     assert spark.read.parquet(table).count() == first.count()
+
+
+def test_ingest_into_a_catalog_table(spark, small_dir, tmp_folder):
+    name = f"repos_{os.path.basename(tmp_folder).replace('-', '_')}"
+    load(spark, small_dir, "repo_catalog").write.option("path", f"{tmp_folder}/repos").saveAsTable(name)
+    messages = load(spark, small_dir, "repo_messages")
+    first = ingest.ingest_messages(messages, name).count()
+    assert first == jobs.run_new_rows_only(spark, small_dir).count()
+    assert ingest.ingest_messages(messages, name).count() == 0
+    assert spark.table(name).count() == load(spark, small_dir, "repo_catalog").count() + first

@@ -356,7 +356,6 @@ def _run_stream_ingest(spark: SparkSession, data_dir: str, listeners=lambda base
         table,
         checkpoint=f"{base}/checkpoint",
         counters=f"{base}/counters",
-        inserted_log=f"{base}/inserted",
         listeners=listeners(base),
         trigger={"availableNow": True},
         also_stored=(_catalog_path(data_dir),),
@@ -365,11 +364,11 @@ def _run_stream_ingest(spark: SparkSession, data_dir: str, listeners=lambda base
     return base, table
 
 
-def _inserted(spark: SparkSession, base: str) -> DataFrame:
-    path = f"{base}/inserted"
-    if not table_exists(spark, path):
+def _appended(spark: SparkSession, table: str) -> DataFrame:
+    """The rows a run appended: the whole folder new rows go to (the base is separate)."""
+    if not table_exists(spark, table):
         return spark.createDataFrame([], REPOSITORY_SCHEMA)
-    return spark.read.parquet(path).select(*REPOSITORY_COLUMNS)
+    return spark.read.parquet(table).select(*REPOSITORY_COLUMNS)
 
 
 def _totals_or_empty(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
@@ -381,8 +380,8 @@ def _totals_or_empty(spark: SparkSession, sink: str, keys: list[str], schema: st
 
 def run_stream_ingest_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from its earliest offset into the table; return the appended rows."""
-    base, _ = _run_stream_ingest(spark, data_dir)
-    return _inserted(spark, base)
+    _, table = _run_stream_ingest(spark, data_dir)
+    return _appended(spark, table)
 
 
 def run_ingest_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,16 @@ def rename_columns(df: DataFrame, mapping: dict | None = None) -> DataFrame:
 
 
 def prepare_records(records: DataFrame) -> DataFrame:
-    """Owner, defaults and required fields: the steps that run before de-duplication."""
-    return drop_incomplete(fill_defaults(with_owner(records)))
+    """Owner, defaults and required fields: the steps that run before de-duplication.
+
+    After the defaults, ``name`` and ``owner`` can no longer be null, so of the required
+    fields only ``id`` and ``html_url`` can remove a record. Testing just those two keeps
+    the owner expression out of the filter: the optimizer evaluates the filter first and
+    the URL parsing once, for kept records only.
+    """
+    filled = fill_defaults(with_owner(records))
+    still_nullable = [c for c in REQUIRED_FIELDS if c not in FILL_DEFAULTS]
+    return drop_incomplete(filled, still_nullable)
 
 
 def finish_records(first_copies: DataFrame) -> DataFrame:

@@ -46,3 +46,9 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
 def test_reports_aggregate_before_the_shuffle(spark, small_dir):
     plan = _plan(jobs.run_repo_yearly_summary(spark, small_dir))
     assert "partial_sum" in plan
+
+
+def test_owner_is_not_parsed_inside_filters(spark, small_dir):
+    plan = _plan(jobs.run_clean_repository_records(spark, small_dir))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("regexp_extract" in line for line in filters)

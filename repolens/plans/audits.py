@@ -87,9 +87,11 @@ DECLARED_FIELDS = list(RAW_FIELDS)
 def payload_field_inventory(messages: DataFrame) -> DataFrame:
     """Per top-level field name, how many delivered objects carry it."""
     as_text = F.from_json(decode_value("value"), T.ArrayType(T.StringType()))
-    elements = messages.select(F.explode(as_text).alias("_e"))
-    keys = elements.select(F.explode(F.array_distinct(F.json_object_keys("_e"))).alias("field"))
-    counts = keys.groupBy("field").agg(F.count(F.lit(1)).alias("objects"))
+    # Outer generators plus null filters: with the plain ones the optimizer adds a
+    # non-empty filter that evaluates the JSON parse (and the key extraction) twice.
+    elements = messages.select(F.explode_outer(as_text).alias("_e")).where(F.col("_e").isNotNull())
+    keys = elements.select(F.explode_outer(F.array_distinct(F.json_object_keys("_e"))).alias("field"))
+    counts = keys.where(F.col("field").isNotNull()).groupBy("field").agg(F.count(F.lit(1)).alias("objects"))
     return counts.withColumn("declared", F.col("field").isin(DECLARED_FIELDS))
 
 

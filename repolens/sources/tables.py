@@ -142,6 +142,18 @@ def path_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hadoop_path).getLength())
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` in the ``column=value`` sub-folders of ``path`` (listing only)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+    return [name[len(prefix):] for name in names if name.startswith(prefix)]
+
+
 def register_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Register an external Parquet table ``name`` over files at ``location``."""
     spark.catalog.createTable(name, path=location, source="parquet")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from messages import message_rows, record, write_delivery
 from repolens.sources.tables import table_exists
 from repolens.sources.topic import read_message_stream
@@ -117,14 +119,17 @@ def test_restart_keeps_the_recorded_claim_buckets(spark, tmp_folder):
     assert spark.read.parquet(table).count() == 29
 
 
-def test_running_totals_accumulate_over_micro_batches(spark, tmp_folder):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 100])
+def test_running_totals_accumulate_over_micro_batches(spark, tmp_folder, snapshot_every):
     from repolens.streaming.aggregates import RunningTotals, latest_totals
 
     topic, table = f"{tmp_folder}/topic", f"{tmp_folder}/table"
     write_delivery(spark, topic, "d0", message_rows([[record(1, owner="a", stars=3), record(2, owner="b", stars=None)]]))
     write_delivery(spark, topic, "d1", message_rows([[record(3, owner="a", stars=4), record(1, owner="a")]], start_offset=1))
     write_delivery(spark, topic, "d2", message_rows([[record(4, owner="b", stars=5)]], start_offset=2))
-    totals = RunningTotals(f"{tmp_folder}/owners", ["owner"], counts=["repos"], sums={"stars": "stargazersCount"})
+    totals = RunningTotals(
+        f"{tmp_folder}/owners", ["owner"], counts=["repos"], sums={"stars": "stargazersCount"}, snapshot_every=snapshot_every
+    )
     stream = read_message_stream(spark, f"{topic}/*/*.parquet", options={"maxFilesPerTrigger": "1"})
     start_ingest(stream, table, f"{tmp_folder}/ckpt", listeners=(totals,), trigger={"availableNow": True}).awaitTermination()
     got = sorted(tuple(r) for r in latest_totals(spark, f"{tmp_folder}/owners", ["owner"]).collect())

@@ -256,6 +256,11 @@ def run_payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.payload_field_inventory(load_messages(spark, data_dir))
 
 
+def run_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages produced earlier than a message at a lower offset of their partition."""
+    return audits.late_messages(load_messages(spark, data_dir))
+
+
 def run_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dead-letter messages to a table and return them."""
     bad = audits.quarantine_bad_messages(load_messages(spark, data_dir))

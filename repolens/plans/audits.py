@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,6 +109,36 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+
+def late_messages(messages: DataFrame, block: int = 100_000) -> DataFrame:
+    """Messages whose producer time is earlier than that of a lower offset in their partition.
+
+    ``previousMax`` is the newest timestamp among the partition's lower offsets and
+    ``lateSeconds`` how far the message trails it. The running maximum is computed in two
+    levels so that no topic partition is sorted in one task: offsets are cut into blocks
+    of ``block``, each block's maximum is aggregated, a prefix maximum runs over the few
+    block rows of a partition, and the maximum within a block runs per block.
+    """
+    keyed = messages.select("partition", "offset", "timestamp").withColumn(
+        "_block", F.floor(F.col("offset") / block)
+    )
+    per_block = keyed.groupBy("partition", "_block").agg(F.max("timestamp").alias("_block_max"))
+    earlier_blocks = Window.partitionBy("partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_block.select("partition", "_block", F.max("_block_max").over(earlier_blocks).alias("_before"))
+    within = Window.partitionBy("partition", "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    inside = keyed.withColumn("_inside", F.max("timestamp").over(within))
+    joined = inside.join(prefix, ["partition", "_block"], "left")
+    previous = F.greatest("_before", "_inside")
+    late = joined.withColumn("previousMax", previous).where(F.col("timestamp") < F.col("previousMax"))
+    return late.select(
+        "partition",
+        "offset",
+        "timestamp",
+        "previousMax",
+        (F.unix_micros("previousMax") - F.unix_micros("timestamp")).cast("double").alias("_us"),
+    ).select("partition", "offset", "timestamp", "previousMax", (F.col("_us") / 1e6).alias("lateSeconds"))
+
+
 # Reference SQL for the catalog and request audits, over tables of the same names.
 YEAR_PREFIX_AUDIT_SQL = """
 SELECT createdAt, count(*) AS rows FROM repo_catalog
@@ -182,3 +212,14 @@ WHERE owner IS NULL OR lower(owner) <> lower(org)
 
 # DuckDB reference SQL for the topic and request audits.
 QUARANTINE_BAD_MESSAGES_SQL, PAYLOAD_FIELD_INVENTORY_SQL, REQUESTED_ORG_MISMATCH_SQL = _message_audits_sql()
+
+LATE_MESSAGES_SQL = """
+SELECT "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp",
+       CAST(previousMax AS TIMESTAMP) AS previousMax,
+       (epoch_us(previousMax) - epoch_us("timestamp")) / 1e6 AS lateSeconds
+FROM (SELECT "partition", "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previousMax
+      FROM repo_messages)
+WHERE "timestamp" < previousMax
+"""

@@ -42,6 +42,7 @@ CASES = [
     (jobs.run_owner_rule_disagreements, urls.OWNER_RULE_DISAGREEMENTS_SQL),
     (jobs.run_stale_repositories_by_owner, analytics.STALE_REPOSITORIES_BY_OWNER_SQL),
     (jobs.run_language_share_by_year, analytics.LANGUAGE_SHARE_BY_YEAR_SQL),
+    (jobs.run_late_messages, audits.LATE_MESSAGES_SQL),
     (jobs.run_parse_messages, parse.PARSE_MESSAGES_SQL),
     (jobs.run_clean_repository_records, clean.CLEAN_RECORDS_SQL),
     (jobs.run_first_copy_per_id, clean.FIRST_COPY_PER_ID_SQL),
@@ -73,3 +74,11 @@ def test_matches_reference_sql(spark, request, job, sql, folder):
     data_dir = request.getfixturevalue(folder)
     actual = job(spark, data_dir).collect()
     assert_same_rows(actual, duck_rows(sql, data_dir))
+
+
+def test_late_messages_across_small_blocks(spark, small_dir):
+    from repolens.sources.tables import load_messages
+
+    actual = audits.late_messages(load_messages(spark, small_dir), block=3).collect()
+    assert_same_rows(actual, duck_rows(audits.LATE_MESSAGES_SQL, small_dir))
+    assert actual, "the tables hold late messages"

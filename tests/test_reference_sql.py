@@ -76,9 +76,23 @@ def test_matches_reference_sql(spark, request, job, sql, folder):
     assert_same_rows(actual, duck_rows(sql, data_dir))
 
 
-def test_late_messages_across_small_blocks(spark, small_dir):
-    from repolens.sources.tables import load_messages
 
-    actual = audits.late_messages(load_messages(spark, small_dir), block=3).collect()
-    assert_same_rows(actual, duck_rows(audits.LATE_MESSAGES_SQL, small_dir))
-    assert actual, "the tables hold late messages"
+def test_late_messages_across_small_blocks(spark):
+    from messages import message_rows
+
+    from repolens.schema import MESSAGE_SCHEMA
+
+    # Made-up producer minutes per offset, out of order within and across blocks of 3.
+    minutes = {0: [5, 9, 7, 8, 20, 3, 21, 22, 19, 30], 1: [1, 2, 3, 0, 4]}
+    rows = []
+    for partition, times in minutes.items():
+        rows += message_rows(["[]"] * len(times), partition=partition, minutes=times)
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = sorted((r.partition, r.offset, r.lateSeconds) for r in audits.late_messages(df, block=3).collect())
+    expected = []
+    for partition, times in minutes.items():
+        for offset, minute in enumerate(times):
+            before = max(times[:offset], default=None)
+            if before is not None and minute < before:
+                expected.append((partition, offset, (before - minute) * 60.0))
+    assert got == sorted(expected) and got

@@ -96,6 +96,8 @@ def first_copy_stream(prepared: DataFrame, buckets: int) -> DataFrame:
     """Streaming first copy per id in arrival order, with claimed ids kept in state."""
     spark = prepared.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    # Each micro-batch then uploads only its new claims instead of state files.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     keyed = prepared.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
     first = keyed.groupBy("_bucket").transformWithState(
         FirstUnclaimedCopies(),

@@ -97,6 +97,7 @@ def test_compact_and_dedupe_round_trip(spark, odd_dir):
     compacted = jobs.run_compact_catalog(spark, odd_dir)
     assert compacted.exceptAll(stored).count() == 0 and stored.exceptAll(compacted).count() == 0
     assert compacted.schema == stored.schema
+    assert len([f for f in compacted.inputFiles() if f.endswith(".parquet")]) == 1
     deduped = jobs.run_dedupe_catalog(spark, odd_dir)
     assert deduped.count() == stored.distinct().count()
     assert deduped.exceptAll(stored.distinct()).count() == 0

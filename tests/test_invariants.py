@@ -166,3 +166,18 @@ def test_ingest_into_a_catalog_table(spark, small_dir, tmp_folder):
     assert first == jobs.run_new_rows_only(spark, small_dir).count()
     assert ingest.ingest_messages(messages, name).count() == 0
     assert spark.table(name).count() == load(spark, small_dir, "repo_catalog").count() + first
+
+
+def test_compaction_merges_small_files(spark, odd_dir, tmp_folder):
+    from repolens.sources.tables import register_table
+
+    stored = load(spark, odd_dir, "repo_catalog")
+    stored.repartition(20).write.parquet(f"{tmp_folder}/v0")
+    name = f"many_{os.path.basename(tmp_folder).replace('-', '_')}"
+    register_table(spark, name, f"{tmp_folder}/v0")
+    before = [f for f in spark.table(name).inputFiles() if f.endswith(".parquet")]
+    compacted = ingest.compact_table(spark, name, f"{tmp_folder}/v0", f"{tmp_folder}/v1")
+    after = [f for f in compacted.inputFiles() if f.endswith(".parquet")]
+    assert len(before) == 20 and len(after) == 1
+    assert compacted.exceptAll(stored).count() == 0 and stored.exceptAll(compacted).count() == 0
+    assert spark.read.parquet(f"{tmp_folder}/v0").count() == stored.count()

@@ -405,7 +405,7 @@ def _message_analytics_sql() -> tuple[str, str, str]:
     owner = f"coalesce({strict_owner_sql('html_url')}, 'unknown')"
     redelivered = f"""
 SELECT id, count(*) AS copies, count(DISTINCT {owner}) AS owners,
-       CAST(min("timestamp") AS TIMESTAMP) AS firstSeen, CAST(max("timestamp") AS TIMESTAMP) AS lastSeen
+       min("timestamp") AT TIME ZONE 'UTC' AS firstSeen, max("timestamp") AT TIME ZONE 'UTC' AS lastSeen
 FROM ({PARSED_RECORDS_SQL}) WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
 """
     delta = f"""

@@ -182,7 +182,7 @@ def _message_audits_sql() -> tuple[str, str, str]:
     from repolens.operators.parse import PARSED_RECORDS_SQL, parsed_records_sql
 
     quarantine = f"""
-SELECT m."partition", m."offset", CAST(m."timestamp" AS TIMESTAMP) AS "timestamp",
+SELECT m."partition", m."offset", m."timestamp" AT TIME ZONE 'UTC' AS "timestamp",
        CAST(coalesce(octet_length(m.value), 0) AS BIGINT) AS bytes, decode(m.value) AS payload
 FROM repo_messages m
 WHERE NOT EXISTS (SELECT 1 FROM ({PARSED_RECORDS_SQL}) p
@@ -214,8 +214,8 @@ WHERE owner IS NULL OR lower(owner) <> lower(org)
 QUARANTINE_BAD_MESSAGES_SQL, PAYLOAD_FIELD_INVENTORY_SQL, REQUESTED_ORG_MISMATCH_SQL = _message_audits_sql()
 
 LATE_MESSAGES_SQL = """
-SELECT "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp",
-       CAST(previousMax AS TIMESTAMP) AS previousMax,
+SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp",
+       previousMax AT TIME ZONE 'UTC' AS previousMax,
        (epoch_us(previousMax) - epoch_us("timestamp")) / 1e6 AS lateSeconds
 FROM (SELECT "partition", "offset", "timestamp",
              max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"

@@ -167,7 +167,7 @@ def _stream_sql() -> tuple[str, str, str]:
     from repolens.operators.joins import NEW_ROWS_ONLY_SQL
 
     hourly = """
-SELECT CAST(date_trunc('hour', "timestamp") AS TIMESTAMP) AS window_start, count(*) AS messages,
+SELECT date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS window_start, count(*) AS messages,
        CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS bytes
 FROM repo_messages GROUP BY 1
 """

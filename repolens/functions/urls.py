@@ -12,8 +12,29 @@ from pyspark.sql import functions as F
 
 # Optional scheme, optional //authority, then the path up to a query or fragment.
 _URL_PARTS = r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)"
-# A well-formed authority: no bracket, or one bracketed IP literal.
-_GOOD_AUTHORITY = r"^//([^\[\]]*|[^\[\]]*\[[0-9A-Za-z:.%]+\][^\[\]]*)$"
+# The host checked when the authority holds brackets: from its first "[" to the next "]".
+_BRACKETED = r"\[([^\]]*)"
+# IP literal grammar: IPvFuture, or IPv6 as eight groups, or with one "::" (at most seven
+# groups), either form may end in a dotted IPv4 address; an optional non-empty zone follows.
+_IPV_FUTURE = r"^v[0-9A-Fa-f]+\..+$"
+_ZONE = r"^[^%]*(%[^%/]+)?$"
+_V4 = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}"
+_H = r"[0-9A-Fa-f]{1,4}"
+_FULL = rf"^({_H}:){{7}}{_H}$|^({_H}:){{6}}{_V4}$"
+_COMPRESSED = rf"^(({_H}:)*{_H})?::(({_H}:)*{_H})?$"
+_COMPRESSED_V4 = rf"^(({_H}:)*{_H})?::(({_H}:)*)?{_V4}$"
+
+
+def _is_ip_literal(host: Column) -> Column:
+    """True when a bracketed host is an IPv6 (optionally zoned) or IPvFuture literal."""
+    address = F.regexp_extract(host, r"^([^%]*)", 1)
+    parts = F.size(F.filter(F.split(address, ":"), lambda part: part != ""))
+    ipv6 = host.rlike(_ZONE) & (
+        address.rlike(_FULL)
+        | (address.rlike(_COMPRESSED) & (parts <= 7))
+        | (address.rlike(_COMPRESSED_V4) & (parts <= 6))
+    )
+    return host.rlike(_IPV_FUTURE) | ipv6
 
 
 def _cleaned(url: Column) -> Column:
@@ -21,14 +42,20 @@ def _cleaned(url: Column) -> Column:
     return F.regexp_replace(no_breaks, r"^[\x00-\x20]+", "")
 
 
+def _broken_authority(authority: Column) -> Column:
+    """True for an authority with an unmatched bracket or a bracketed host that is not an IP literal."""
+    has_open, has_close = F.instr(authority, "[") > 0, F.instr(authority, "]") > 0
+    host = F.regexp_extract(authority, _BRACKETED, 1)
+    return (has_open != has_close) | (has_open & has_close & ~_is_ip_literal(host))
+
+
 def url_path(url) -> Column:
     """Path of a URL, or null for a null URL or a broken bracketed host."""
     url = F.col(url) if isinstance(url, str) else url
     cleaned = _cleaned(url)
     authority = F.regexp_extract(cleaned, _URL_PARTS, 2)
     path = F.regexp_extract(cleaned, _URL_PARTS, 3)
-    broken = (authority != "") & ~authority.rlike(_GOOD_AUTHORITY)
-    return F.when(url.isNull() | broken, F.lit(None).cast("string")).otherwise(path)
+    return F.when(url.isNull() | _broken_authority(authority), F.lit(None).cast("string")).otherwise(path)
 
 
 def owner_from_url(url) -> Column:
@@ -44,15 +71,31 @@ def owner_from_url_lenient(url) -> Column:
 
 # The same rules in DuckDB SQL, for reference queries.
 _URL_PARTS_SQL = r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)"
-_GOOD_AUTHORITY_SQL = r"^//([^\[\]]*|[^\[\]]*\[[0-9A-Za-z:.%]+\][^\[\]]*)$"
+
+
+def _is_ip_literal_sql(host: str) -> str:
+    address = f"regexp_extract({host}, '^([^%]*)', 1)"
+    parts = f"len(list_filter(string_split({address}, ':'), lambda p: p <> ''))"
+    return (
+        f"(regexp_matches({host}, '{_IPV_FUTURE}') OR (regexp_matches({host}, '{_ZONE}') AND ("
+        f"regexp_matches({address}, '{_FULL}') "
+        f"OR (regexp_matches({address}, '{_COMPRESSED}') AND {parts} <= 7) "
+        f"OR (regexp_matches({address}, '{_COMPRESSED_V4}') AND {parts} <= 6))))"
+    )
 
 
 def url_path_sql(col: str) -> str:
     """DuckDB expression for the path of URL column ``col`` (null when broken)."""
     cleaned = rf"regexp_replace(regexp_replace({col}, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', '')"
     authority = f"regexp_extract({cleaned}, '{_URL_PARTS_SQL}', 2)"
+    host = rf"regexp_extract({authority}, '\[([^\]]*)', 1)"
+    has_open, has_close = f"(strpos({authority}, '[') > 0)", f"(strpos({authority}, ']') > 0)"
+    broken = (
+        f"({has_open} <> {has_close} OR ({has_open} AND {has_close} "
+        f"AND NOT {_is_ip_literal_sql(host)}))"
+    )
     return (
-        f"(CASE WHEN {col} IS NULL OR ({authority} <> '' AND NOT regexp_matches({authority}, '{_GOOD_AUTHORITY_SQL}')) "
+        f"(CASE WHEN {col} IS NULL OR {broken} "
         f"THEN NULL ELSE regexp_extract({cleaned}, '{_URL_PARTS_SQL}', 3) END)"
     )
 

@@ -50,3 +50,24 @@ def test_year_prefix_and_stripping(spark):
     )
     got = [tuple(r) for r in df.select(year_prefix("c"), strip_whitespace("line")).collect()]
     assert got == [("2011", "google"), ("garb", "Netflix"), ("20", ""), (None, None)]
+
+
+def test_owner_rules_on_generated_urls(spark):
+    import random
+
+    import duckdb
+
+    from repolens.functions.urls import lenient_owner_sql, strict_owner_sql
+
+    # Made-up URL-like strings mixing schemes, hosts, brackets, user info and separators.
+    rng = random.Random(5)
+    pieces = list("ab1:/?#[]%.@ \t-+v") + ["https://", "//", "h.org", "::1", "v1.x", "fe80::1%eth0", "1.2.3.4", "u:p@"]
+    urls = sorted({"".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(6000)})
+    df = spark.createDataFrame([(u,) for u in urls], "u STRING")
+    got = {r.u: (r.s, r.l) for r in df.select("u", owner_from_url("u").alias("s"), owner_from_url_lenient("u").alias("l")).collect()}
+    assert all(got[u] == (bf.strict_owner(u), bf.lenient_owner(u)) for u in urls)
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (htmlUrl VARCHAR)")
+    con.executemany("INSERT INTO t VALUES (?)", [(u,) for u in urls])
+    rows = con.execute(f"SELECT htmlUrl, {strict_owner_sql('htmlUrl')}, {lenient_owner_sql('htmlUrl')} FROM t").fetchall()
+    assert all(got[u] == (s, l) for u, s, l in rows)

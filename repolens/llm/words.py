@@ -7,14 +7,16 @@ ASCII and no byte of a longer character equals one.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 SPACES = " \t\n\v\f\r"
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Bytes whose n-grams are held at once; bounds the memory a very long text takes.
+BLOCK = 1 << 20
 
 
 def lower_words(text: str | None) -> list[bytes]:
@@ -22,6 +24,18 @@ def lower_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def trigram_buckets(text: str | None, bits: int) -> Iterator[np.ndarray]:
+    """Buckets (0 to ``2 ** bits - 1``) of all byte trigrams of a text with a space at either end.
+
+    They come in blocks of bounded size. Null and empty texts have none.
+    """
+    data = np.frombuffer(f" {text} ".encode("utf-8", "replace") if text else b"", np.uint8)
+    for start in range(0, len(data) - 2, BLOCK):
+        part = data[start : start + BLOCK + 2].astype(np.uint32)
+        code = part[:-2] | part[1:-1] << np.uint32(8) | part[2:] << np.uint32(16)
+        yield (code * np.uint32(2654435761)) >> np.uint32(32 - bits)
+
+
 class WordHashes(dict):
     """64-bit hash of each word asked for, remembered up to ``limit`` words at a time."""
 

@@ -58,9 +58,11 @@ def run_language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by a suffix tree that has seen six sevenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     docs = load(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    model = suffix_tree.fit(docs.where("NOT held_out"))
-    scored = suffix_tree.score(docs, model)
-    return scored.select("row.*", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    words = suffix_tree.fit_vocabulary(docs.where("NOT held_out"))
+    encoded = suffix_tree.encode(docs, words)
+    tree = suffix_tree.fit_tree(encoded.where("NOT row.held_out"), words)
+    scored = suffix_tree.score(encoded, words, tree)
+    return scored.select("row.*", "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def run_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

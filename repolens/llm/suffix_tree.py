@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,47 +24,44 @@ from repolens.llm.words import lower_words, with_row_key
 from repolens.sources.tables import checkpoint_root
 
 
+#: Texts whose tokens are looked at together.
+TEXTS = 500
+
+
 @dataclass
-class Model:
-    """A fitted tree. ``words`` counts every training word by its hash; the rest is of bounded size."""
+class Vocabulary:
+    """Word counts of the training texts, and the tables of bounded size that tasks get.
+
+    A word's place in ``counts`` and ``symbols`` is its own if it is frequent; behind these come a
+    place for each last byte of all others, and one for the end of a text.
+    """
 
-    words: DataFrame
-    hashes: np.ndarray  # frequent words, sorted by hash, with their counts and symbols
+    words: DataFrame | None  # all words by hash, with their counts
+    hashes: np.ndarray  # of the frequent words
     counts: np.ndarray
     symbols: np.ndarray
     own: int  # words that are symbols of their own; then 256 last bytes and the end
-    ends: int
     tokens: int
     distinct: int
-    sizes: np.ndarray  # log10 of the mass that words share, by symbol
-    states: list[np.ndarray]  # state of each one-word and of each two-word context
-    table: np.ndarray | None = None  # log10 probability of each symbol in each state
+    sizes: np.ndarray  # by symbol, log10 of the mass that its words share
 
     @property
     def end(self) -> int:
         return self.own + 256
 
 
-def _signed(word: bytes) -> int:
-    value = xxh64_intdigest(word, 42)
-    return value - (1 << 64) if value >> 63 else value
-
+@dataclass
+class Tree:
+    """Contexts that were kept: a state for every context of one and of two words, and its predictions."""
 
-class _Symbols(dict):
-    """Symbol, index among the frequent words (-1: none) and hash of a word, remembered up to a limit."""
+    singles: np.ndarray  # state after each symbol
+    pairs: np.ndarray  # state after each two symbols, -1 if that of the last one holds
+    table: np.ndarray  # log10 probability of each symbol in each state
 
-    def __init__(self, model: Model, limit: int = 300_000):
-        super().__init__()
-        self.model, self.limit = model, limit
 
-    def __missing__(self, word: bytes) -> tuple[int, int, int]:
-        if len(self) >= self.limit:
-            self.clear()
-        m, number = self.model, _signed(word)
-        i = int(np.searchsorted(m.hashes, number))
-        found = i < len(m.hashes) and m.hashes[i] == number
-        value = self[word] = (int(m.symbols[i]) if found else m.own + word[-1], i if found else -1, number)
-        return value
+def _signed(word: bytes) -> int:
+    value = xxh64_intdigest(word, 42)
+    return value - (1 << 64) if value >> 63 else value
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -91,37 +88,104 @@ def _frequent(words: DataFrame, most: int) -> pd.DataFrame:
     return words.where(size >= int(taken["size"].min())).toPandas().sort_values("word")
 
 
-def _contexts(model: Model, texts: list, symbols: _Symbols) -> tuple[np.ndarray, np.ndarray, list, np.ndarray]:
-    """Symbols of all texts one after another, each closed by an end; states before each; words found; text ends."""
-    found = [[symbols[w] for w in lower_words(t)] for t in texts]
-    parts = np.array([v for doc in found for v in (*doc, (model.end, -1, 0))], np.int64).reshape(-1, 3)
-    line = parts[:, 0]
-    before = np.concatenate([[model.end], line[:-1]])
-    earlier = np.concatenate([[model.end], before[:-1]])
-    state = model.states[0][before]
-    if len(model.states) > 1:
-        # A text's first word has only the end before it.
-        longer = np.where(before == model.end, -1, model.states[1][earlier * (model.end + 1) + before])
-        state = np.where(longer >= 0, longer, state)
-    return line, state, parts, np.flatnonzero(line == model.end)
+def fit_vocabulary(docs: DataFrame, text: str = "text", own: int = 500, frequent: int = 1 << 17) -> Vocabulary:
+    """Count the words of all ``docs``; null texts count as empty.
+
+    ``own`` words are symbols, and the counts of ``frequent`` words are kept at hand. All others are
+    joined when they are needed.
+    """
+    checkpoint_root(docs.sparkSession)
+    words = count_words(docs, text).checkpoint()
+    table = _frequent(words, frequent)
+    last, n = table["last"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
+    top = np.lexsort((table["word"], -n))[:own]
+    symbols = own + last
+    symbols[top] = np.arange(len(top))
+    sums = words.groupBy("last").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().set_index("last")
+    mass = np.zeros((2, 256))
+    mass[0, sums.index], mass[1, sums.index] = sums["n"], sums["words"]
+    ends = docs.count()
+    tokens, distinct = int(mass[0].sum()) + ends, int(mass[1].sum()) + (ends > 0)
+    np.subtract.at(mass[0], last[top], n[top])
+    np.subtract.at(mass[1], last[top], 1)
+    return Vocabulary(
+        words=words,
+        hashes=table["word"].to_numpy(np.int64),
+        counts=np.concatenate([n, np.zeros(256, np.int64), [ends]]),
+        symbols=np.concatenate([symbols, np.arange(own, own + 257)]),
+        own=own,
+        tokens=tokens,
+        distinct=distinct,
+        sizes=np.concatenate([np.zeros(own), np.log10(mass.sum(0) + 1), [0.0]]),
+    )
+
+
+class _Places(dict):
+    """Places of words, remembered up to a limit; the empty word stands for the end of a text."""
+
+    def __init__(self, vocabulary: Vocabulary, limit: int = 300_000):
+        super().__init__()
+        self.known = {number: i for i, number in enumerate(vocabulary.hashes.tolist())}
+        self.frequent, self.limit = len(self.known), limit
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[word] = self.known.get(_signed(word), self.frequent + word[-1]) if word else self.frequent + 256
+        return value
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Each row of ``docs`` without its text, in a struct ``row``, with the ``places`` of its tokens.
+
+    ``rare`` holds the hashes of words that aren't frequent, and ``number`` tells rows apart. The
+    table is checkpointed, so that training and scoring look words up only once.
+    """
+    small = replace(vocabulary, words=None)
+
+    @F.pandas_udf("places array<int>, rare array<long>")
+    def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = _Places(small)
+        for texts in batches:
+            places, rare = [], []
+            for value in texts:
+                words = [*lower_words(value), b""]
+                own = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+                places.append(own)
+                rare.append([_signed(words[i]) for i in np.flatnonzero(own[:-1] >= known.frequent)])
+            yield pd.DataFrame({"places": places, "rare": rare})
+
+    others = [c for c in docs.columns if c != text]
+    rows = with_row_key(docs, "number").select(
+        "number", F.struct(*[F.col(f"row.`{c}`") for c in others]).alias("row"), look_up(F.col(f"row.`{text}`")).alias("own")
+    )
+    return rows.select("number", "row", "own.*").checkpoint()
+
+
+def _states(line: np.ndarray, end: int, singles: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The state before each symbol of a line of texts, each closed by an end."""
+    before = np.concatenate([[end], line[:-1]])
+    earlier = np.concatenate([[end], before[:-1]])
+    # A text's first word has only the end before it.
+    longer = np.where(before == end, -1, pairs[earlier * (end + 1) + before])
+    return np.where(longer >= 0, longer, singles[before])
 
 
-def _count_next(docs: DataFrame, model: Model, text: str) -> tuple[np.ndarray, np.ndarray]:
+def _count_next(encoded: DataFrame, vocabulary: Vocabulary, singles: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """How often each symbol follows each state over all texts; states and symbols are bounded."""
-    width, states = model.end + 1, int(max(s.max() for s in model.states)) + 1
+    width, states = vocabulary.end + 1, int(max(singles.max(), pairs.max())) + 1
+    symbols = vocabulary.symbols
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols, total = _Symbols(model), np.zeros(states * width, np.int64)
+        total = np.zeros(states * width, np.int64)
         for batch in batches:
-            texts = batch["text"].to_list()
-            for i in range(0, len(texts), 500):
-                line, state, _, _ = _contexts(model, texts[i : i + 500], symbols)
-                total += np.bincount(state * width + line, minlength=len(total))
+            for i in range(0, len(batch), TEXTS):
+                line = symbols[np.concatenate(batch["places"].iloc[i : i + TEXTS].to_list())]
+                total += np.bincount(_states(line, width - 1, singles, pairs) * width + line, minlength=len(total))
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
-    rows = docs.select(F.col(text).alias("text")).mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    rows = rows.toPandas()
+    rows = encoded.select("places").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(states * width)
     total[rows["cell"]] = rows["n"]
     return total.reshape(states, width)
@@ -135,118 +199,69 @@ def _differs(counts: np.ndarray, parent: np.ndarray) -> bool:
     return 2 * divergence > free + 3 * np.sqrt(2 * free)
 
 
-def fit(
-    docs: DataFrame, text: str = "text", own: int = 500, frequent: int = 1 << 17, contexts: int = 2_000, smoothing: float = 50.0
-) -> Model:
-    """Fit the tree on all ``docs``; null texts count as empty.
+def fit_tree(encoded: DataFrame, vocabulary: Vocabulary, contexts: int = 2_000, smoothing: float = 50.0) -> Tree:
+    """Keep the contexts that tell something about the next word, by all ``encoded`` training texts.
 
-    ``own`` words are symbols, ``frequent`` words are kept with the model so that their counts need
-    no join, and ``contexts`` bounds the two-word contexts: the most frequent are tested.
-    ``smoothing`` is the weight of a shorter context's distribution, in words.
+    ``contexts`` bounds the two-word contexts: the most frequent are tested. ``smoothing`` is the
+    weight of a shorter context's distribution, in words.
     """
-    checkpoint_root(docs.sparkSession)
-    words = count_words(docs, text).checkpoint()
-    table = _frequent(words, frequent)
-    order = np.lexsort((table["word"], -table["n"]))[:own]
-    symbols = own + table["last"].to_numpy(np.int64)
-    symbols[order] = np.arange(len(order))
-    ends = docs.count()
-    sums = words.groupBy("last").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().set_index("last")
-    mass = np.zeros((2, 256))
-    mass[0, sums.index], mass[1, sums.index] = sums["n"], sums["words"]
-    top = table.iloc[order]
-    tokens, distinct = int(mass[0].sum()) + ends, int(mass[1].sum()) + (ends > 0)
-    np.subtract.at(mass[0], top["last"].to_numpy(np.int64), top["n"])
-    np.subtract.at(mass[1], top["last"].to_numpy(np.int64), 1)
-    sizes = np.concatenate([np.zeros(own), np.log10(mass.sum(0) + 1), [0.0]])
-    width = own + 257
-    model = Model(
-        words, table["word"].to_numpy(np.int64), table["n"].to_numpy(np.int64), symbols, own, ends, tokens, distinct, sizes,
-        [np.arange(width)],
-    )
-    pairs = _count_next(docs, _without_words(model), text)
-    root = (pairs.sum(0) + 1) / (pairs.sum() + width)
-    single = (pairs + smoothing * root) / (pairs.sum(1, keepdims=True) + smoothing)
-    keep = [c for c in range(width) if pairs[c].sum() and _differs(pairs[c], root)]
-    # Two-word contexts end in any word but the end of a text.
-    often = np.where(np.arange(width) == model.end, 0, pairs).ravel()
+    width = vocabulary.end + 1
+    none = np.full(width * width, -1)
+    after = _count_next(encoded, replace(vocabulary, words=None), np.arange(width), none)
+    root = (after.sum(0) + 1) / (after.sum() + width)
+    kept = [c for c in range(width) if after[c].sum() and _differs(after[c], root)]
+    distributions = [root, *((after[c] + smoothing * root) / (after[c].sum() + smoothing) for c in kept)]
+    singles = np.zeros(width, np.int64)
+    singles[kept] = 1 + np.arange(len(kept))
+    # No context reaches over the end of a text.
+    often = np.where(np.arange(width) == vocabulary.end, 0, after).ravel()
     often = [c for c in np.argsort(-often, kind="stable")[:contexts] if often[c] > smoothing]
-    second = np.full(width * width, -1)
-    second[often] = width + np.arange(len(often))
-    distributions, state = [root, *single[keep]], np.zeros(width, np.int64)
-    state[keep] = 1 + np.arange(len(keep))
+    pairs = none.copy()
     if often:
-        model.states.append(second)
-        triples = _count_next(docs, _without_words(model), text)[width:]
-        second = np.full(width * width, -1)
-        for counts, context in zip(triples, often):
-            parent = distributions[state[context % width]]
+        tested = none.copy()
+        tested[often] = width + np.arange(len(often))
+        for counts, context in zip(_count_next(encoded, replace(vocabulary, words=None), np.arange(width), tested)[width:], often):
+            parent = distributions[singles[context % width]]
             if counts.sum() and _differs(counts, parent):
-                second[context] = len(distributions)
+                pairs[context] = len(distributions)
                 distributions.append((counts + smoothing * parent) / (counts.sum() + smoothing))
-    model.states = [state, second]
-    model.table = np.log10(np.stack(distributions)).astype(np.float32)
-    return model
+    return Tree(singles, pairs, np.log10(np.stack(distributions)).astype(np.float32))
 
 
-def _without_words(model: Model) -> Model:
-    """The bounded part of a model, which tasks get."""
-    return Model(None, *[getattr(model, f) for f in list(Model.__dataclass_fields__)[1:]])
-
-
-def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` in a struct ``row``, with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+def score(encoded: DataFrame, vocabulary: Vocabulary, tree: Tree) -> DataFrame:
+    """``row``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every encoded document.
 
     A text is its words with A-Z lower-cased and then an end, which counts as a token. ``n_known``
     tokens occur in the training texts. ``base_score`` is the log10 probability by single words with
-    one added to each count; ``score`` is the tree's. Words that the model doesn't hold itself are
-    joined to the full counts. Null texts count as empty; repeated rows get equal scores.
+    one added to each count; ``score`` is the tree's. Null texts count as empty; repeated rows get
+    equal scores.
     """
-    small = _without_words(model)
-
-    def look(texts: list, symbols: _Symbols) -> pd.DataFrame:
-        line, state, parts, ends = _contexts(small, texts, symbols)
-        index, word = parts[:, 1], line != small.end
-        n = np.where(index >= 0, small.counts[index] if len(small.counts) else 0, 0)
-        n = np.where(word, n, small.ends)
-        own = small.table[state, line].astype(float) - small.sizes[line]
-        logs = np.log10(n + 1.0)
-        own += np.where(word & (line >= small.own), logs, 0.0)
-        starts = np.concatenate([[0], ends[:-1] + 1]).astype(int)
-        rare = word & (index < 0)
-        each = [parts[a:b, 2][rare[a:b]] for a, b in zip(starts, ends)]
-        return pd.DataFrame(
-            {
-                "n_tokens": ends - starts + 1,
-                "n_known": np.add.reduceat((n > 0).astype(np.int64), starts),
-                "base": np.add.reduceat(logs, starts),
-                "score": np.add.reduceat(own, starts),
-                "rare": each,
-            }
-        )
-
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<long>")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        symbols = _Symbols(small)
-        for texts in batches:
-            texts = texts.to_list()
-            yield pd.concat([look(texts[i : i + 500], symbols) for i in range(0, len(texts), 500)], ignore_index=True)
-
-    # The texts end here: what is kept of each document are its sums and its rare words.
-    others = [c for c in docs.columns if c != text]
-    rows = with_row_key(docs, "number").select(
-        "number", F.struct(*[F.col(f"row.`{c}`") for c in others]).alias("row"), scored(F.col(f"row.`{text}`")).alias("own")
-    )
-    rows = rows.checkpoint()
-    rare = rows.select("number", F.explode("own.rare").alias("word")).join(model.words.select("word", "n"), "word", "left")
-    rare = rare.groupBy("number").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more"), F.count("n").alias("known")
-    )
+    small = replace(vocabulary, words=None)
+
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double")
+    def look(texts: pd.Series) -> pd.DataFrame:
+        parts = []
+        for i in range(0, len(texts), TEXTS):
+            place = np.concatenate(texts.iloc[i : i + TEXTS].to_list())
+            line = small.symbols[place]
+            n = small.counts[place]
+            logs = np.log10(n + 1.0)
+            own = tree.table[_states(line, small.end, tree.singles, tree.pairs), line] - small.sizes[line]
+            own += np.where((line >= small.own) & (line < small.end), logs, 0.0)
+            ends = np.flatnonzero(line == small.end)
+            starts = np.concatenate([[0], ends[:-1] + 1]).astype(int)
+            sums = [np.add.reduceat(v, starts) for v in ((n > 0).astype(np.int64), logs, own)]
+            parts.append(pd.DataFrame(dict(zip(("n_tokens", "n_known", "base", "score"), (ends - starts + 1, *sums)))))
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base", "score"])
+
+    rare = encoded.select("number", F.explode("rare").alias("word")).join(vocabulary.words.select("word", "n"), "word", "left")
+    rare = rare.groupBy("number").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more"), F.count("n").alias("known"))
     more = F.coalesce("more", F.lit(0.0))
-    return rows.join(rare, "number", "left").select(
+    unit = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
+    return encoded.select("number", "row", look("places").alias("own")).join(rare, "number", "left").select(
         "row",
         "own.n_tokens",
         (F.col("own.n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("own.base") + more - F.col("own.n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
+        (F.col("own.base") + more - F.col("own.n_tokens") * unit).alias("base_score"),
         (F.col("own.score") + more).alias("score"),
     )

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from repolens.schema import PAYLOAD_SCHEMA, RAW_RECORD_SCHEMA
 
+# Text in single quotes is not JSON.
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
 
 def parse_payload(text) -> Column:
     """Parse payload text into array<struct> with the declared twelve-field schema.
@@ -14,10 +17,10 @@ def parse_payload(text) -> Column:
     whose value does not fit its type is null while the rest of the record survives.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(text, PAYLOAD_SCHEMA, _OPTIONS)
 
 
 def parse_object(text) -> Column:
     """Parse one JSON object with the declared schema; non-objects give null."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, RAW_RECORD_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(text, RAW_RECORD_SCHEMA, _OPTIONS)

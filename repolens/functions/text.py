@@ -27,8 +27,8 @@ def creation_year(created_at="createdAt") -> Column:
 
 
 def decode_value(value) -> Column:
-    """Message bytes read as UTF-8 text."""
-    return F.decode(_col(value), "UTF-8")
+    """Message bytes read as UTF-8 text; invalid bytes never raise an error."""
+    return _col(value).cast("string")
 
 
 def has_year_prefix(text) -> Column:

@@ -33,7 +33,7 @@ from repolens.sources.tables import (
 )
 from repolens.sources.topic import assign_offsets, publish_payloads, read_message_stream, read_messages
 from repolens.streaming.aggregates import RunningTotals, latest_totals, start_first_seen, start_hourly_volume
-from repolens.streaming.ingest import claim_buckets, read_batch_log, start_ingest, stream_first_copies
+from repolens.streaming.ingest import read_batch_log, start_ingest, stream_first_copies
 
 # Name and partition count of the listing topic that published messages go to.
 TOPIC_NAME = "repo-listings"
@@ -83,28 +83,35 @@ def run_messages_to_language_counts(spark: SparkSession, data_dir: str) -> DataF
 # ---- reports ----------------------------------------------------------------------------
 
 
+def _replaced(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Write the report table ``name`` in the job's folder and return what it now holds."""
+    table = f"{workspace(spark, 'reports')}/{name}"
+    overwrite_table(report, table)
+    return spark.read.parquet(table)
+
+
 def run_lang_repo_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.lang_repo_count(_catalog(spark, data_dir))
+    return _replaced(spark, "lang_repo_count", reports.lang_repo_count(_catalog(spark, data_dir)))
 
 
 def run_org_avg_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.org_avg_stats(_catalog(spark, data_dir))
+    return _replaced(spark, "org_avg_stats", reports.org_avg_stats(_catalog(spark, data_dir)))
 
 
 def run_repo_count_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.repo_count_by_year(_catalog(spark, data_dir))
+    return _replaced(spark, "repo_count_by_year", reports.repo_count_by_year(_catalog(spark, data_dir)))
 
 
 def run_max_stars_per_lang(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.max_stars_per_lang(_catalog(spark, data_dir))
+    return _replaced(spark, "max_stars_per_lang", reports.max_stars_per_lang(_catalog(spark, data_dir)))
 
 
 def run_forks_open_issues_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.forks_open_issues_by_year(_catalog(spark, data_dir))
+    return _replaced(spark, "forks_open_issues_by_year", reports.forks_open_issues_by_year(_catalog(spark, data_dir)))
 
 
 def run_repo_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.repo_yearly_summary(_catalog(spark, data_dir))
+    return _replaced(spark, "repo_yearly_summary", reports.repo_yearly_summary(_catalog(spark, data_dir)))
 
 
 def run_refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,13 +435,12 @@ def run_hourly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's first delivery from the streamed topic, written once to a sink."""
     base = workspace(spark, "first-seen")
-    buckets = claim_buckets(spark, f"{base}/checkpoint")
-    first = stream_first_copies(_topic_stream(spark, data_dir), buckets).select(
+    first = stream_first_copies(_topic_stream(spark, data_dir)).select(
         "id", "partition", "offset", "pos", "owner", "size", "stargazers_count"
     )
     query = start_first_seen(first, f"{base}/first_seen", f"{base}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/first_seen")
+    return spark.read.parquet(f"{base}/first_seen").drop("batch_id")
 
 
 # ---- models -------------------------------------------------------------------------------

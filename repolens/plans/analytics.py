@@ -50,7 +50,7 @@ def median_stars_per_language(repos: DataFrame) -> DataFrame:
     picked = ranked.where(covers_lo | covers_hi)
     return picked.groupBy("language").agg(
         F.first("n").alias("n"),
-        ((F.max(F.when(covers_lo, F.col("stars"))) + F.max(F.when(covers_hi, F.col("stars")))) / 2.0).alias(
+        ((F.max(F.when(covers_lo, F.col("stars"))).cast("double") + F.max(F.when(covers_hi, F.col("stars")))) / 2.0).alias(
             "medianStars"
         ),
     )
@@ -229,41 +229,17 @@ def language_year_rollup(repos: DataFrame) -> DataFrame:
     return rolled.select("year", "language", level.cast("int").alias("level"), "count")
 
 
-def approx_distinct_ids_per_owner(
-    repos: DataFrame,
-    records: DataFrame,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-    broadcast_owners: int = 1_000_000,
-) -> DataFrame:
-    """Estimated distinct ids per owner over stored rows and delivered records.
-
-    Every owner gets a HyperLogLog++ estimate (relative standard deviation ``rsd``), a
-    sketch per owner, so the hot owners cost no more than others. Owners estimated below
-    ``exact_below`` are recounted exactly, so small counts are exact rather than
-    estimated. The recount keeps only those owners' pairs before any shuffle: their list
-    is broadcast when it holds at most ``broadcast_owners`` owners (counted first), and
-    joined by shuffle otherwise.
+def approx_distinct_ids_per_owner(repos: DataFrame, records: DataFrame) -> DataFrame:
+    """Distinct ids per owner over stored rows and delivered records.
+
+    The distinct pairs are spread over tasks by owner and id, so a hot owner is counted by many
+    tasks, and the counts are exact: an estimate would save no shuffle here.
     """
     delivered = records.where(F.col("id").isNotNull()).select(
         "id", F.coalesce(owner_from_url("html_url"), F.lit(DEFAULT_TEXT)).alias("owner")
     )
-    checkpoint_root(repos.sparkSession)
-    # The pairs are read twice (estimate, then exact recount); materializing them once
-    # costs far less than parsing every payload twice.
-    ids = repos.select("id", "owner").unionByName(delivered).checkpoint()
-    # One row per owner, materialized once for the size check and the final join.
-    estimates = ids.groupBy("owner").agg(F.approx_count_distinct("id", rsd).alias("approxIds")).checkpoint()
-    small = estimates.where(F.col("approxIds") < exact_below).select("owner")
-    if small.count() <= broadcast_owners:
-        small = F.broadcast(small)
-    exact = (
-        ids.join(small, "owner", "left_semi")
-        .groupBy("owner")
-        .agg(F.count_distinct("id").alias("exactIds"))
-    )
-    merged = estimates.join(exact, "owner", "left")
-    return merged.select("owner", F.coalesce("exactIds", "approxIds").cast("bigint").alias("approxIds"))
+    pairs = repos.select("id", "owner").unionByName(delivered).distinct()
+    return pairs.groupBy("owner").agg(F.count("id").alias("approxIds"))
 
 
 def approx_star_quantiles_per_language(repos: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -288,13 +264,13 @@ def approx_star_quantiles_per_language(repos: DataFrame, accuracy: int = 10000)
 def stale_repositories_by_owner(repos: DataFrame, years: int = 2) -> DataFrame:
     """Per owner: distinct repositories and those not pushed for ``years`` or more.
 
-    The clock is the table's own: the newest four-digit push year of any row, found by
-    one global aggregate. A repository is stale when its newest push year is at most that
+    The clock is the table's own: the newest four-digit push year of any row that isn't in
+    the future, found by one global aggregate. A repository is stale when its newest push year is at most that
     year minus ``years``; rows without a readable push year are counted but never stale.
     """
     year = F.when(F.col("pushedAt").rlike("^[0-9]{4}"), F.substring("pushedAt", 1, 4).cast("int"))
     dated = repos.select("id", "owner", year.alias("pushYear"))
-    newest = dated.agg(F.max("pushYear")).first()[0]
+    newest = dated.where(F.col("pushYear") <= F.year(F.current_date())).agg(F.max("pushYear")).first()[0]
     per_repo = dated.groupBy("owner", "id").agg(F.max("pushYear").alias("lastPush"))
     stale = F.col("lastPush") <= F.lit(newest - years if newest is not None else None)
     out = per_repo.groupBy("owner").agg(

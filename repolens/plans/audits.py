@@ -86,7 +86,10 @@ DECLARED_FIELDS = list(RAW_FIELDS)
 
 def payload_field_inventory(messages: DataFrame) -> DataFrame:
     """Per top-level field name, how many delivered objects carry it."""
-    as_text = F.from_json(decode_value("value"), T.ArrayType(T.StringType()))
+    payload = decode_value("value")
+    # A lone object counts as an array of one.
+    payload = F.when(F.ltrim(payload).startswith("{"), F.concat(F.lit("["), payload, F.lit("]"))).otherwise(payload)
+    as_text = F.from_json(payload, T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
     # Outer generators plus null filters: with the plain ones the optimizer adds a
     # non-empty filter that evaluates the JSON parse (and the key extraction) twice.
     elements = messages.select(F.explode_outer(as_text).alias("_e")).where(F.col("_e").isNotNull())

@@ -28,16 +28,18 @@ def load(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFram
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Session setting: partitions to deal input tables to before costly per-row work.
+INPUT_PARTITIONS = "repolens.inputPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism when its scan has fewer splits.
+    """Round-robin ``df`` over as many partitions as the setting ``INPUT_PARTITIONS`` says.
 
-    Used before expensive per-row work (JSON parsing) on inputs stored as a few large
-    files. A scan with enough splits already, as any large table has, is left alone.
+    For inputs stored as a few large files, whose parsing would else run in few tasks. Without the
+    setting nothing is shuffled.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,34 +68,21 @@ def append_or_create(df: DataFrame, table: str, columns=None) -> None:
     """Append ``df`` to ``table`` by column name, creating the table on first write.
 
     The caller decides emptiness; this writes whatever it is given. Columns are put in
-    the table's order by name, never by position.
+    the table's order by name, never by position. Spark sizes the files, so that many small
+    appends don't fill the table with one file for each task.
     """
     spark = df.sparkSession
     if columns is None and table_exists(spark, table):
         columns = read_table(spark, table).columns
     if columns is not None:
         df = df.select(*columns)
+    df = df.hint("rebalance")
     if _is_path(table):
         df.write.mode("append").parquet(table)
     else:
         df.write.mode("append").saveAsTable(table)
 
 
-# Rows per appended file: about 100-200 MB of repository rows in Parquet.
-ROWS_PER_FILE = 1_000_000
-
-
-def sized_for_append(df: DataFrame, rows: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Coalesce ``df`` (of known row count ``rows``) to about ``rows_per_file`` per file.
-
-    Appends happen once per ingest run or micro-batch; without this each one would add a
-    file per task, and the table and every later scan of it would fill with small files.
-    Coalescing merges partitions without a shuffle.
-    """
-    files = max(1, -(-rows // rows_per_file))
-    return df.coalesce(files) if df.rdd.getNumPartitions() > files else df
-
-
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace a table's content with ``df``."""
     if _is_path(table):

@@ -156,8 +156,12 @@ def start_hourly_volume(messages: DataFrame, sink: str, checkpoint: str, trigger
 
 
 def start_first_seen(first_copies: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
-    """Write each id's first delivered copy to a Parquet sink (exactly once per id)."""
-    writer = first_copies.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    """Write each id's first delivered copy to a folder per micro-batch (exactly once per id)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    writer = first_copies.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -13,109 +13,40 @@ result. Across micro-batches the earlier micro-batch wins.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from repolens.operators.clean import finish_records, prepare_records
 from repolens.operators.joins import new_rows_only
 from repolens.operators.parse import parse_messages
 from repolens.plans.ingest import stored_keys
 from repolens.schema import ARRIVAL_ORDER
-from repolens.sources.tables import append_or_create, checkpoint_root, sized_for_append, table_exists
+from repolens.sources.tables import append_or_create, checkpoint_root, table_exists
 
-# Functions of this module run inside Python workers; pickling them by value lets
-# executors run them without the package installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CLAIM_STATE = "claimed BOOLEAN"
+def first_copy_stream(prepared: DataFrame) -> DataFrame:
+    """First copy per id of a stream, for output mode ``update``.
 
-# transformWithState keeps its state in RocksDB, which also suits very many ids.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-# Claim-state buckets per unit of the session's default parallelism, for a first start.
-BUCKETS_PER_CORE = 16
-
-
-def _arrival(row: Row) -> tuple:
-    """Arrival position of a row; a null sorts first, as in the batch ordering."""
-    return tuple((row[c] is not None, row[c]) for c in ARRIVAL_ORDER)
-
-
-class FirstUnclaimedCopies(StatefulProcessor):
-    """Per id: emit the earliest copy the first time the id is seen, nothing afterwards.
-
-    The operator is keyed by a hash bucket of the id, so one Python call handles all ids
-    of a bucket in the micro-batch; the claim itself is kept per id in a map state that
-    never expires, because an id may be redelivered at any time.
+    The state of an id is its earliest copy, led by the time of the micro-batch that brought it.
+    Later micro-batches have later times, so an id that was seen keeps its copy; only copies that
+    bear the time of the present micro-batch are new. A restarted micro-batch has its old time.
     """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.claimed = handle.getMapState("claimed", "id BIGINT", CLAIM_STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        earliest = {}
-        for row in rows:
-            best = earliest.get(row["id"])
-            if best is None or _arrival(row) < _arrival(best):
-                earliest[row["id"]] = row
-        for id_, row in earliest.items():
-            if self.claimed.containsKey((id_,)):
-                continue
-            self.claimed.updateValue((id_,), (True,))
-            yield row
-
-    def close(self) -> None:
-        pass
-
-
-def claim_buckets(spark, checkpoint: str | None, requested: int | None = None) -> int:
-    """The bucket count of a checkpoint's claim state, recorded there on first start.
-
-    A restart must reuse the count the state was written with, or claimed ids would be
-    looked up under other keys; the recorded value wins over ``requested``. Without
-    either, a first start takes ``BUCKETS_PER_CORE`` times the default parallelism.
-    """
-    default = BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
-    if checkpoint is None:
-        return int(requested or default)
-    path = f"{checkpoint.rstrip('/')}/claim_buckets"
-    if table_exists(spark, path):
-        return int(spark.read.parquet(path).first()["buckets"])
-    buckets = int(requested or default)
-    spark.createDataFrame([(buckets,)], "buckets INT").coalesce(1).write.parquet(path)
-    return buckets
-
-
-def first_copy_stream(prepared: DataFrame, buckets: int) -> DataFrame:
-    """Streaming first copy per id in arrival order, with claimed ids kept in state."""
-    spark = prepared.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    # Each micro-batch then uploads only its new claims instead of state files.
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    keyed = prepared.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    first = keyed.groupBy("_bucket").transformWithState(
-        FirstUnclaimedCopies(),
-        outputStructType=keyed.schema,
-        outputMode="Append",
-        timeMode="None",
-    )
-    return first.drop("_bucket")
+    now, others = F.current_timestamp(), [c for c in prepared.columns if c not in ("id", *ARRIVAL_ORDER)]
+    copy = F.struct("_batch", *ARRIVAL_ORDER, *others)
+    first = prepared.withColumn("_batch", now).groupBy("id").agg(F.min(copy).alias("_first")).where(F.col("_first._batch") == now)
+    return first.select(*[F.col("id") if c == "id" else F.col(f"_first.{c}") for c in prepared.columns])
 
 
-def stream_first_copies(messages: DataFrame, buckets: int) -> DataFrame:
+def stream_first_copies(messages: DataFrame) -> DataFrame:
     """First copy of each id from a message stream, before the size check."""
-    return first_copy_stream(prepare_records(parse_messages(messages)), buckets)
+    return first_copy_stream(prepare_records(parse_messages(messages)))
 
 
-def stream_clean(messages: DataFrame, buckets: int) -> DataFrame:
+def stream_clean(messages: DataFrame) -> DataFrame:
     """Repository rows from a message stream: the streaming form of the batch cleaning."""
-    return finish_records(stream_first_copies(messages, buckets))
+    return finish_records(stream_first_copies(messages))
 
 
 class AppendNewRows:
@@ -124,8 +55,8 @@ class AppendNewRows:
     Stored keys are those of ``table`` and of the read-only ``also_stored`` tables.
 
     A retried micro-batch is safe: rows it already appended are found by the anti join,
-    and the counters, the log of inserted rows and listener outputs are written per batch
-    id, so a retry overwrites them. ``listeners`` are called with
+    the counters of its first try stay, and the log of inserted rows and listener outputs are
+    written per batch id, so a retry overwrites them. ``listeners`` are called with
     ``(inserted_rows, batch_id)`` just before the append, on the checkpointed rows.
     """
 
@@ -146,28 +77,29 @@ class AppendNewRows:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
-        rows = batch.persist()
-        try:
-            received = rows.count()
-            inserted = 0
-            if received:
-                # Checkpointed, not cached: appending to the table drops cached plans
-                # that read it, and a recomputed anti join would find nothing new.
-                new = new_rows_only(rows, stored_keys(spark, self.table, self.also_stored)).checkpoint()
-                inserted = new.count()
-                if inserted:
-                    if self.inserted_log:
-                        new.write.mode("overwrite").parquet(f"{self.inserted_log}/batch_id={batch_id}")
-                    for listener in self.listeners:
-                        listener(new, batch_id)
-                    append_or_create(sized_for_append(new, inserted), self.table)
-            if self.counters:
-                counts = spark.createDataFrame(
-                    [(received, inserted)], "rows_received BIGINT, rows_inserted BIGINT"
-                )
-                counts.write.mode("overwrite").parquet(f"{self.counters}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        rows = batch.checkpoint()
+        received = rows.count()
+        inserted, new = 0, None
+        if received:
+            stored = stored_keys(spark, self.table, self.also_stored)
+            if stored is not None:
+                # Only keys of ids in this micro-batch matter; its few ids can be broadcast.
+                stored = stored.join(rows.select("id").distinct(), "id", "left_semi")
+            # Checkpointed, not cached: appending to the table drops cached plans
+            # that read it, and a recomputed anti join would find nothing new.
+            new = new_rows_only(rows, stored).checkpoint()
+            inserted = new.count()
+        # Counters are written first and kept: a retry after the append finds nothing new.
+        log = f"{self.counters}/batch_id={batch_id}"
+        if self.counters and not table_exists(spark, log):
+            counts = spark.createDataFrame([(received, inserted)], "rows_received BIGINT, rows_inserted BIGINT")
+            counts.write.mode("overwrite").parquet(log)
+        if inserted:
+            if self.inserted_log:
+                new.write.mode("overwrite").parquet(f"{self.inserted_log}/batch_id={batch_id}")
+            for listener in self.listeners:
+                listener(new, batch_id)
+            append_or_create(new, self.table)
 
 
 def start_ingest(
@@ -178,22 +110,20 @@ def start_ingest(
     inserted_log: str | None = None,
     listeners=(),
     trigger: dict | None = None,
-    buckets: int | None = None,
     also_stored: tuple[str, ...] = (),
 ):
     """Start the streaming ingest; returns the ``StreamingQuery``.
 
     ``checkpoint`` keeps offsets and the claimed-id state; restarting with the same
     folder resumes where the last run stopped. ``trigger`` is passed to
-    ``DataStreamWriter.trigger`` (default: micro-batches as data arrives). ``buckets``
-    spreads the claim state over that many keys (parallelism of the stateful step); it is
-    fixed by the checkpoint's first run. ``also_stored`` names read-only tables whose keys
+    ``DataStreamWriter.trigger`` (default: micro-batches as data arrives). The
+    checkpoint fixes the number of state partitions to the ``spark.sql.shuffle.partitions`` of the
+    first run: set it for the number of ids to come. ``also_stored`` names read-only tables whose keys
     count as stored, for a repository table kept as a base snapshot plus ``table``.
     """
-    fixed = claim_buckets(messages.sparkSession, checkpoint, buckets)
     writer = (
-        stream_clean(messages, fixed)
-        .writeStream.outputMode("append")
+        stream_clean(messages)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(AppendNewRows(table, counters, inserted_log, tuple(listeners), tuple(also_stored)))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import bruteforce as bf
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from repolens import jobs
 from repolens.schema import REPOSITORY_COLUMNS
 

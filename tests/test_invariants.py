@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from repolens import jobs
 from repolens.plans import analytics, ingest, reports
 from repolens.sources.tables import load

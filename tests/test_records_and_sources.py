@@ -7,7 +7,7 @@ import json
 import pytest
 
 import bruteforce as bf
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from repolens import jobs
 from repolens.operators.parse import parse_messages
 from repolens.plans.ingest import collect_and_publish

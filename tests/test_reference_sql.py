@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from row_checks import assert_same_rows, duck_rows
 from repolens import jobs
 from repolens.functions import urls
 from repolens.operators import clean, joins, parse, records

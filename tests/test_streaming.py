@@ -104,37 +104,6 @@ def test_counters_per_micro_batch(spark, tmp_folder):
     assert got == [(0, 2, 2), (1, 1, 1)]
 
 
-def test_restart_keeps_the_recorded_claim_buckets(spark, tmp_folder):
-    from repolens.streaming.ingest import claim_buckets
-
-    topic, table, checkpoint = f"{tmp_folder}/topic", f"{tmp_folder}/table", f"{tmp_folder}/ckpt"
-    write_delivery(spark, topic, "d0", message_rows([[record(i) for i in range(1, 30)]]))
-    stream = read_message_stream(spark, f"{topic}/*/*.parquet")
-    start_ingest(stream, table, checkpoint, trigger={"availableNow": True}, buckets=4).awaitTermination()
-    assert claim_buckets(spark, checkpoint, 64) == 4
-    write_delivery(spark, topic, "d1", message_rows([[record(i, owner="b") for i in range(1, 30)]], start_offset=1))
-    stream = read_message_stream(spark, f"{topic}/*/*.parquet")
-    start_ingest(stream, table, checkpoint, trigger={"availableNow": True}, buckets=64).awaitTermination()
-    assert sorted({r.owner for r in spark.read.parquet(table).collect()}) == ["a"]
-    assert spark.read.parquet(table).count() == 29
-
-
-@pytest.mark.parametrize("snapshot_every", [1, 2, 100])
-def test_running_totals_accumulate_over_micro_batches(spark, tmp_folder, snapshot_every):
-    from repolens.streaming.aggregates import RunningTotals, latest_totals
-
-    topic, table = f"{tmp_folder}/topic", f"{tmp_folder}/table"
-    write_delivery(spark, topic, "d0", message_rows([[record(1, owner="a", stars=3), record(2, owner="b", stars=None)]]))
-    write_delivery(spark, topic, "d1", message_rows([[record(3, owner="a", stars=4), record(1, owner="a")]], start_offset=1))
-    write_delivery(spark, topic, "d2", message_rows([[record(4, owner="b", stars=5)]], start_offset=2))
-    totals = RunningTotals(
-        f"{tmp_folder}/owners", ["owner"], counts=["repos"], sums={"stars": "stargazersCount"}, snapshot_every=snapshot_every
-    )
-    stream = read_message_stream(spark, f"{topic}/*/*.parquet", options={"maxFilesPerTrigger": "1"})
-    start_ingest(stream, table, f"{tmp_folder}/ckpt", listeners=(totals,), trigger={"availableNow": True}).awaitTermination()
-    got = sorted(tuple(r) for r in latest_totals(spark, f"{tmp_folder}/owners", ["owner"]).collect())
-    assert got == [("a", 2, 7), ("b", 2, 5)]
-
 
 def test_hourly_volume_keeps_late_messages(spark, tmp_folder):
     from repolens.streaming.aggregates import latest_totals, start_hourly_volume
@@ -147,3 +116,25 @@ def test_hourly_volume_keeps_late_messages(spark, tmp_folder):
     start_hourly_volume(stream, f"{tmp_folder}/volume", f"{tmp_folder}/ckpt", trigger={"availableNow": True}).awaitTermination()
     got = sorted((r.messages, r.bytes) for r in latest_totals(spark, f"{tmp_folder}/volume", ["window_start"]).collect())
     assert got == [(1, 3), (2, 4)]
+
+
+def test_a_retried_batch_keeps_its_counters_and_adds_nothing(spark, tmp_folder, small_dir):
+    from repolens.jobs import run_clean_repository_records
+    from repolens.streaming.ingest import AppendNewRows
+
+    rows = run_clean_repository_records(spark, small_dir).limit(50).checkpoint()
+    handler = AppendNewRows(f"{tmp_folder}/table", f"{tmp_folder}/counters")
+    for _ in range(2):
+        handler(rows, 0)
+    assert spark.read.parquet(f"{tmp_folder}/counters/batch_id=0").first()["rows_inserted"] == 50
+    assert spark.read.parquet(f"{tmp_folder}/table").count() == 50
+
+
+def test_an_invalid_message_does_not_stop_the_ingest(spark):
+    from repolens.operators.parse import parse_messages
+
+    # Made up: the first message is not valid UTF-8.
+    good = b'[{"id": 1, "name": "a", "html_url": "https://h.example/o/a"}]'
+    rows = [(0, i, None, 0, "t", None, bytearray(v)) for i, v in enumerate((b"[\xff\xfe", good, b"[{'id': 2}]"))]
+    messages = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, timestampType int, topic string, key binary, value binary")
+    assert [r["id"] for r in parse_messages(messages).collect()] == [1]

@@ -93,7 +93,9 @@ def _candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
             start -= 1
         if start < m.start() and (host := SPELLED_HOST.match(text, m.end())):
             found.append((0, start, host.end()))
-    found += [(2 if len(_digits(m[0])) >= 13 else 3, *m.span()) for m in DIGITS.finditer(text)]
+    # Four dotted numbers are an address that failed its check, not a phone number.
+    numbers = (m for m in DIGITS.finditer(text) if not IP.match(m[0]))
+    found += [(2 if len(_digits(m[0])) >= 13 else 3, *m.span()) for m in numbers]
     free, end = [], 0
     strict = sorted((s, e) for _, s, e in taken)
     at = 0

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 import bruteforce as bf
 from row_checks import assert_same_rows
 from repolens import jobs
-from repolens.plans import analytics, ingest, reports
+from repolens.functions.urls import owner_from_url
+from repolens.plans import ingest, reports
 from repolens.sources.tables import load
 
 
@@ -110,15 +112,12 @@ def test_upsert_keeps_one_row_per_key(spark, odd_dir):
     assert stored_keys.exceptAll(merged.select("id", "owner")).count() == 0
 
 
-def test_approx_distinct_ids_within_bounds(spark, small_dir):
-    records = jobs._records(spark, small_dir)
-    exact = analytics.approx_distinct_ids_per_owner(load(spark, small_dir, "repo_catalog"), records, exact_below=10**12)
-    exact = {r.owner: r.approxIds for r in exact.collect()}
-    for row in jobs.run_approx_distinct_ids_per_owner(spark, small_dir).collect():
-        truth = exact[row.owner]
-        if truth < 100:
-            assert row.approxIds == truth
-        assert abs(row.approxIds - truth) <= 0.05 * truth
+def test_distinct_ids_per_owner_are_exact(spark, small_dir):
+    owner = F.coalesce(owner_from_url("html_url"), F.lit("unknown"))
+    delivered = jobs._records(spark, small_dir).where("id IS NOT NULL").select("id", owner.alias("owner")).collect()
+    pairs = {(r["id"], r["owner"]) for r in [*delivered, *load(spark, small_dir, "repo_catalog").select("id", "owner").collect()]}
+    truth = Counter(owner for _, owner in pairs)
+    assert {r.owner: r.approxIds for r in jobs.run_approx_distinct_ids_per_owner(spark, small_dir).collect()} == truth
 
 
 def test_approx_quartiles_within_rank_tolerance(spark, small_dir):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from repolens import jobs
+from repolens.plans import reports
+from repolens.sources.tables import load
 
 
 def _plan(df) -> str:
@@ -20,12 +22,13 @@ def test_cleaning_runs_without_python_and_parses_once(spark, small_dir):
 
 
 def test_reports_read_only_the_columns_they_use(spark, small_dir):
-    for job, columns in [
-        (jobs.run_lang_repo_count, "struct<language:string>"),
-        (jobs.run_org_avg_stats, "struct<stargazersCount:int,forks:int,owner:string>"),
-        (jobs.run_repo_count_by_year, "struct<createdAt:string>"),
+    catalog = load(spark, small_dir, "repo_catalog")
+    for report, columns in [
+        (reports.lang_repo_count, "struct<language:string>"),
+        (reports.org_avg_stats, "struct<stargazersCount:int,forks:int,owner:string>"),
+        (reports.repo_count_by_year, "struct<createdAt:string>"),
     ]:
-        (scan,) = _scans(_plan(job(spark, small_dir)))
+        (scan,) = _scans(_plan(report(catalog)))
         assert f"ReadSchema: {columns}" in scan
 
 
@@ -44,7 +47,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
 
 
 def test_reports_aggregate_before_the_shuffle(spark, small_dir):
-    plan = _plan(jobs.run_repo_yearly_summary(spark, small_dir))
+    plan = _plan(reports.repo_yearly_summary(load(spark, small_dir, "repo_catalog")))
     assert "partial_sum" in plan
 
 
@@ -52,3 +55,10 @@ def test_owner_is_not_parsed_inside_filters(spark, small_dir):
     plan = _plan(jobs.run_clean_repository_records(spark, small_dir))
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("regexp_extract" in line for line in filters)
+
+
+def test_streaming_first_copies_run_without_python(spark, small_dir):
+    from repolens.streaming.ingest import stream_clean
+
+    plan = stream_clean(jobs._topic_stream(spark, small_dir))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "TransformWithState" not in plan

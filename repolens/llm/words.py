@@ -12,7 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 SPACES = " \t\n\v\f\r"
 #: Bytes whose n-grams are held at once; bounds the memory a very long text takes.
@@ -36,20 +35,6 @@ def trigram_buckets(text: str | None, bits: int) -> Iterator[np.ndarray]:
         yield (code * np.uint32(2654435761)) >> np.uint32(32 - bits)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word asked for, remembered up to ``limit`` words at a time."""
-
-    def __init__(self, limit: int = 300_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxh64_intdigest(word, 42)
-        return value
-
-
 def with_row_key(docs: DataFrame, key: str) -> DataFrame:
     """Put each row of ``docs`` in a struct ``row`` beside a number ``key`` that is its own.
 

@@ -15,7 +15,6 @@ from repolens.functions.text import year_prefix
 from repolens.functions.urls import owner_from_url
 from repolens.operators.dedupe import last_per_key
 from repolens.schema import ARRIVAL_ORDER, DEFAULT_TEXT
-from repolens.sources.tables import checkpoint_root
 
 
 def star_histogram(repos: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
 The folder holds one Parquet file per table (``<name>.parquet``): ``org_lines``,
-``fetch_responses``, ``repo_messages``, ``repo_catalog`` and ``repo_nodes``. Jobs that
+``fetch_responses``, ``repo_messages``, ``repo_updates``, ``repo_catalog`` and ``repo_nodes``. Jobs that
 write tables write under a fresh folder of the session's checkpoint directory and return
 a DataFrame of what they wrote or computed. Ingest jobs treat ``repo_catalog`` as the
 read-only base of the repository table and append new rows to a folder beside it, so
@@ -18,9 +18,9 @@ from repolens.operators.dedupe import first_per_key
 from repolens.operators.joins import new_rows_only
 from repolens.operators.parse import parse_messages
 from repolens.operators.records import export_records, normalize_records
-from repolens.plans import analytics, audits, ingest, models, reports
-from repolens.schema import ARRIVAL_ORDER, REPOSITORY_COLUMNS, REPOSITORY_SCHEMA
-from repolens.sources.fetch import recorded_responses, usable_payloads
+from repolens.plans import analytics, audits, history, ingest, models, reports
+from repolens.schema import ARRIVAL_ORDER, MESSAGE_SCHEMA, REPOSITORY_COLUMNS, REPOSITORY_SCHEMA
+from repolens.sources.fetch import FIRST_PAGE_QUERY, RECORDED, fetch_payloads, replay, usable_payloads, with_recorded_answers
 from repolens.sources.orgs import org_list_from_lines
 from repolens.sources.tables import (
     load,
@@ -34,10 +34,14 @@ from repolens.sources.tables import (
 from repolens.sources.topic import assign_offsets, publish_payloads, read_message_stream, read_messages
 from repolens.streaming.aggregates import RunningTotals, latest_totals, start_first_seen, start_hourly_volume
 from repolens.streaming.ingest import read_batch_log, start_ingest, stream_first_copies
+from repolens.streaming.lateness import start_ingest_with_lateness
+from repolens.streaming.restarts import halves_by_offset, halves_by_partition, ingest_in_two_runs
 
 # Name and partition count of the listing topic that published messages go to.
 TOPIC_NAME = "repo-listings"
 TOPIC_PARTITIONS = 4
+#: Listing endpoint of an organization.
+LISTING_URL = "https://codehub.example/orgs/%s/repos?" + FIRST_PAGE_QUERY
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,20 +319,36 @@ def run_collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select("request_id", "org", "key", "value")
 
 
-def run_publish_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the recorded pass after the existing messages, then ingest the whole topic."""
-    base = workspace(spark, "publish-ingest")
+def _publish_and_ingest(spark: SparkSession, data_dir: str, responses: DataFrame, base: str) -> DataFrame:
+    """Publish ``responses`` after the existing messages, ingest the whole topic and return the new rows."""
     existing = load_messages(spark, data_dir)
-    orgs = org_list_from_lines(load(spark, data_dir, "org_lines"))
-    messages = ingest.collect_and_publish(orgs, load(spark, data_dir, "fetch_responses"))
-    partitions = TOPIC_PARTITIONS
-    placed = assign_offsets(messages, existing, "request_id", ["request_id"], "requested_at", TOPIC_NAME, partitions)
-    new_topic = f"{base}/topic"
-    publish_payloads(placed, new_topic)
-    topic = existing.unionByName(read_messages(spark, new_topic))
+    messages = ingest.collect_and_publish(org_list_from_lines(load(spark, data_dir, "org_lines")), responses)
+    placed = assign_offsets(messages, existing, "request_id", ["request_id"], "requested_at", TOPIC_NAME, TOPIC_PARTITIONS)
+    publish_payloads(placed, f"{base}/topic")
+    topic = existing.unionByName(read_messages(spark, f"{base}/topic"))
     return ingest.ingest_messages(spread(topic), f"{base}/repositories", (_catalog_path(data_dir),))
 
 
+def run_publish_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the recorded pass after the existing messages, then ingest the whole topic."""
+    return _publish_and_ingest(spark, data_dir, load(spark, data_dir, "fetch_responses"), workspace(spark, "publish-ingest"))
+
+
+def run_listing_pass_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole way: request every organization, publish, ingest, and refresh the six reports.
+
+    Requests are answered as in the recorded pass. Returns every value of the refreshed reports.
+    """
+    base = workspace(spark, "listing-pass")
+    times = load(spark, data_dir, "fetch_responses").select("request_id", "requested_at")
+    # Checkpointed, so that no request is repeated.
+    responses = run_fetch_payloads(spark, data_dir).withColumnRenamed("line_no", "request_id").checkpoint().join(times, "request_id")
+    new = _publish_and_ingest(spark, data_dir, responses, base)
+    table_for = lambda name: f"{base}/reports/{name}"
+    reports.refresh_reports(_catalog(spark, data_dir).unionByName(new), table_for)
+    return reports.report_values(spark, table_for)
+
+
 def run_compact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored table into few large files behind an atomic location switch."""
     base = workspace(spark, "compact")
@@ -349,7 +369,8 @@ def run_dedupe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests for every listed line, answered from the recorded listing pass."""
     orgs = org_list_from_lines(load(spark, data_dir, "org_lines"))
-    return recorded_responses(orgs, load(spark, data_dir, "fetch_responses"))
+    asked = with_recorded_answers(orgs, load(spark, data_dir, "fetch_responses"))
+    return fetch_payloads(asked, replay, LISTING_URL, inputs=RECORDED)
 
 
 # ---- streaming ----------------------------------------------------------------------------
@@ -443,6 +464,59 @@ def run_stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/first_seen").drop("batch_id")
 
 
+def _run_twice(spark: SparkSession, data_dir: str, name: str, checkpoint: str) -> DataFrame:
+    """Ingest half of the topic, then all of it; ``checkpoint`` can differ by ``{run}``."""
+    base = workspace(spark, name)
+
+    def start(stream: DataFrame, run: int):
+        folder = f"{base}/{checkpoint.format(run=run)}"
+        stored = (_catalog_path(data_dir),)
+        return start_ingest(stream, f"{base}/repositories", folder, trigger={"availableNow": True}, also_stored=stored)
+
+    ingest_in_two_runs(halves_by_partition(load_messages(spark, data_dir)), f"{base}/topic", start)
+    return _appended(spark, f"{base}/repositories")
+
+
+def run_ingest_restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest half of the topic, stop, and resume from the checkpoint; the rows of both runs."""
+    return _run_twice(spark, data_dir, "restart", "checkpoint")
+
+
+def run_ingest_replay_fresh_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest half of the topic, then all of it from the start with no state; the rows of both runs."""
+    return _run_twice(spark, data_dir, "replay", "checkpoint-{run}").select("id", "owner", "size", "stargazersCount", "htmlUrl")
+
+
+def run_stream_ingest_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic of updates, holding new ids for late copies, with a stop and restart half way."""
+    base = workspace(spark, "lateness")
+
+    def start(stream: DataFrame, run: int):
+        return start_ingest_with_lateness(
+            stream, f"{base}/repositories", f"{base}/checkpoint", trigger={"availableNow": True}, also_stored=(_catalog_path(data_dir),)
+        )
+
+    ingest_in_two_runs(halves_by_offset(_updates(spark, data_dir)), f"{base}/topic", start)
+    return _appended(spark, f"{base}/repositories")
+
+
+# ---- history ------------------------------------------------------------------------------
+
+
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "repo_updates", MESSAGE_SCHEMA))
+
+
+def run_repository_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past state of the repositories in the topic of updates, and when it held."""
+    return history.repository_history(parse_messages(_updates(spark, data_dir)))
+
+
+def run_vanished_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored repositories that are gone from their owner's newest listing."""
+    return history.vanished_repositories(_catalog(spark, data_dir), load(spark, data_dir, "fetch_responses"))
+
+
 # ---- models -------------------------------------------------------------------------------
 
 

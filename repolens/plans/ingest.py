@@ -19,10 +19,9 @@ from repolens.operators.clean import (
     rename_columns,
     with_owner,
 )
-from repolens.operators.dedupe import first_per_key, last_per_key
 from repolens.operators.joins import new_rows_only
 from repolens.operators.parse import parse_messages
-from repolens.schema import ARRIVAL_ORDER, RAW_FIELDS, REPOSITORY_COLUMNS, STORED_KEY
+from repolens.schema import ARRIVAL_ORDER, REPOSITORY_COLUMNS, STORED_KEY
 from repolens.sources.fetch import usable_payloads
 from repolens.sources.tables import (
     append_or_create,
@@ -73,70 +72,56 @@ def ingest_messages(messages: DataFrame, table: str, also_stored: tuple[str, ...
     return new
 
 
-def latest_copies(records: DataFrame) -> DataFrame:
-    """Per ``(id, owner)``, the last delivered copy with a non-negative size, as table rows."""
-    prepared = keep_valid_size(prepare_records(records))
-    last = last_per_key(prepared.select("id", "owner", *ARRIVAL_ORDER, *[f for f in RAW_FIELDS if f != "id"]), STORED_KEY, ARRIVAL_ORDER)
-    return rename_columns(last).select(*REPOSITORY_COLUMNS)
-
-
 def upsert_latest_metrics(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The table after merging the newest copy of each ``(id, owner)`` into it.
 
-    The stored table is first reduced to one row per ``(id, owner)``: of differing rows
-    the smallest (columns compared in table order, nulls first) stays, so reruns agree.
-    A stored pair with a newer copy takes that copy's values, a new pair is inserted,
-    other stored rows stay.
+    A stored pair with a delivered copy of non-negative size takes all values of the last one, a new
+    pair is inserted, and other stored rows stay. Of differing stored rows of a pair the smallest
+    (columns compared in table order, nulls first) stays, so reruns agree. One aggregation sees
+    stored and delivered rows together, so payloads are parsed once.
     """
     others = [c for c in REPOSITORY_COLUMNS if c not in STORED_KEY]
-    current = first_per_key(stored.select(*REPOSITORY_COLUMNS), STORED_KEY, others).select(*REPOSITORY_COLUMNS)
-    latest = latest_copies(records)
-    untouched = current.join(latest.select(*STORED_KEY), STORED_KEY, "left_anti")
-    return untouched.unionByName(latest).select(*REPOSITORY_COLUMNS)
+    delivered = rename_columns(keep_valid_size(prepare_records(records)))
+    delivered = delivered.select(*STORED_KEY, F.struct(*ARRIVAL_ORDER, *others).alias("_copy"))
+    rows = delivered.unionByName(stored.select(*STORED_KEY, F.struct(*others).alias("_row")), allowMissingColumns=True)
+    merged = rows.groupBy(*STORED_KEY).agg(F.max("_copy").alias("_copy"), F.min("_row").alias("_row"))
+    newest = lambda c: F.when(F.col("_copy").isNotNull(), F.col(f"_copy.{c}")).otherwise(F.col(f"_row.{c}")).alias(c)
+    return merged.select(*[F.col(c) if c in STORED_KEY else newest(c) for c in REPOSITORY_COLUMNS])
 
 
 def ingest_drop_counts(records: DataFrame, stored: DataFrame) -> DataFrame:
     """How many parsed records each ingest step removes, and how many remain.
 
     Stages: parsed, missing_required, duplicate_id, bad_size, already_stored, inserted.
-    One aggregation by id carries every count: all records, complete records and the
-    first complete copy. Both branches read that aggregation, so the payloads are parsed
-    once and its shuffle is shared; only the six result rows are assembled at the end.
+    One aggregation by id carries all records, complete records and the first complete copy, which
+    is looked up among the stored keys. So payloads are parsed once.
     """
-    flagged = fill_defaults(with_owner(records)).withColumn(
-        "_complete", F.col("id").isNotNull() & F.col("html_url").isNotNull()
-    )
-    per_id = flagged.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_all"),
-        F.count(F.when(F.col("_complete"), 1)).alias("n_complete"),
-        F.min(F.when(F.col("_complete"), F.struct(*ARRIVAL_ORDER, "size", "owner"))).alias("first"),
+    complete = F.col("id").isNotNull() & F.col("html_url").isNotNull()
+    per_id = fill_defaults(with_owner(records)).groupBy("id").agg(
+        F.count(F.lit(1)).alias("parsed"),
+        F.count(F.when(complete, 1)).alias("complete"),
+        F.min(F.when(complete, F.struct(*ARRIVAL_ORDER, "size", "owner"))).alias("first"),
     )
-    bad = F.col("first.size").isNull() | (F.col("first.size") < 0)
-    totals = per_id.agg(
-        F.sum("n_all").alias("parsed"),
-        F.sum("n_complete").alias("kept"),
+    per_id = per_id.withColumn("owner", F.col("first.owner"))
+    keys = stored.select(*STORED_KEY).distinct().withColumn("_stored", F.lit(True))
+    good = F.coalesce(F.col("first.size") >= 0, F.lit(False))
+    known = F.col("_stored").isNotNull()
+    sums = per_id.join(keys, STORED_KEY, "left").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("parsed", "complete")],
         F.count("first").alias("ids"),
-        F.count(F.when(F.col("first").isNotNull() & bad, 1)).alias("bad_size"),
-        F.lit(0).cast("bigint").alias("inserted"),
-    )
-    survivors = per_id.where(F.col("first.size") >= 0).select("id", F.col("first.owner").alias("owner"))
-    inserted = new_rows_only(survivors, stored).agg(
-        *[F.lit(0).cast("bigint").alias(c) for c in ("parsed", "kept", "ids", "bad_size")],
-        F.count(F.lit(1)).alias("inserted"),
-    )
-    wide = totals.unionByName(inserted).groupBy().agg(
-        *[F.sum(c).alias(c) for c in ("parsed", "kept", "ids", "bad_size", "inserted")]
+        F.count(F.when(good & known, 1)).alias("already_stored"),
+        F.count(F.when(good & ~known, 1)).alias("inserted"),
     )
     counts = {
         "parsed": F.col("parsed"),
-        "missing_required": F.col("parsed") - F.col("kept"),
-        "duplicate_id": F.col("kept") - F.col("ids"),
-        "bad_size": F.col("bad_size"),
-        "already_stored": F.col("ids") - F.col("bad_size") - F.col("inserted"),
+        "missing_required": F.col("parsed") - F.col("complete"),
+        "duplicate_id": F.col("complete") - F.col("ids"),
+        "bad_size": F.col("ids") - F.col("already_stored") - F.col("inserted"),
+        "already_stored": F.col("already_stored"),
         "inserted": F.col("inserted"),
     }
-    stages = F.array(*[F.struct(F.lit(k).alias("stage"), v.alias("records")) for k, v in counts.items()])
-    return wide.select(F.inline(stages)).select(F.col("stage"), F.col("records").cast("bigint"))
+    stages = F.array(*[F.struct(F.lit(k).alias("stage"), v.cast("bigint").alias("records")) for k, v in counts.items()])
+    return sums.select(F.inline(stages))
 
 
 def collect_and_publish(orgs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -254,6 +239,27 @@ WHERE NOT EXISTS (SELECT 1 FROM repo_catalog c WHERE c.id = r.id AND c.owner = r
 UPSERT_LATEST_METRICS_SQL, PUBLISH_AND_INGEST_SQL = _merge_sql()
 
 
+def _listing_pass_sql() -> str:
+    from repolens.plans import reports
+
+    parts = []
+    for name, (_, columns) in reports.REPORT_COLUMNS.items():
+        sql = getattr(reports, f"{name.upper()}_SQL").replace("FROM repo_catalog", "FROM grown")
+        groups = ", ".join(g if g in columns else f"NULL AS {g}" for g in reports.GROUPS)
+        parts += [
+            f"SELECT '{name}' AS report, {groups}, '{c}' AS measure, CAST({c} AS DOUBLE) AS value FROM ({sql})"
+            for c in columns
+            if c not in reports.GROUPS
+        ]
+    columns = ", ".join(REPOSITORY_COLUMNS)
+    grown = f"SELECT {columns} FROM repo_catalog UNION ALL SELECT {columns} FROM ({PUBLISH_AND_INGEST_SQL})"
+    return f"WITH grown AS MATERIALIZED ({grown}) " + " UNION ALL ".join(parts)
+
+
+# DuckDB reference SQL for a whole pass, from requests to reports.
+LISTING_PASS_TO_REPORTS_SQL = _listing_pass_sql()
+
+
 # DuckDB reference SQL for the ingest accounting, publishing and table maintenance.
 (
     INGEST_DROP_COUNTS_SQL,

@@ -9,11 +9,13 @@ four characters of ``createdAt``; a null ``createdAt`` forms its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.functions.text import year_prefix
-from repolens.sources.tables import checkpoint_root, overwrite_table
+from repolens.sources.tables import checkpoint_root, overwrite_table, read_table
 
 
 def lang_repo_count(repos: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def all_report_groups(repos: DataFrame) -> DataFrame:
 _BY_LANGUAGE, _BY_OWNER, _BY_YEAR, _BY_YEAR_OWNER = 0b011, 0b101, 0b110, 0b100
 
 # Report name to (grouping set, output columns) over all_report_groups.
-_REPORT_SLICES = {
+REPORT_COLUMNS = {
     "lang_repo_count": (_BY_LANGUAGE, ["language", "count"]),
     "org_avg_stats": (_BY_OWNER, ["owner", "avgStars", "avgForks"]),
     "repo_count_by_year": (_BY_YEAR, ["year", "count"]),
@@ -126,15 +128,32 @@ def refresh_reports(repos: DataFrame, table_for) -> DataFrame:
     spark = repos.sparkSession
     checkpoint_root(spark)
     groups = all_report_groups(repos).checkpoint()
-    for name, (grouping, columns) in _REPORT_SLICES.items():
+    for name, (grouping, columns) in REPORT_COLUMNS.items():
         overwrite_table(groups.where(F.col("_set") == grouping).select(*columns), table_for(name))
-    names = spark.createDataFrame([(n, g) for n, (g, _) in _REPORT_SLICES.items()], "table_name STRING, _set INT")
+    names = spark.createDataFrame([(n, g) for n, (g, _) in REPORT_COLUMNS.items()], "table_name STRING, _set INT")
     sizes = groups.groupBy("_set").agg(F.count(F.lit(1)).alias("row_count"))
     return names.join(sizes, "_set", "left").select(
         "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
     )
 
 
+#: Columns that a report can be grouped by.
+GROUPS = ("year", "owner", "language")
+
+
+def report_values(spark: SparkSession, table_for) -> DataFrame:
+    """All values of the stored report tables, one row each: report, group, ``measure`` and ``value``.
+
+    Group columns that a report lacks are null. ``table_for`` is as in ``refresh_reports``.
+    """
+    parts = []
+    for name, (_, columns) in REPORT_COLUMNS.items():
+        groups = [(F.col(g) if g in columns else F.lit(None).cast("string")).alias(g) for g in GROUPS]
+        values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns if c not in GROUPS]
+        parts.append(read_table(spark, table_for(name)).select(F.lit(name).alias("report"), *groups, F.inline(F.array(*values))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL for the six reports over a table named repo_catalog.
 LANG_REPO_COUNT_SQL = "SELECT language, count(*) AS count FROM repo_catalog GROUP BY language"
 ORG_AVG_STATS_SQL = (

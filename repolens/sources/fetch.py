@@ -49,24 +49,26 @@ def request_urls(orgs: DataFrame, url_template: str) -> DataFrame:
 
 def fetch_payloads(
     orgs: DataFrame,
-    fetch: Callable[[str], tuple[int, str]],
+    fetch: Callable[..., tuple[int, str]],
     url_template: str,
     partitions: int = 8,
+    inputs: tuple[str, ...] = ("url",),
 ) -> DataFrame:
     """Request every organization's first page; one result row per input row.
 
     ``fetch`` maps a URL to ``(status, body)`` (``http_get`` for plain HTTP) and runs on
-    executors; ``url_template`` is as in ``request_urls``.
+    executors; ``url_template`` is as in ``request_urls``. ``inputs`` names the columns whose
+    values ``fetch`` gets instead of the URL, such as those of ``with_recorded_answers``.
     Persist or write the result before reusing it: a retried task repeats its requests.
     """
-    requests = request_urls(orgs, url_template).select("line_no", "org", "url")
+    requests = request_urls(orgs, url_template).select(*dict.fromkeys(["line_no", "org", "url", *inputs]))
 
     def run(batches):
         for pdf in batches:
             statuses, bodies, errors = [], [], []
-            for url in pdf["url"]:
+            for values in zip(*(pdf[c] for c in inputs)):
                 try:
-                    status, body = fetch(url)
+                    status, body = fetch(*values)
                     statuses.append(status)
                     bodies.append(body)
                     errors.append(None)
@@ -74,7 +76,7 @@ def fetch_payloads(
                     statuses.append(None)
                     bodies.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pdf.assign(
+            yield pdf[["line_no", "org", "url"]].assign(
                 status=pd.array(statuses, dtype="Int32"),
                 body=pd.Series(bodies, dtype="object"),
                 error=pd.Series(errors, dtype="object"),
@@ -83,24 +85,25 @@ def fetch_payloads(
     return requests.repartition(partitions).mapInPandas(run, FETCH_RESULT_SCHEMA)
 
 
-def recorded_responses(orgs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Answer each listed line from a recorded pass instead of the network.
+#: Columns that hold the answer of an earlier pass.
+RECORDED = ("recorded_status", "recorded_body", "recorded_error")
 
-    ``responses`` has ``request_id`` (the line requested), ``url``, ``status``, ``body``
-    and ``error``. A line without a recorded answer gets an error row.
+
+def with_recorded_answers(orgs: DataFrame, responses: DataFrame) -> DataFrame:
+    """``orgs`` with what each line's request was answered in a recorded pass, in the columns ``RECORDED``.
+
+    ``responses`` has ``request_id`` (the line requested), ``status``, ``body`` and ``error``. Every
+    task gets only the answers to its own requests.
     """
-    recorded = responses.select(
-        F.col("request_id").alias("line_no"), "url", "status", "body", "error"
-    )
-    joined = orgs.select("line_no", "org").join(recorded, "line_no", "left")
-    return joined.select(
-        "line_no",
-        "org",
-        "url",
-        "status",
-        "body",
-        F.when(F.col("url").isNull(), F.lit("no recorded response")).otherwise(F.col("error")).alias("error"),
-    )
+    columns = [F.col(name.removeprefix("recorded_")).alias(name) for name in RECORDED]
+    return orgs.join(responses.select(F.col("request_id").alias("line_no"), *columns), "line_no", "left")
+
+
+def replay(status: float | None, body: str | None, error: str | None) -> tuple[int, str | None]:
+    """A fetcher that answers as recorded; a request that failed or has no answer fails."""
+    if pd.isna(status):
+        raise ConnectionError(error or "no recorded response")
+    return int(status), body
 
 
 def usable_payloads(responses: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["org_lines", "fetch_responses", "repo_messages", "repo_catalog", "repo_nodes"]
+TABLES = ["org_lines", "fetch_responses", "repo_messages", "repo_updates", "repo_catalog", "repo_nodes"]
 
 
 def duck_rows(sql: str, data_dir: str) -> list[tuple]:

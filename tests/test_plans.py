@@ -62,3 +62,20 @@ def test_streaming_first_copies_run_without_python(spark, small_dir):
 
     plan = stream_clean(jobs._topic_stream(spark, small_dir))._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" in plan and "Python" not in plan and "TransformWithState" not in plan
+
+
+def test_payloads_are_parsed_once_by_merges_and_counts(spark, small_dir):
+    from repolens.operators.parse import parse_messages
+    from repolens.plans import ingest
+    from repolens.sources.tables import load_messages
+
+    stored, records = load(spark, small_dir, "repo_catalog"), parse_messages(load_messages(spark, small_dir))
+    for df in (ingest.upsert_latest_metrics(stored, records), ingest.ingest_drop_counts(records, stored)):
+        assert _plan(df).split("== Initial Plan ==")[0].count("from_json(") == 1
+
+
+def test_lateness_state_is_a_native_aggregation(spark, small_dir):
+    from repolens.streaming.lateness import changed_winners
+
+    plan = changed_winners(jobs._topic_stream(spark, small_dir))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Python" not in plan

@@ -150,3 +150,21 @@ def test_listing_pass_publishes_usable_bodies_to_a_file_topic(spark, tmp_folder)
     assert messages.select("partition", "offset").distinct().count() == 3
     assert messages.where("key IS NOT NULL").count() == 0
     assert parse_messages(messages).where("id = 7").count() == 2
+
+
+def test_recorded_answers_are_given_to_their_own_requests(spark):
+    from repolens.sources.fetch import RECORDED, replay, with_recorded_answers
+
+    # Made-up list and answers: one good, one failed, one never recorded.
+    orgs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "line_no long, org string")
+    recorded = spark.createDataFrame(
+        [(1, 200, "[]", None), (2, None, None, "timed out")], "request_id long, status int, body string, error string"
+    )
+    got = fetch_payloads(with_recorded_answers(orgs, recorded), replay, "https://h.example/%s", 2, RECORDED)
+    assert "MapInPandas" in got._jdf.queryExecution().executedPlan().toString()
+    rows = {r["org"]: (r["status"], r["body"], r["error"]) for r in got.collect()}
+    assert rows == {
+        "a": (200, "[]", None),
+        "b": (None, None, "ConnectionError: timed out"),
+        "c": (None, None, "ConnectionError: no recorded response"),
+    }

@@ -8,9 +8,9 @@ from row_checks import assert_same_rows, duck_rows
 from repolens import jobs
 from repolens.functions import urls
 from repolens.operators import clean, joins, parse, records
-from repolens.plans import analytics, audits, ingest, reports
+from repolens.plans import analytics, audits, history, ingest, reports
 from repolens.sources import fetch, orgs
-from repolens.streaming import aggregates
+from repolens.streaming import aggregates, lateness, restarts
 
 CASES = [
     (jobs.run_lang_repo_count, reports.LANG_REPO_COUNT_SQL),
@@ -63,6 +63,12 @@ CASES = [
     (jobs.run_upsert_latest_metrics, ingest.UPSERT_LATEST_METRICS_SQL),
     (jobs.run_publish_and_ingest, ingest.PUBLISH_AND_INGEST_SQL),
     (jobs.run_hourly_message_volume, aggregates.HOURLY_MESSAGE_VOLUME_SQL),
+    (jobs.run_ingest_restart_from_checkpoint, restarts.INGEST_RESTART_FROM_CHECKPOINT_SQL),
+    (jobs.run_ingest_replay_fresh_state, restarts.INGEST_REPLAY_FRESH_STATE_SQL),
+    (jobs.run_stream_ingest_with_lateness, lateness.INGEST_WITH_LATENESS_SQL),
+    (jobs.run_listing_pass_to_reports, ingest.LISTING_PASS_TO_REPORTS_SQL),
+    (jobs.run_repository_history, history.REPOSITORY_HISTORY_SQL),
+    (jobs.run_vanished_repositories, history.VANISHED_REPOSITORIES_SQL),
     (jobs.run_normalize_records, records.NORMALIZE_RECORDS_SQL),
     (jobs.run_export_records, records.EXPORT_RECORDS_SQL),
 ]

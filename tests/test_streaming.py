@@ -155,3 +155,46 @@ def test_an_invalid_message_does_not_stop_the_ingest(spark):
     rows = [(0, i, None, 0, "t", None, bytearray(v)) for i, v in enumerate((b"[\xff\xfe", good, b"[{'id': 2}]"))]
     messages = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, timestampType int, topic string, key binary, value binary")
     assert [r["id"] for r in parse_messages(messages).collect()] == [1]
+
+
+def _run_with_lateness(spark, topic, table, checkpoint):
+    from repolens.streaming.lateness import start_ingest_with_lateness
+
+    stream = read_message_stream(spark, f"{topic}/*/*.parquet", options={"maxFilesPerTrigger": "1"})
+    start_ingest_with_lateness(stream, table, checkpoint, trigger={"availableNow": True}).awaitTermination()
+
+
+def test_a_late_copy_with_an_earlier_time_wins(spark, tmp_folder):
+    topic, table, hours = f"{tmp_folder}/topic", f"{tmp_folder}/table", 60
+    # Made-up deliveries: the copy of id 1 that was produced first arrives last, in a run of its own.
+    write_delivery(spark, topic, "d0", message_rows([[record(1, owner="b", size=9), record(2)]], minutes=[47 * hours]))
+    _run_with_lateness(spark, topic, table, f"{tmp_folder}/ckpt")
+    assert _table(spark, table) is None
+    write_delivery(spark, topic, "d1", message_rows([[record(1, owner="a", size=7)]], start_offset=1, minutes=[0]))
+    # Bad payloads tell the time as well; exactly 48 hours after the winner of id 1, it is due.
+    write_delivery(spark, topic, "d2", message_rows(["[bad"], start_offset=2, minutes=[48 * hours]))
+    _run_with_lateness(spark, topic, table, f"{tmp_folder}/ckpt")
+    assert _table(spark, table) == [(1, "a", 7)]
+    # A later copy changes nothing, and what was held is stored in time.
+    write_delivery(spark, topic, "d3", message_rows([[record(1, owner="c")]], start_offset=3, minutes=[95 * hours]))
+    _run_with_lateness(spark, topic, table, f"{tmp_folder}/ckpt")
+    assert _table(spark, table) == [(1, "a", 7), (2, "a", 5)]
+
+
+def test_a_retried_batch_holds_and_appends_the_same_rows(spark, tmp_folder):
+    from repolens.operators.parse import parse_messages
+    from repolens.operators.clean import prepare_records
+    from repolens.schema import MESSAGE_SCHEMA
+    from repolens.streaming.lateness import AppendAfterHold
+    from pyspark.sql import functions as F
+
+    def batch(ids, minute):
+        messages = spark.createDataFrame(message_rows([[record(i) for i in ids]], minutes=[minute]), MESSAGE_SCHEMA)
+        rows = prepare_records(parse_messages(messages)).withColumn("newest", F.col("timestamp"))
+        clock = messages.select(F.lit(None).cast("long").alias("id"), F.col("timestamp").alias("newest"))
+        return rows.unionByName(clock, allowMissingColumns=True)
+
+    handler = AppendAfterHold(f"{tmp_folder}/table", f"{tmp_folder}/held")
+    for number, rows in [(0, batch([1, 2], 0)), (0, batch([1, 2], 0)), (1, batch([3], 3000)), (1, batch([3], 3000))]:
+        handler(rows, number)
+    assert _table(spark, f"{tmp_folder}/table") == [(1, "a", 5), (2, "a", 5)]

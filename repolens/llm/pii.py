@@ -73,7 +73,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """
     spans = [(0, *span) for span in _emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             spans.append((1, *m.span()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := _digits(m[0])) <= 19 and _luhn(digits):

@@ -100,6 +100,8 @@ def test_personal_data_and_redaction(spark, docs, empty):
         "ana@mail.example.com", "x@y.z", "10.0.0.25", "4111 1111 1111 1111", "+1 (555) 010-0199",
     ]
     assert found[2] == found[3] == []
+    # Leading zeros don't count towards a part's value, however many there are.
+    assert [s[0] for s in pii.strict_spans(f"{'0' * 5000}1.2.3.4 1.2.3.0400")] == [1]
     clean = {r["doc_id"]: r["text"] for r in pii.redact_documents(rows).collect()}
     assert clean[2] is None and clean[1].startswith("Ana <<EMAIL>> 10.0.0.256, <IP>, <CARD> <PHONE>")
     assert pii.redact_documents(docs).count() == docs.count() and pii.redact_documents(empty).count() == 0

@@ -2,25 +2,46 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from repolens.schema import PAYLOAD_SCHEMA, RAW_RECORD_SCHEMA
+from repolens.schema import RAW_RECORD_SCHEMA
 
 # Text in single quotes is not JSON.
 _OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_LONE_OBJECT = r"^\s*\{"
+
+
+def _parse(text: Column, element: T.DataType, result) -> Column:
+    """``result`` of a struct that holds the text's array in ``many`` or its object in ``one``.
+
+    The parser stops where a value ends and would miss what follows. So the text is read as a field
+    of an object with a last field ``end``, which is only found if the text is one whole value.
+    """
+    schema = T.StructType().add("many", T.ArrayType(element)).add("one", element).add("end", T.IntegerType())
+    name = F.when(text.rlike(_LONE_OBJECT), F.lit("one")).otherwise(F.lit("many"))
+    framed = F.concat(F.lit('{"'), name, F.lit('":'), text, F.lit(',"end":0}'))
+    # As an array element the parsed value can be used several times without being parsed again.
+    parsed = F.array(F.from_json(framed, schema, _OPTIONS))
+    return F.get(F.transform(parsed, lambda p: F.when(p["end"] == 0, result(p))), 0)
+
+
+def parse_elements(text, element: T.DataType) -> Column:
+    """Parse payload text into an array of elements of one type; a lone object is an array of one."""
+    text = F.col(text) if isinstance(text, str) else text
+    return _parse(text, element, lambda p: F.when(p["one"].isNotNull(), F.array(p["one"])).otherwise(p["many"]))
 
 
 def parse_payload(text) -> Column:
     """Parse payload text into array<struct> with the declared twelve-field schema.
 
-    A lone object is read as a one-element array; null, empty, non-JSON and truncated
-    text, and arrays holding a non-object element, give null (no records). A field
-    whose value does not fit its type is null while the rest of the record survives.
+    A lone object is read as a one-element array; null, empty, non-JSON and truncated text, text
+    with anything behind the value, and arrays holding a non-object element, give null (no
+    records). A field whose value does not fit its type is null while the rest of the record survives.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, PAYLOAD_SCHEMA, _OPTIONS)
+    return parse_elements(text, RAW_RECORD_SCHEMA)
 
 
-def parse_object(text) -> Column:
-    """Parse one JSON object with the declared schema; non-objects give null."""
+def parse_object(text, record: T.StructType = RAW_RECORD_SCHEMA) -> Column:
+    """Parse text that is one JSON object, by default with the declared schema; all else gives null."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, RAW_RECORD_SCHEMA, _OPTIONS)
+    return _parse(text, record, lambda p: p["one"])

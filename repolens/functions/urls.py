@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 # Optional scheme, optional //authority, then the path up to a query or fragment.
 _URL_PARTS = r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)"
+# Schemes whose last path part can carry parameters after a ';', and those parameters.
+_SCHEMES_WITH_PARAMETERS = [
+    "", "http", "https", "shttp", "ftp", "sftp", "hdl", "prospero", "imap", "rtsp", "rtsps", "rtspu", "sip", "sips", "mms", "tel",
+]
+_PARAMETERS = ";[^/]*$"
 # The host checked when the authority holds brackets: from its first "[" to the next "]".
 _BRACKETED = r"\[([^\]]*)"
 # IP literal grammar: IPvFuture, or IPv6 as eight groups, or with one "::" (at most seven
@@ -65,8 +70,15 @@ def owner_from_url(url) -> Column:
 
 
 def owner_from_url_lenient(url) -> Column:
-    """Lenient rule: element 1 of the path split on '/', which may be ''; null if absent."""
-    return F.get(F.split(url_path(url), "/"), 1)
+    """Lenient rule: element 1 of the path split on '/', which may be ''; null if absent.
+
+    Without a scheme, or with one that has parameters, the path ends before those of its last part.
+    """
+    url = F.col(url) if isinstance(url, str) else url
+    scheme = F.lower(F.regexp_extract(_cleaned(url), _URL_PARTS, 1))
+    path = url_path(url)
+    path = F.when(scheme.isin(_SCHEMES_WITH_PARAMETERS), F.regexp_replace(path, _PARAMETERS, "")).otherwise(path)
+    return F.get(F.split(path, "/"), 1)
 
 
 # The same rules in DuckDB SQL, for reference queries.
@@ -84,9 +96,13 @@ def _is_ip_literal_sql(host: str) -> str:
     )
 
 
+def _cleaned_sql(col: str) -> str:
+    return rf"regexp_replace(regexp_replace({col}, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', '')"
+
+
 def url_path_sql(col: str) -> str:
     """DuckDB expression for the path of URL column ``col`` (null when broken)."""
-    cleaned = rf"regexp_replace(regexp_replace({col}, '[\t\r\n]', '', 'g'), '^[\x00-\x20]+', '')"
+    cleaned = _cleaned_sql(col)
     authority = f"regexp_extract({cleaned}, '{_URL_PARTS_SQL}', 2)"
     host = rf"regexp_extract({authority}, '\[([^\]]*)', 1)"
     has_open, has_close = f"(strpos({authority}, '[') > 0)", f"(strpos({authority}, ']') > 0)"
@@ -107,7 +123,10 @@ def strict_owner_sql(col: str) -> str:
 
 def lenient_owner_sql(col: str) -> str:
     """DuckDB expression for the lenient owner of URL column ``col``."""
-    return f"string_split({url_path_sql(col)}, '/')[2]"
+    scheme = f"lower(regexp_extract({_cleaned_sql(col)}, '{_URL_PARTS_SQL}', 1))"
+    path = url_path_sql(col)
+    named = ", ".join(f"'{s}'" for s in _SCHEMES_WITH_PARAMETERS)
+    return f"string_split(CASE WHEN {scheme} IN ({named}) THEN regexp_replace({path}, '{_PARAMETERS}', '') ELSE {path} END, '/')[2]"
 
 
 URL_PATH_SQL = url_path_sql("htmlUrl")

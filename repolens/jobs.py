@@ -526,8 +526,8 @@ def run_repo_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_unknown_language_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted languages for rows stored as 'unknown', learned from names and owners."""
-    return models.unknown_language_inference(_catalog(spark, data_dir))
+    """Predicted languages for repositories stored as 'unknown', learned from topics and readme lines."""
+    return models.unknown_language_inference(_catalog(spark, data_dir), load(spark, data_dir, "repo_readmes"))
 
 
 def run_star_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:

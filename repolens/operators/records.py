@@ -7,10 +7,14 @@ from the lenient rule. The export keeps null fields as JSON null.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repolens.functions.payloads import parse_object
 from repolens.functions.urls import owner_from_url_lenient
 from repolens.schema import NORMALIZED_FIELDS, RAW_FIELDS, RAW_RECORD_SCHEMA
 
@@ -20,14 +24,37 @@ _TEXT_ID_SCHEMA = T.StructType(
 )
 
 
+# Ids that are the same text in JSON and in the record model.
+_WHOLE_NUMBER = r"^-?(0|[1-9][0-9]*)$"
+
+
+def _written_id(node: str | None) -> str | None:
+    """The id of a JSON object as Python writes it; null if Python can't read the object."""
+    if node is None:
+        return None
+    try:
+        return str(json.loads(node).get("id")).encode("utf-8", "replace").decode()
+    except ValueError:
+        return None
+
+
 def normalize_records(nodes: DataFrame, node_col: str = "node", keep=("line_no",)) -> DataFrame:
-    """One normalized record per line holding a JSON object; other lines give no row."""
+    """One normalized record per line holding a JSON object; other lines give no row.
+
+    Ids are texts as Python writes the value: ``True``, ``1.1``, ``{'a': None}``. Only lines whose
+    id is no whole number are handed to Python for that.
+    """
     keep = list(keep)
-    parsed = nodes.where(F.json_object_keys(node_col).isNotNull()).select(
-        *keep, F.from_json(F.col(node_col), _TEXT_ID_SCHEMA).alias("_r")
-    )
+
+    @F.pandas_udf("string")
+    def written(lines: pd.Series) -> pd.Series:
+        return lines.map(_written_id)
+
+    parsed = nodes.select(*keep, F.col(node_col).alias("_node"), parse_object(node_col, _TEXT_ID_SCHEMA).alias("_r"))
+    parsed = parsed.where(F.col("_r").isNotNull())
     fields = {f: F.col("_r")[f] for f in RAW_FIELDS}
-    fields["id"] = F.coalesce(F.col("_r")["id"], F.lit("None"))
+    other = F.when(~F.col("_r")["id"].rlike(_WHOLE_NUMBER), F.col("_node"))
+    fields["id"] = F.coalesce(written(other), F.col("_r")["id"], F.lit("None"))
     fields["owner"] = owner_from_url_lenient(F.col("_r")["html_url"])
     return parsed.select(*keep, *[fields[f].alias(f) for f in NORMALIZED_FIELDS])
 
@@ -46,7 +73,7 @@ def _normalize_sql() -> str:
     fields = dict(_DUCK_FIELDS)
     fields["id"] = (
         "CASE json_type(e, '$.id') WHEN 'VARCHAR' THEN json_extract_string(e, '$.id') "
-        "WHEN 'NULL' THEN 'None' ELSE coalesce(CAST(json_extract(e, '$.id') AS VARCHAR), 'None') END"
+        "WHEN 'NULL' THEN 'None' WHEN 'BOOLEAN' THEN if(json_extract_string(e, '$.id') = 'true', 'True', 'False') ELSE coalesce(CAST(json_extract(e, '$.id') AS VARCHAR), 'None') END"
     )
     inner = ", ".join(f"{expr} AS {name}" for name, expr in fields.items())
     names = ", ".join(f for f in NORMALIZED_FIELDS if f != "owner")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repolens.functions.payloads import parse_payload
+from repolens.functions.payloads import parse_elements, parse_payload
 from repolens.functions.text import decode_value, has_year_prefix
 from repolens.functions.urls import owner_from_url, owner_from_url_lenient
 from repolens.schema import RAW_FIELDS, REPOSITORY_COLUMNS
@@ -87,9 +87,10 @@ DECLARED_FIELDS = list(RAW_FIELDS)
 def payload_field_inventory(messages: DataFrame) -> DataFrame:
     """Per top-level field name, how many delivered objects carry it."""
     payload = decode_value("value")
-    # A lone object counts as an array of one.
-    payload = F.when(F.ltrim(payload).startswith("{"), F.concat(F.lit("["), payload, F.lit("]"))).otherwise(payload)
-    as_text = F.from_json(payload, T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
+    # Variants tell an object from a text that looks like one. They refuse objects that repeat a
+    # field name; only such payloads, and broken ones, are read once more as plain texts.
+    variants = F.transform(parse_elements(payload, T.VariantType()), lambda e: F.to_json(e))
+    as_text = F.coalesce(variants, parse_elements(payload, T.StringType()))
     # Outer generators plus null filters: with the plain ones the optimizer adds a
     # non-empty filter that evaluates the JSON parse (and the key extraction) twice.
     elements = messages.select(F.explode_outer(as_text).alias("_e")).where(F.col("_e").isNotNull())

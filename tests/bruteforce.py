@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from urllib.parse import urlsplit
+from urllib.parse import urlparse, urlsplit
 
 import pyarrow.parquet as pq
 
@@ -101,10 +101,9 @@ def strict_owner(url):
 
 
 def lenient_owner(url):
-    path = url_path(url)
-    if path is None:
+    if url_path(url) is None:
         return None
-    parts = path.split("/")
+    parts = urlparse(url).path.split("/")
     return parts[1] if len(parts) >= 2 else None
 
 

@@ -10,6 +10,8 @@ import bruteforce as bf
 from row_checks import assert_same_rows
 from repolens import jobs
 from repolens.operators.parse import parse_messages
+from repolens.operators.records import normalize_records
+from repolens.plans.audits import payload_field_inventory
 from repolens.plans.ingest import collect_and_publish
 from repolens.schema import MESSAGE_SCHEMA, NORMALIZED_FIELDS
 from repolens.sources.fetch import fetch_payloads, usable_payloads
@@ -27,7 +29,7 @@ def _expected_normalized(data_dir):
             continue
         rec = bf.typed_record(obj)
         raw_id = obj.get("id")
-        rec["id"] = "None" if raw_id is None else (raw_id if isinstance(raw_id, str) else json.dumps(raw_id))
+        rec["id"] = str(raw_id)
         rec["owner"] = bf.lenient_owner(rec["html_url"])
         out.append(tuple([row["line_no"]] + [rec[f] for f in NORMALIZED_FIELDS]))
     return out
@@ -39,6 +41,22 @@ def test_normalize_records(spark, request, folder):
     assert_same_rows(jobs.run_normalize_records(spark, data_dir).collect(), _expected_normalized(data_dir))
 
 
+def test_record_ids_are_written_as_python_does(spark):
+    # Made-up lines with every kind of id, and lines that are no object.
+    ids = ["7", '"x"', "true", "false", "null", "1.10", "1E2", "1e16", "0.00001", "99999999999999999999", '"\\ud800"', '{"b":[null,true],"a":"q"}']
+    texts = ["7", "x", "True", "False", "None", "1.1", "100.0", "1e+16", "1e-05", "99999999999999999999", "?", "{'b': [None, True], 'a': 'q'}"]
+    lines = [f'{{"id":{i}}}' for i in ids] + ["{'id':1}", '{"id":1} x', "[]", "", None, "null"]
+    nodes = spark.createDataFrame(list(enumerate(lines)), "line_no long, node string")
+    assert {r.line_no: r.id for r in normalize_records(nodes).collect()} == dict(enumerate(texts))
+
+
+def test_field_inventory_counts_objects_only(spark):
+    # Made-up payloads: a lone object, a text that looks like an object, a number, a repeated name.
+    payloads = ['{"a":1}', '["{\\"t\\":1}",{"a":1,"id":2}]', '[3,{"a":1}]', '[{"a":1,"a":2}]', '[{"a":1}', None]
+    table = spark.createDataFrame([(bytearray(p.encode()) if p else None,) for p in payloads], "value binary")
+    assert {tuple(r) for r in payload_field_inventory(table).collect()} == {("a", 4, False), ("id", 1, True)}
+
+
 def test_export_keeps_nulls_and_owner(spark, small_dir):
     normalized = {r[0]: r[1:] for r in _expected_normalized(small_dir)}
     exported = jobs.run_export_records(spark, small_dir).collect()
@@ -115,6 +133,11 @@ PAYLOADS = [
     ('[{"id":99999999999999999999,"size":3000000000,"name":12}]', [(0, None, "12", None)]),
     ('[{"ID":8,"Name":"q"}]', [(0, None, None, None)]),
     ("plain text error", []),
+    ('[{"id":1}] and more', []),
+    ('[{"id":1}]]', []),
+    ('{"id":1},{"id":2}', []),
+    ("[{'id':1}]", []),
+    (' \n{"id":1} ', [(0, 1, None, None)]),
 ]
 
 

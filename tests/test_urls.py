@@ -28,6 +28,9 @@ CASES = [
     ("https://h.org/g\t/t", "g", "g"),
     ("ftp://h.org/Acme/t", "Acme", "Acme"),
     ("https://[::1]/g/t", "g", "g"),
+    ("https://h/g;x", None, "g"),
+    ("https://h/g;x/t", "g;x", "g;x"),
+    ("git://h/g;x", None, "g;x"),
 ]
 
 
@@ -61,7 +64,7 @@ def test_owner_rules_on_generated_urls(spark):
 
     # Made-up URL-like strings mixing schemes, hosts, brackets, user info and separators.
     rng = random.Random(5)
-    pieces = list("ab1:/?#[]%.@ \t-+v") + ["https://", "//", "h.org", "::1", "v1.x", "fe80::1%eth0", "1.2.3.4", "u:p@"]
+    pieces = list("ab1:/?#[]%.@; \t-+v") + ["https://", "git://", "//", "h.org", "::1", "v1.x", "fe80::1%eth0", "1.2.3.4", "u:p@"]
     urls = sorted({"".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(6000)})
     df = spark.createDataFrame([(u,) for u in urls], "u STRING")
     got = {r.u: (r.s, r.l) for r in df.select("u", owner_from_url("u").alias("s"), owner_from_url_lenient("u").alias("l")).collect()}

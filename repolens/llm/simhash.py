@@ -152,10 +152,11 @@ def keep_one_of_each_group(
     """``docs`` with only the row of the smallest key of every near-duplicate component.
 
     Of rows with that same key the first read stays, so exactly one row remains of each component;
-    a null key stays only where a component has no other. Columns are unchanged. The texts are
-    read twice and joined by row number, not carried through the search.
+    a null key stays only where a component has no other. Columns are unchanged. The numbered rows
+    are checkpointed: a second scan could split the input otherwise and number its rows anew.
     """
-    rows = with_row_key(docs, "number")
+    checkpoint_root(docs.sparkSession)
+    rows = with_row_key(docs, "number").checkpoint()
     numbered = rows.select(
         F.struct(F.col(f"row.`{key}`").isNull().alias("no_key"), F.col(f"row.`{key}`").alias("key"), "number").alias("order"),
         F.col(f"row.`{text}`").alias("text"),

@@ -38,7 +38,8 @@ def trigram_buckets(text: str | None, bits: int) -> Iterator[np.ndarray]:
 def with_row_key(docs: DataFrame, key: str) -> DataFrame:
     """Put each row of ``docs`` in a struct ``row`` beside a number ``key`` that is its own.
 
-    The number follows the input's partitions, so a table that is read again gets the same ones.
+    The number follows the input's partitions, which can differ when a table is read again:
+    checkpoint the result if it is used more than once.
     Packing the row keeps its columns apart from those an operator adds, whatever their names.
     """
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).withColumn(

@@ -78,6 +78,18 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert simhash.near_duplicates(empty).count() == simhash.keep_one_of_each_group(empty).count() == 0
 
 
+def test_one_of_each_group_stays_when_the_input_is_split_anew(spark, tmp_folder):
+    rows = [(i, _text(i % 20)) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8).write.parquet(f"{tmp_folder}/docs")
+    kept = simhash.keep_one_of_each_group(spark.read.parquet(f"{tmp_folder}/docs"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(20))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_quality_rules_keep_prose_and_drop_symbols(spark, docs, empty):
     junk = spark.createDataFrame([(200 + i, " ".join(f"{w}%%%" for w in _text(i).split()), "en", "s", 1, "x", 1) for i in range(9)], SCHEMA)
     both = docs.union(junk)

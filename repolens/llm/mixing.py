@@ -7,6 +7,7 @@ their product is a document's weight, and weights are calibrated to sampling pro
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolens.llm.words import trigram_buckets
+from repolens.sources.tables import checkpoint_root
 
 DIMENSIONS = ("source", "lang", "topic")
 TOPIC_BITS = 8
+#: Profiles are kept as 16-bit whole numbers.
+UNITS = (1 << 16) - 1
 #: Name of all values of a dimension beyond the most frequent ones.
 OTHER = "(other)"
 
@@ -41,40 +45,86 @@ class Mix:
 
 
 def _profile(text: str | None) -> np.ndarray:
-    """Unit vector of the square roots of a text's trigram bucket counts; zero without text."""
+    """Square roots of a text's trigram bucket shares, in units of 1 / ``UNITS``; zero without text.
+
+    Whole numbers have the same sum in any order, so a repeated fit gives the same topics.
+    """
     counts = np.zeros(1 << TOPIC_BITS)
     for codes in trigram_buckets(text, TOPIC_BITS):
         counts += np.bincount(codes, minlength=len(counts))
-    return np.sqrt(counts / max(counts.sum(), 1.0))
+    return np.rint(UNITS * np.sqrt(counts / max(counts.sum(), 1.0))).astype(np.int64)
+
+
+def _vectors(profiles: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles), "<u2").reshape(-1, 1 << TOPIC_BITS).astype(np.int64)
+
+
+def _language_means(profiles: DataFrame) -> dict[str, np.ndarray]:
+    """The mean profile of each language, and that of all documents by the empty name."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            vectors = np.column_stack([_vectors(batch["profile"]), np.ones(len(batch), np.int64)])
+            for lang, rows in batch.groupby("lang").indices.items():
+                sums[lang] = sums.get(lang, 0) + vectors[rows].sum(0)
+        for lang, total in sums.items():
+            yield pd.DataFrame({"lang": lang, "place": np.arange(len(total)), "total": total})
+
+    rows = profiles.mapInPandas(add, "lang string, place int, total long").groupBy("lang", "place").agg(F.sum("total").alias("total"))
+    table = rows.toPandas().pivot(index="lang", columns="place", values="total").sort_index()
+    sums = {"": table.to_numpy().sum(0)} | dict(zip(table.index, table.to_numpy()))
+    return {lang: np.rint(total[:-1] / total[-1]).astype(np.int64) for lang, total in sums.items()}
 
 
-def fit_topics(docs: DataFrame, topics: int = 8, sample: int = 2_000) -> Mix:
+def _topic_sums(profiles: DataFrame, mix: Mix) -> np.ndarray:
+    """For each topic, the sum of its documents' profiles without their languages' means."""
+    shape = mix.centres.shape
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(shape, np.int64)
+        for batch in batches:
+            vectors = _vectors(batch["profile"]) - np.stack([mix.means[lang] for lang in batch["lang"]])
+            np.add.at(sums, np.argmax(vectors @ mix.centres.T, 1), vectors)
+        yield pd.DataFrame({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+    rows = profiles.mapInPandas(add, "cell int, total long").groupBy("cell").agg(F.sum("total").alias("total")).toPandas()
+    sums = np.zeros(shape[0] * shape[1])
+    sums[rows["cell"]] = rows["total"]
+    return sums.reshape(shape)
+
+
+def fit_topics(docs: DataFrame, topics: int = 8, rounds: int = 25) -> Mix:
     """Topics of ``docs``: clusters of their trigram profiles after taking out each language's mean.
 
-    Only the clustering is fitted on a sample, the ``sample`` documents with the smallest hashes
-    of their ids. Every document gets a topic from it. Without documents there is one topic.
+    Means and clusters are fitted on all documents. The clusters start from the ``topics`` different
+    profiles with the smallest hashes. Without documents there is one topic.
     """
-    ids = docs.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("binary")
     def profile(texts: pd.Series) -> pd.Series:
-        return pd.Series([_profile(t) for t in texts])
-
-    chosen = docs.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id")
-    rows = chosen.select("doc_id", F.col("lang").cast("string").alias("lang"), profile("text").alias("profile")).toPandas()
-    rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
-    if not len(rows):
+        return pd.Series([_profile(t).astype("<u2").tobytes() for t in texts], dtype=object)
+
+    checkpoint_root(docs.sparkSession)
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("None")).alias("lang")
+    profiles = docs.select(lang, profile("text").alias("profile")).checkpoint()
+    number = F.xxhash64("lang", "profile")
+    first = [r["number"] for r in profiles.select(number.alias("number")).distinct().orderBy("number").limit(topics).collect()]
+    if not first:
         return Mix({"": np.zeros(1 << TOPIC_BITS)}, np.zeros((1, 1 << TOPIC_BITS)))
-    vectors = np.stack(rows["profile"].to_list())
-    langs = rows["lang"].astype(str).to_numpy()
-    means = {"": vectors.mean(0)} | {lang: vectors[langs == lang].mean(0) for lang in sorted(set(langs))}
-    vectors = vectors - np.stack([means[lang] for lang in langs])
-    centres = vectors[:: max(1, len(vectors) // topics)][:topics]
-    for _ in range(25):
-        own = np.argmax(vectors @ centres.T, 1)
-        moved = np.stack([vectors[own == k].mean(0) if (own == k).any() else centres[k] for k in range(len(centres))])
-        centres = moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-9)
-    return Mix(means, centres)
+    starts = profiles.where(number.isin(first)).groupBy(number.alias("number")).agg(F.min(F.struct("lang", "profile")).alias("row"))
+    starts = starts.orderBy("number").select("row.*").toPandas()
+    means = _language_means(profiles)
+    centres = _vectors(starts["profile"]) - np.stack([means[name] for name in starts["lang"]])
+    mix = Mix(means, centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1.0))
+    for _ in range(rounds):
+        sums = _topic_sums(profiles, mix)
+        sizes = np.linalg.norm(sums, axis=1, keepdims=True)
+        moved = np.where(sizes > 0, sums / np.maximum(sizes, 1.0), mix.centres)
+        if np.array_equal(moved, mix.centres):
+            break
+        mix.centres = moved
+    return mix
 
 
 def tempered_targets(cells: pd.DataFrame, power: float = 0.7) -> dict[str, dict[str, float]]:

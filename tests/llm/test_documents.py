@@ -143,6 +143,14 @@ def test_raking_meets_all_targets(spark, docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_topics_are_fitted_on_every_document(spark):
+    rows = [(i, _text(i % 50), "rare" if i % 300 == 7 else "en", "s") for i in range(3000)]
+    mix = mixing.fit_topics(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    for lang in ("rare", "en"):
+        mean = np.mean([mixing._profile(text) for _, text, own, _ in rows if own == lang], axis=0)
+        assert np.allclose(mix.means[lang], mean, rtol=0, atol=1e-4 * mean.max())
+
+
 def test_packing_gives_back_every_document(docs, empty):
     words, pieces = packing.WordIds(), defaultdict(list)
     lengths = Counter()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import mixing, packing, pii, quality, secrets, simhash, suffix_tree
+from repolens.llm import cover_tree, fill_middle, mixing, packing, pii, quality, secrets, simhash, suffix_tree
 from repolens.sources.tables import load
 
 
@@ -83,3 +83,20 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_joined(F.col("secrets.strict")), 256).alias("base_sha256"),
         _joined(F.col("secrets.spans")).alias("spans"),
     )
+
+
+def run_fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    docs = fill_middle.with_fill_in_middle(load(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = docs.select("doc_id", "fim", fill_middle.digests("fim").alias("sha256"))
+    return docs.select(
+        "doc_id", F.col("fim.n_units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.col("sha256.output").alias("output_sha256"), F.col("sha256.restored").alias("restored_sha256"),
+    )
+
+
+def run_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, how many others of its label have a cosine of 0.93 or more, and the group they form."""
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    found = cover_tree.similar_vectors(vectors, key="vec_id", vector="embedding", within="label", cosine=0.93)
+    return found.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))

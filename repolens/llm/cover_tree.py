@@ -221,16 +221,16 @@ def _usable(vector: str):
 def _pivots(rows: DataFrame, block_rows: int) -> dict[tuple, tuple[int, np.ndarray]]:
     """Some vectors of every group that is larger than a block, with the number of the first.
 
-    They are drawn by a hash, at most ``PIVOTS`` in all; a group may get none.
+    They are drawn by a hash, one for each block of rows but at most ``PIVOTS`` in all; a group may get none.
     """
     large = rows.groupBy("group", "size").count().where(F.col("count") > block_rows)
-    longest = large.agg(F.max("size")).first()[0]
+    longest, total = large.agg(F.max("size"), F.sum("count")).first()
     if longest is None:
         return {}
     drawn = (
         rows.join(large, ["group", "size"], "left_semi")
         .orderBy(F.xxhash64("number"))
-        .limit(max(1, min(PIVOTS, PIVOT_VALUES // longest)))
+        .limit(max(1, min(PIVOTS, PIVOT_VALUES // longest, total // block_rows)))
         .select("group", "size", "vector")
         .collect()
     )
@@ -335,12 +335,15 @@ def _grow(pdf: pd.DataFrame) -> pd.DataFrame:
     """The tree of a block, and the row numbers of its vectors in the tree's order."""
     tree = CoverTree(unit_vectors(pdf["vector"]))
     numbers = pdf["number"].to_numpy(np.int64)[tree.order]
+    tree.points = np.stack(pdf["vector"])[tree.order]  # As they came: half the size of double precision.
     return pdf[_PLACE].iloc[:1].assign(numbers=[numbers.tobytes()], tree=[pickle.dumps(tree)])
 
 
 def _compare(pdf: pd.DataFrame, cosine: float) -> pd.DataFrame:
     """Links between two blocks, or within one: their number for each row that has some, and its group's smallest row."""
     trees = [pickle.loads(t) for t in pdf["tree"]]
+    for tree in trees:
+        tree.points = unit_vectors(tree.points)
     numbers = np.concatenate([np.frombuffer(n, np.int64) for n in pdf["numbers"]])
     left, right, group = linked_members(trees[0], trees[-1], cosine)
     links = np.concatenate([left, right]) if len(trees) == 2 else left - 1

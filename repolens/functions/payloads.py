@@ -11,24 +11,28 @@ _OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _LONE_OBJECT = r"^\s*\{"
 
 
-def _parse(text: Column, element: T.DataType, result) -> Column:
-    """``result`` of a struct that holds the text's array in ``many`` or its object in ``one``.
+def parse_elements(text, element: T.DataType) -> Column:
+    """Parse payload text into an array of elements of one type; a lone object is an array of one.
 
-    The parser stops where a value ends and would miss what follows. So the text is read as a field
-    of an object with a last field ``end``, which is only found if the text is one whole value.
+    The parser stops where a value ends and would miss what follows. So the text is read as the first
+    of two arrays. The second holds a hash of the text, which no text can hold itself: the two arrays
+    are found like that only if the text is one whole value.
     """
-    schema = T.StructType().add("many", T.ArrayType(element)).add("one", element).add("end", T.IntegerType())
-    name = F.when(text.rlike(_LONE_OBJECT), F.lit("one")).otherwise(F.lit("many"))
-    framed = F.concat(F.lit('{"'), name, F.lit('":'), text, F.lit(',"end":0}'))
+    text = F.col(text) if isinstance(text, str) else text
+    end, lone = F.xxhash64(text).cast("string"), text.rlike(_LONE_OBJECT)
+    record = isinstance(element, T.StructType)
+    last = F.concat(F.lit('{"id":'), end, F.lit("}")) if record else end
+    array = F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    framed = F.concat(F.lit("["), array, F.lit(",["), last, F.lit("]]"))
     # As an array element the parsed value can be used several times without being parsed again.
-    parsed = F.array(F.from_json(framed, schema, _OPTIONS))
-    return F.get(F.transform(parsed, lambda p: F.when(p["end"] == 0, result(p))), 0)
+    parsed = F.array(F.from_json(framed, T.ArrayType(T.ArrayType(element)), _OPTIONS))
 
+    def whole(p: Column) -> Column:
+        found = F.get(F.get(p, 1), 0)
+        ended = (found["id"] if record else found).cast("string") == end
+        return (F.size(p) == 2) & ended & (~lone | (F.size(F.get(p, 0)) == 1))
 
-def parse_elements(text, element: T.DataType) -> Column:
-    """Parse payload text into an array of elements of one type; a lone object is an array of one."""
-    text = F.col(text) if isinstance(text, str) else text
-    return _parse(text, element, lambda p: F.when(p["one"].isNotNull(), F.array(p["one"])).otherwise(p["many"]))
+    return F.get(F.transform(parsed, lambda p: F.when(whole(p), F.get(p, 0))), 0)
 
 
 def parse_payload(text) -> Column:
@@ -44,4 +48,4 @@ def parse_payload(text) -> Column:
 def parse_object(text, record: T.StructType = RAW_RECORD_SCHEMA) -> Column:
     """Parse text that is one JSON object, by default with the declared schema; all else gives null."""
     text = F.col(text) if isinstance(text, str) else text
-    return _parse(text, record, lambda p: p["one"])
+    return F.when(text.rlike(_LONE_OBJECT), F.get(parse_elements(text, record), 0))

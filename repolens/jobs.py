@@ -11,6 +11,7 @@ the stored rows are never copied.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repolens.functions.urls import owner_from_url, owner_from_url_lenient
 from repolens.operators.clean import clean_records, prepare_records
@@ -18,14 +19,16 @@ from repolens.operators.dedupe import first_per_key
 from repolens.operators.joins import new_rows_only
 from repolens.operators.parse import parse_messages
 from repolens.operators.records import export_records, normalize_records
-from repolens.plans import analytics, audits, history, ingest, models, reports
+from repolens.plans import analytics, audits, history, ingest, models, refresh, reports
 from repolens.schema import ARRIVAL_ORDER, MESSAGE_SCHEMA, REPOSITORY_COLUMNS, REPOSITORY_SCHEMA
 from repolens.sources.fetch import FIRST_PAGE_QUERY, RECORDED, fetch_payloads, replay, usable_payloads, with_recorded_answers
 from repolens.sources.orgs import org_list_from_lines
 from repolens.sources.tables import (
+    append_load,
     load,
     load_messages,
     overwrite_table,
+    read_table,
     register_table,
     spread,
     table_exists,
@@ -35,7 +38,13 @@ from repolens.sources.topic import assign_offsets, publish_payloads, read_messag
 from repolens.streaming.aggregates import RunningTotals, latest_totals, start_first_seen, start_hourly_volume
 from repolens.streaming.ingest import read_batch_log, start_ingest, stream_first_copies
 from repolens.streaming.lateness import start_ingest_with_lateness
-from repolens.streaming.restarts import halves_by_offset, halves_by_partition, ingest_in_two_runs
+from repolens.streaming.restarts import (
+    breaking_append,
+    halves_by_offset,
+    halves_by_partition,
+    ingest_in_two_runs,
+    run_until_read,
+)
 
 # Name and partition count of the listing topic that published messages go to.
 TOPIC_NAME = "repo-listings"
@@ -349,6 +358,21 @@ def run_listing_pass_to_reports(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.report_values(spark, table_for)
 
 
+def run_refresh_reports_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic, refresh the six reports from the appended rows alone, and return the values that changed."""
+    base = workspace(spark, "refresh-appended")
+    table = f"{base}/repositories"
+    append_load(_catalog(spark, data_dir), table, "stored before")
+    values = []
+    for reports_folder in (f"{base}/reports-before", f"{base}/reports-after"):
+        table_for = lambda name: f"{reports_folder}/{name}"
+        if values:
+            ingest.ingest_messages(load_messages(spark, data_dir), table)
+        refresh.refresh_from_appended(spark, table, f"{base}/state", table_for)
+        values.append(reports.report_values(spark, table_for))
+    return refresh.changed_values(*values)
+
+
 def run_compact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored table into few large files behind an atomic location switch."""
     base = workspace(spark, "compact")
@@ -487,6 +511,37 @@ def run_ingest_replay_fresh_state(spark: SparkSession, data_dir: str) -> DataFra
     return _run_twice(spark, data_dir, "replay", "checkpoint-{run}").select("id", "owner", "size", "stargazersCount", "htmlUrl")
 
 
+def run_ingest_retry_after_failed_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break an append half way, restart the ingest, and set the running totals against the rows stored."""
+    base = workspace(spark, "failed-append")
+    table, totals = f"{base}/repositories", {"language": f"{base}/language_counts", "owner": f"{base}/owner_totals"}
+    listeners = [RunningTotals(sink, [key], counts=["repos"]) for key, sink in totals.items()]
+    append = breaking_append()
+
+    def start():
+        stream, stored = _topic_stream(spark, data_dir), (_catalog_path(data_dir),)
+        return start_ingest(
+            stream, table, f"{base}/checkpoint", listeners=listeners, trigger={"availableNow": True}, also_stored=stored, append=append
+        )
+
+    run_until_read(start)
+    parts = []
+    for key, sink in totals.items():
+        running = _totals_or_empty(spark, sink, [key], f"{key} STRING, repos BIGINT")
+        stored = _appended(spark, table).groupBy(key).agg(F.count(F.lit(1)).alias("stored"))
+        parts.append(running.join(stored, key, "full").select(F.lit(key).alias("total"), F.col(key).alias("name"), "repos", "stored"))
+    return parts[0].unionByName(parts[1])
+
+
+def run_ingest_both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the listings and then the updates into one table that holds the stored rows already; the whole table."""
+    table = f"{workspace(spark, 'both-topics')}/repositories"
+    append_load(_catalog(spark, data_dir), table, "stored before")
+    for messages in (load_messages(spark, data_dir), _updates(spark, data_dir)):
+        ingest.ingest_messages(messages, table)
+    return read_table(spark, table, REPOSITORY_COLUMNS)
+
+
 def run_stream_ingest_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic of updates, holding new ids for late copies, with a stop and restart half way."""
     base = workspace(spark, "lateness")

@@ -7,6 +7,7 @@ The repository table is insert-only: an ingest appends the cleaned rows whose
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from repolens.operators.parse import parse_messages
 from repolens.schema import ARRIVAL_ORDER, REPOSITORY_COLUMNS, STORED_KEY
 from repolens.sources.fetch import usable_payloads
 from repolens.sources.tables import (
-    append_or_create,
+    append_load,
     checkpoint_root,
     path_bytes,
     read_table,
@@ -66,9 +67,8 @@ def ingest_messages(messages: DataFrame, table: str, also_stored: tuple[str, ...
     checkpoint_root(spark)
     rows = clean_records(parse_messages(messages))
     new = new_rows_only(rows, stored_keys(spark, table, tuple(also_stored))).checkpoint()
-    count = new.count()
-    if count:
-        append_or_create(new, table)
+    if new.count():
+        append_load(new, table, f"batch-{uuid.uuid4().hex}")
     return new
 
 
@@ -268,3 +268,22 @@ LISTING_PASS_TO_REPORTS_SQL = _listing_pass_sql()
     COMPACT_CATALOG_SQL,
     DEDUPE_CATALOG_SQL,
 ) = _ingest_sql()
+
+
+def _both_topics_sql() -> str:
+    from repolens.operators.clean import _clean_records_sql
+    from repolens.operators.joins import NEW_ROWS_ONLY_SQL
+    from repolens.operators.parse import parsed_records_sql
+
+    columns = ", ".join(REPOSITORY_COLUMNS)
+    updates = parsed_records_sql("repo_updates", ['"partition"', '"offset"', '"timestamp"'], "decode(value)")
+    return f"""
+WITH grown AS MATERIALIZED (SELECT {columns} FROM repo_catalog UNION ALL SELECT {columns} FROM ({NEW_ROWS_ONLY_SQL}))
+SELECT {columns} FROM grown
+UNION ALL SELECT {columns} FROM ({_clean_records_sql(updates)}) r
+WHERE NOT EXISTS (SELECT 1 FROM grown g WHERE g.id = r.id AND g.owner = r.owner)
+"""
+
+
+# DuckDB reference SQL: the table after an ingest of repo_messages and then of repo_updates.
+INGEST_BOTH_TOPICS_SQL = _both_topics_sql()

@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from repolens.schema import MESSAGE_SCHEMA
@@ -83,6 +85,57 @@ def append_or_create(df: DataFrame, table: str, columns=None) -> None:
         df.write.mode("append").saveAsTable(table)
 
 
+#: Partition column of a table that is kept in loads: the rows that one run or micro-batch appended.
+LOAD = "load"
+
+
+def append_load(df: DataFrame, table: str, load: str) -> None:
+    """Append ``df`` to ``table`` as part of the load ``load``, creating the table on first write.
+
+    The table is partitioned by load, so that readers can tell what was appended since they last
+    looked, and a load that broke off can be completed.
+    """
+    if not _is_path(table) and not table_exists(df.sparkSession, table):
+        df.withColumn(LOAD, F.lit(load)).hint("rebalance").write.partitionBy(LOAD).saveAsTable(table)
+    elif _is_path(table):
+        df.withColumn(LOAD, F.lit(load)).hint("rebalance").write.mode("append").partitionBy(LOAD).parquet(table)
+    else:
+        columns = read_table(df.sparkSession, table).columns
+        df.withColumn(LOAD, F.lit(load)).select(*columns).hint("rebalance").write.insertInto(table)
+
+
+def loads_of(spark: SparkSession, table: str) -> set[str]:
+    """Names of the loads of a table, from its partitions alone; none if the table doesn't exist."""
+    if _is_path(table):
+        return set(partition_values(spark, table, LOAD))
+    if not table_exists(spark, table):
+        return set()
+    return {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def read_loads(spark: SparkSession, table: str, loads: Iterable[str], columns=None) -> DataFrame:
+    """The rows of some loads of a table; no other load is read."""
+    if not _is_path(table):
+        spark.catalog.refreshTable(table)
+    df = read_table(spark, table).where(F.col(LOAD).isin(sorted(loads)))
+    return df.select(*columns) if columns else df
+
+
+def write_clustered(df: DataFrame, path: str, owner: str = "owner", key: str = "id", group_bytes: int = 16 << 20) -> None:
+    """Write a table so that a look-up by owner or id skips most of it.
+
+    Rows are sorted by owner and id over all files, so row groups cover few owners each; an owner with
+    very many rows is spread over several files. Bloom filters tell which row groups lack an id.
+    """
+    (
+        df.repartitionByRange(owner, key)
+        .sortWithinPartitions(owner, key)
+        .write.option("parquet.block.size", group_bytes)
+        .option(f"parquet.bloom.filter.enabled#{key}", "true")
+        .parquet(path)
+    )
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace a table's content with ``df``."""
     if _is_path(table):

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolens.sources.tables import append_load
 from repolens.sources.topic import read_message_stream
 
 
@@ -41,6 +43,40 @@ def ingest_in_two_runs(halves: tuple[DataFrame, DataFrame], topic: str, start: C
         start(read_message_stream(spark, f"{topic}/*/*.parquet"), run).awaitTermination()
 
 
+class BrokenAppend(RuntimeError):
+    """An append that was made to fail when part of its rows were written."""
+
+
+def breaking_append() -> Callable[[DataFrame, str, str], None]:
+    """An append for ``start_ingest`` that breaks off once: the first time it gets two rows or more, it writes half of them."""
+    broken = False
+
+    def append(rows: DataFrame, table: str, load: str) -> None:
+        nonlocal broken
+        count = 0 if broken else rows.count()
+        if count < 2:
+            append_load(rows, table, load)
+            return
+        broken = True
+        append_load(rows.orderBy("id", "owner").limit(count // 2), table, load)
+        raise BrokenAppend(f"{count // 2} of {count} rows written")
+
+    return append
+
+
+def run_until_read(start: Callable) -> int:
+    """Start a query, and start it again whenever a broken append has ended it; return how often it broke."""
+    breaks = 0
+    while True:
+        try:
+            start().awaitTermination()
+            return breaks
+        except StreamingQueryException as error:
+            if BrokenAppend.__name__ not in str(error):
+                raise
+            breaks += 1
+
+
 def _scenario_sql() -> tuple[str, str]:
     from repolens.operators.clean import _clean_records_sql
     from repolens.operators.joins import NEW_ROWS_ONLY_SQL
@@ -70,3 +106,12 @@ UNION ALL SELECT id, owner, size, stargazersCount, htmlUrl FROM ({second_run})
 # DuckDB reference SQL: a restart from the checkpoint ends as one uninterrupted run; a
 # replay with fresh state appends the first run's rows plus what the full run adds.
 INGEST_RESTART_FROM_CHECKPOINT_SQL, INGEST_REPLAY_FRESH_STATE_SQL = _scenario_sql()
+
+_NEW = f"(SELECT * FROM ({INGEST_RESTART_FROM_CHECKPOINT_SQL}))"
+
+# DuckDB reference SQL: running totals and stored rows after an append that broke off, as if it hadn't.
+INGEST_RETRY_AFTER_FAILED_APPEND_SQL = f"""
+WITH added AS MATERIALIZED {_NEW}
+SELECT 'language' AS total, language AS name, count(*) AS repos, count(*) AS stored FROM added GROUP BY language
+UNION ALL SELECT 'owner', owner, count(*), count(*) FROM added GROUP BY owner
+"""

@@ -191,3 +191,19 @@ def test_recorded_answers_are_given_to_their_own_requests(spark):
         "b": (None, None, "ConnectionError: timed out"),
         "c": (None, None, "ConnectionError: no recorded response"),
     }
+
+
+def test_text_after_a_json_value_is_refused(spark):
+    from repolens.functions.payloads import parse_object, parse_payload
+
+    # Made up: valid JSON values with something behind them, and values that are whole.
+    bad = [
+        '[{"id":1}],"many":[{"id":7}]', '[{"id":1}],"a":2', '{"id":1},"z":{}', '[{"id":1}],[{"id":7}]', '[{"id":1}],[{"id":7}]] x',
+        '[{"id":1}] x', '{"id":1},{"id":2}', '{"id":1}],[{"id":2}', '[{"id":1}],"end":0} x', '{"id":1}]', "[{'id':1}]", '[{"id":1},5]', "5", "", None,
+    ]
+    good = ['[{"id":1}]', ' {"id":1}\n', '[{"id":1, "topics":["a"],"x":{"id":5}} ] ']
+    rows = spark.createDataFrame([(t,) for t in bad + good], "t string")
+    found = rows.select(parse_payload("t").alias("many"), parse_object("t").alias("one")).collect()
+    assert [r["many"] for r in found[: len(bad)]] == [None] * len(bad) and [r["one"] for r in found[: len(bad)]] == [None] * len(bad)
+    assert [[e["id"] for e in r["many"]] for r in found[len(bad) :]] == [[1]] * 3
+    assert [r["one"] and r["one"]["id"] for r in found[len(bad) :]] == [None, 1, None]

@@ -8,7 +8,7 @@ from row_checks import assert_same_rows, duck_rows
 from repolens import jobs
 from repolens.functions import urls
 from repolens.operators import clean, joins, parse, records
-from repolens.plans import analytics, audits, history, ingest, reports
+from repolens.plans import analytics, audits, history, ingest, refresh, reports
 from repolens.sources import fetch, orgs
 from repolens.streaming import aggregates, lateness, restarts
 
@@ -69,6 +69,9 @@ CASES = [
     (jobs.run_listing_pass_to_reports, ingest.LISTING_PASS_TO_REPORTS_SQL),
     (jobs.run_repository_history, history.REPOSITORY_HISTORY_SQL),
     (jobs.run_vanished_repositories, history.VANISHED_REPOSITORIES_SQL),
+    (jobs.run_ingest_retry_after_failed_append, restarts.INGEST_RETRY_AFTER_FAILED_APPEND_SQL),
+    (jobs.run_ingest_both_topics, ingest.INGEST_BOTH_TOPICS_SQL),
+    (jobs.run_refresh_reports_after_ingest, refresh.REFRESH_AFTER_INGEST_SQL),
     (jobs.run_normalize_records, records.NORMALIZE_RECORDS_SQL),
     (jobs.run_export_records, records.EXPORT_RECORDS_SQL),
 ]

@@ -19,7 +19,8 @@ from repolens.operators.dedupe import first_per_key
 from repolens.operators.joins import new_rows_only
 from repolens.operators.parse import parse_messages
 from repolens.operators.records import export_records, normalize_records
-from repolens.plans import analytics, audits, history, ingest, models, refresh, reports
+from repolens.plans import analytics, audits, history, ingest, models, refresh, reports, sync
+from repolens.plans.listing_pass import ListingPass, each_answer_once, header
 from repolens.schema import ARRIVAL_ORDER, MESSAGE_SCHEMA, REPOSITORY_COLUMNS, REPOSITORY_SCHEMA
 from repolens.sources.fetch import FIRST_PAGE_QUERY, RECORDED, fetch_payloads, replay, usable_payloads, with_recorded_answers
 from repolens.sources.orgs import org_list_from_lines
@@ -31,6 +32,7 @@ from repolens.sources.tables import (
     read_table,
     register_table,
     spread,
+    swap_table_location,
     table_exists,
     workspace,
 )
@@ -281,6 +283,11 @@ def run_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_messages(load_messages(spark, data_dir))
 
 
+def run_values_lost_in_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered values that the fixed schema can't hold, and whether they cost the record."""
+    return audits.values_lost_in_parsing(load_messages(spark, data_dir))
+
+
 def run_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dead-letter messages to a table and return them."""
     bad = audits.quarantine_bad_messages(load_messages(spark, data_dir))
@@ -397,6 +404,23 @@ def run_fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_payloads(asked, replay, LISTING_URL, inputs=RECORDED)
 
 
+def run_resume_listing_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break a listing pass off after half of its requests, resume it, and read each published answer once."""
+    base = workspace(spark, "resume-pass")
+    orgs = with_recorded_answers(org_list_from_lines(load(spark, data_dir, "org_lines")), load(spark, data_dir, "fetch_responses"))
+
+    def listing_pass(run: int) -> ListingPass:
+        return ListingPass("recorded", orgs, f"{base}/progress", f"{base}/topic", replay, LISTING_URL, RECORDED, run)
+
+    half = orgs.count() // 2
+    first = listing_pass(1)
+    first.request_next(half)
+    first.publish(note=False)  # The first run ends here, before it notes what it published.
+    listing_pass(2).finish()
+    answers = each_answer_once(read_messages(spark, f"{base}/topic", headers=True))
+    return answers.select("request_id", header("org").alias("org"), "value", header("run").cast("int").alias("run"))
+
+
 # ---- streaming ----------------------------------------------------------------------------
 
 
@@ -572,6 +596,26 @@ def run_vanished_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.vanished_repositories(_catalog(spark, data_dir), load(spark, data_dir, "fetch_responses"))
 
 
+def run_former_address_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each abandoned repository address leads now."""
+    return history.former_address_redirects(_catalog(spark, data_dir), load_messages(spark, data_dir), _updates(spark, data_dir))
+
+
+def run_weekly_owner_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories, stars and growth of each owner, week by week."""
+    return history.weekly_owner_stars(load_messages(spark, data_dir), _updates(spark, data_dir))
+
+
+def run_sync_repository_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored table by one that is up to date with all sources."""
+    base = workspace(spark, "sync")
+    name = f"repositories_{base.rsplit('-', 1)[-1]}"
+    stored = register_table(spark, name, _catalog_path(data_dir))
+    responses = load(spark, data_dir, "fetch_responses")
+    current = sync.synchronized(stored, load_messages(spark, data_dir), _updates(spark, data_dir), responses)
+    return swap_table_location(spark, name, current, f"{base}/v1")
+
+
 # ---- models -------------------------------------------------------------------------------
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from repolens.functions.payloads import parse_payload
 from repolens.functions.text import decode_value
-from repolens.schema import RAW_FIELDS
 
 
 def parse_messages(messages: DataFrame, keep=("partition", "offset", "timestamp")) -> DataFrame:
@@ -19,8 +18,7 @@ def parse_messages(messages: DataFrame, keep=("partition", "offset", "timestamp"
     """
     keep = list(keep)
     parsed = messages.select(*keep, parse_payload(decode_value("value")).alias("_records"))
-    exploded = explode_records(parsed, "_records", "_record")
-    return exploded.select(*keep, "pos", *[F.col("_record")[f].alias(f) for f in RAW_FIELDS])
+    return flatten_struct(explode_records(parsed, "_records", "_record"), "_record")
 
 
 def explode_records(df: DataFrame, array_col: str, out_col: str = "record") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from repolens.functions.payloads import parse_elements, parse_payload
 from repolens.functions.text import decode_value, has_year_prefix
 from repolens.functions.urls import owner_from_url, owner_from_url_lenient
+from repolens.operators.parse import explode_records
 from repolens.schema import RAW_FIELDS, REPOSITORY_COLUMNS
 from repolens.sources.fetch import fetch_outcome, usable_payloads
 from repolens.sources.orgs import READ_ORG_LIST_SQL
@@ -99,6 +100,42 @@ def payload_field_inventory(messages: DataFrame) -> DataFrame:
     return counts.withColumn("declared", F.col("field").isin(DECLARED_FIELDS))
 
 
+def values_lost_in_parsing(messages: DataFrame) -> DataFrame:
+    """Delivered values that the fixed schema turns into nulls, one row for each element and field.
+
+    A value is lost if it doesn't fit the type of its field, or if the field's name is written in
+    another letter case. ``recordLost`` tells whether the record lacks an id, page URL or size, so that
+    an ingest can't store it. Only elements with a lost value are read field by field.
+    """
+    payload = decode_value("value")
+    both = F.arrays_zip(parse_payload(payload).alias("record"), parse_elements(payload, T.StringType()).alias("text"))
+    keys = ["partition", "offset"]
+    elements = explode_records(messages.select(*keys, both.alias("_both")), "_both", "_element").select(
+        *keys, "pos", F.col("_element.record").alias("record"), F.col("_element.text").alias("text")
+    )
+    missing = F.array_compact(F.array(*[F.when(F.col("record")[f].isNull(), F.lit(f)) for f in RAW_FIELDS]))
+    declared = F.array(*[F.lit(f) for f in RAW_FIELDS])
+    # Only ASCII letters count as the same in another case.
+    plain = lambda name: F.translate(name, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    gone = lambda name: F.array_contains(declared, plain(name)) & (
+        F.array_contains(missing, name) | ~F.array_contains(declared, name)
+    )
+    lost = F.filter(F.json_object_keys("text"), gone)
+    values = F.from_json("text", T.MapType(T.StringType(), T.VariantType()))
+    named = elements.where(F.size(lost) > 0).select(
+        *keys, "pos", "record", F.map_filter(values, lambda name, _: gone(name)).alias("values")
+    )
+    found = named.select(*keys, "pos", "record", F.explode("values").alias("field", "_value")).where(~F.is_variant_null("_value"))
+    kind = F.schema_of_variant("_value")
+    names = {"STRING": "text", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
+    kinds = F.coalesce(*[F.when(kind.startswith(k), F.lit(v)) for k, v in names.items()], F.lit("number"))
+    needed = [F.col("record")[f].isNull() for f in ("id", "html_url", "size")]
+    return found.select(
+        *keys, "pos", "field", kinds.alias("type"), F.try_variant_get("_value", "$", "string").alias("value"),
+        (needed[0] | needed[1] | needed[2]).alias("recordLost"),
+    )
+
+
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload yields no record with an id: the dead letters."""
     records = parse_payload(decode_value("value"))
@@ -227,3 +264,24 @@ FROM (SELECT "partition", "offset", "timestamp",
       FROM repo_messages)
 WHERE "timestamp" < previousMax
 """
+
+
+def _lost_values_sql() -> str:
+    from repolens.operators.parse import PARSED_RECORDS_SQL
+
+    declared = ", ".join(f"'{f}'" for f in DECLARED_FIELDS)
+    nulls = " ".join(f"WHEN '{f}' THEN {f} IS NULL" for f in DECLARED_FIELDS)
+    records = PARSED_RECORDS_SQL.replace(", pos, ", ", pos, e, ", 1)
+    value = "json_extract(e, '$.\"' || field || '\"')"
+    return f"""
+SELECT "partition", "offset", pos, field,
+       CASE WHEN json_type({value}) = 'VARCHAR' THEN 'text' WHEN json_type({value}) IN ('ARRAY', 'OBJECT', 'BOOLEAN')
+            THEN lower(json_type({value})) ELSE 'number' END AS type,
+       json_extract_string({value}, '$') AS value, id IS NULL OR html_url IS NULL OR size IS NULL AS recordLost
+FROM (SELECT *, unnest(json_keys(e)) AS field FROM ({records}) WHERE json_type(e) = 'OBJECT')
+WHERE lower(field) IN ({declared}) AND json_type({value}) <> 'NULL' AND CASE field {nulls} ELSE true END
+"""
+
+
+# DuckDB reference SQL over repo_messages: delivered values that the schema can't hold.
+VALUES_LOST_IN_PARSING_SQL = _lost_values_sql()

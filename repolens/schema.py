@@ -38,6 +38,9 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+# The headers that a message can have besides; a topic's files may lack the column.
+HEADERS_TYPE = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
+
 # Position of a record in the topic: message coordinates plus element position.
 ARRIVAL_ORDER = ["timestamp", "partition", "offset", "pos"]
 

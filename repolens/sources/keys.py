@@ -45,7 +45,7 @@ class StoredKeys:
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)
-        rows = rows.distinct().withColumn("bucket", self.bucket())
+        rows = rows.withColumn("bucket", self.bucket())
         rows.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.keys)
         names = self.spark.createDataFrame([(n, 1) for n in sorted(missing | set(others))], f"{LOAD} STRING, loads INT")
         names.coalesce(1).write.mode("append").partitionBy(LOAD).parquet(self.known)

@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from repolens.schema import MESSAGE_SCHEMA
+from repolens.schema import HEADERS_TYPE, MESSAGE_SCHEMA
+
+
+def _schema(headers: bool) -> StructType:
+    return StructType([*MESSAGE_SCHEMA.fields, StructField("headers", HEADERS_TYPE)]) if headers else MESSAGE_SCHEMA
 
 
 def read_message_stream(
@@ -19,12 +24,13 @@ def read_message_stream(
     source: str,
     format: str = "parquet",
     options: dict | None = None,
+    headers: bool = False,
 ) -> DataFrame:
     """Subscribe to the topic from its earliest offset.
 
     ``format="kafka"``: ``source`` is the topic name and ``options`` must hold
     ``kafka.bootstrap.servers``. Otherwise ``source`` is a folder (or glob) of files
-    with the message layout, read with the declared schema.
+    with the message layout, read with the declared schema. ``headers`` adds the messages' headers.
     """
     options = dict(options or {})
     if format == "kafka":
@@ -32,14 +38,17 @@ def read_message_stream(
             spark.readStream.format("kafka")
             .option("subscribe", source)
             .option("startingOffsets", "earliest")
+            .option("includeHeaders", str(headers).lower())
             .options(**options)
             .load()
         )
-    return spark.readStream.format(format).schema(MESSAGE_SCHEMA).options(**options).load(source)
+    return spark.readStream.format(format).schema(_schema(headers)).options(**options).load(source)
 
 
-def read_messages(spark: SparkSession, source: str, format: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Read every message of the topic once, as a batch."""
+def read_messages(
+    spark: SparkSession, source: str, format: str = "parquet", options: dict | None = None, headers: bool = False
+) -> DataFrame:
+    """Read every message of the topic once, as a batch; ``headers`` adds the messages' headers."""
     options = dict(options or {})
     if format == "kafka":
         return (
@@ -47,10 +56,11 @@ def read_messages(spark: SparkSession, source: str, format: str = "parquet", opt
             .option("subscribe", source)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
+            .option("includeHeaders", str(headers).lower())
             .options(**options)
             .load()
         )
-    return spark.read.format(format).schema(MESSAGE_SCHEMA).options(**options).load(source)
+    return spark.read.format(format).schema(_schema(headers)).options(**options).load(source)
 
 
 def payload_messages(bodies: DataFrame, body_col: str = "body") -> DataFrame:
@@ -66,12 +76,12 @@ def publish_payloads(
     format: str = "parquet",
     options: dict | None = None,
 ) -> None:
-    """Write messages (``key``, ``value``) to a Kafka topic or append them to a file topic."""
-    options = dict(options or {})
+    """Write messages (``key``, ``value``, ``headers`` if there are any) to a Kafka topic or append them to a file topic."""
+    options, headers = dict(options or {}), [c for c in messages.columns if c == "headers"]
     if format == "kafka":
-        messages.select("key", "value").write.format("kafka").option("topic", sink).options(**options).save()
+        messages.select("key", "value", *headers).write.format("kafka").option("topic", sink).options(**options).save()
         return
-    messages.select(*MESSAGE_SCHEMA.fieldNames()).write.mode("append").format(format).options(**options).save(sink)
+    messages.select(*MESSAGE_SCHEMA.fieldNames(), *headers).write.mode("append").format(format).options(**options).save(sink)
 
 
 def assign_offsets(
@@ -107,4 +117,5 @@ def assign_offsets(
         F.lit(topic).alias("topic"),
         F.col("key"),
         F.col("value"),
+        *[F.col(c) for c in messages.columns if c == "headers"],
     )

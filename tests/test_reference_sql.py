@@ -8,7 +8,7 @@ from row_checks import assert_same_rows, duck_rows
 from repolens import jobs
 from repolens.functions import urls
 from repolens.operators import clean, joins, parse, records
-from repolens.plans import analytics, audits, history, ingest, refresh, reports
+from repolens.plans import analytics, audits, history, ingest, listing_pass, refresh, reports, sync
 from repolens.sources import fetch, orgs
 from repolens.streaming import aggregates, lateness, restarts
 
@@ -72,6 +72,11 @@ CASES = [
     (jobs.run_ingest_retry_after_failed_append, restarts.INGEST_RETRY_AFTER_FAILED_APPEND_SQL),
     (jobs.run_ingest_both_topics, ingest.INGEST_BOTH_TOPICS_SQL),
     (jobs.run_refresh_reports_after_ingest, refresh.REFRESH_AFTER_INGEST_SQL),
+    (jobs.run_resume_listing_pass, listing_pass.RESUME_LISTING_PASS_SQL),
+    (jobs.run_values_lost_in_parsing, audits.VALUES_LOST_IN_PARSING_SQL),
+    (jobs.run_former_address_redirects, history.FORMER_ADDRESS_REDIRECTS_SQL),
+    (jobs.run_weekly_owner_stars, history.WEEKLY_OWNER_STARS_SQL),
+    (jobs.run_sync_repository_table, sync.SYNC_REPOSITORY_TABLE_SQL),
     (jobs.run_normalize_records, records.NORMALIZE_RECORDS_SQL),
     (jobs.run_export_records, records.EXPORT_RECORDS_SQL),
 ]

@@ -2,7 +2,9 @@
 
 Iterative proportional fitting rakes the token counts of all (source, language, topic) cells
 until their sums match each target. The result is one factor per source, language and topic;
-their product is a document's weight, and weights are calibrated to sampling probabilities.
+their product is a document's weight. Weights are calibrated to the number of copies that a document
+gets on average: below one it is the probability that the document is drawn, and above one the
+document is repeated. So small sources reach their share without throwing most of the corpus away.
 """
 
 from __future__ import annotations
@@ -161,41 +163,36 @@ def rake(cells: pd.DataFrame, targets: dict[str, dict[str, float]], rounds: int
     return factors
 
 
-def _calibrate(tokens: np.ndarray, weights: np.ndarray, keep: float) -> float:
-    """Scale at which probabilities ``min(1, scale * weight)`` keep that share of all tokens."""
-    low, high = 0.0, 1.0 / max(weights.min(initial=1.0), 1e-12)
-    for _ in range(100):
-        middle = (low + high) / 2
-        low, high = (middle, high) if (tokens * np.minimum(1, middle * weights)).sum() < keep * tokens.sum() else (low, middle)
-    return high
-
-
 def with_mix(docs: DataFrame, mix: Mix) -> DataFrame:
-    """``docs`` with a struct ``mix``: topic, tokens (words), weight and probability."""
+    """``docs`` with a struct ``mix``: topic, tokens (words), weight and the expected number of ``copies``.
+
+    An existing column ``mix`` is replaced.
+    """
 
-    @F.pandas_udf("topic string, tokens long, weight double, probability double")
+    @F.pandas_udf("topic string, tokens long, weight double, copies double")
     def look(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.DataFrame:
         rows = []
         for text, lang, source in zip(texts, langs, sources):
             topic = mix.topic(text, lang)
             weight = mix.weight(source, lang, topic) if mix.factors else 1.0
-            rows.append((topic, len((text or "").encode("utf-8", "replace").split()), weight, min(1.0, mix.scale * weight)))
-        return pd.DataFrame(rows, columns=["topic", "tokens", "weight", "probability"])
+            rows.append((topic, len((text or "").encode("utf-8", "replace").split()), weight, mix.scale * weight))
+        return pd.DataFrame(rows, columns=["topic", "tokens", "weight", "copies"])
 
     return docs.withColumn("mix", look("text", F.col("lang").cast("string"), F.col("source").cast("string")))
 
 
 def fit_mix(
     docs: DataFrame,
-    keep: float = 0.9,
+    keep: float = 1.0,
     targets: dict[str, dict[str, float]] | None = None,
     topics: int = 8,
     most_values: int = 1_000,
 ) -> Mix:
-    """The mix of ``docs`` that meets ``targets`` and keeps the share ``keep`` of all tokens.
+    """The mix of ``docs`` that meets ``targets`` and has ``keep`` times as many tokens as they have.
 
-    Token counts cover all documents. Each dimension has at most ``most_values`` values of its own,
-    those with the most tokens; all others share one factor, so the cells to rake are bounded.
+    Token counts cover all documents. The values that ``targets`` names have factors of their own, and
+    so have the ``most_values`` values with the most tokens of each dimension; all others are raked as
+    one, so the cells to rake are bounded.
     Without ``targets``, ``tempered_targets`` sets them. Null values are a value like any other.
     """
     mix = fit_topics(docs, topics)
@@ -204,27 +201,33 @@ def fit_mix(
     cells = cells.select(*names, F.col("mix.tokens").alias("tokens")).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).checkpoint()
     for name in DIMENSIONS:
         top = cells.groupBy(name).agg(F.sum("tokens").alias("all")).orderBy(F.desc("all"), name).limit(most_values)
-        named = cells.join(F.broadcast(top.select(F.col(name).alias("named"))), F.col(name) == F.col("named"), "left")
+        wanted = docs.sparkSession.createDataFrame([(str(v),) for v in (targets or {}).get(name, ())], "named string")
+        own = top.select(F.col(name).alias("named")).union(wanted).distinct()
+        named = cells.join(F.broadcast(own), F.col(name) == F.col("named"), "left")
         cells = named.withColumn(name, F.coalesce("named", F.lit(OTHER))).drop("named")
     table = cells.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).orderBy(*DIMENSIONS).toPandas()
     mix.factors = rake(table, targets or tempered_targets(table))
+    # Raking leaves the weighted tokens as many as there are, whatever the targets.
     weights = np.array([mix.weight(*row) for row in table[list(DIMENSIONS)].itertuples(index=False)])
-    mix.scale = _calibrate(table["tokens"].to_numpy(float), weights, keep)
+    tokens = table["tokens"].to_numpy(float)
+    mix.scale = keep * tokens.sum() / max((tokens * weights).sum(), 1e-12)
     return mix
 
 
 def sampled(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """``docs`` with ``mix`` and a boolean ``kept``, drawn with the document's probability.
+    """``docs`` with ``mix`` and the whole number ``copies`` of each row in the sample, often 0 or 1.
 
-    The draw is a hash of the id and the text, so a repeated run or a lost task keeps the same
-    documents, and repeated rows share their fate.
+    The part of the expected number behind the point is drawn by a hash of the id and the text, so a
+    repeated run or a lost task gives the same sample, and repeated rows share their fate.
+    An existing column ``copies`` is replaced.
     """
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / float(1 << 53)
-    return docs.withColumn("kept", draw < F.col("mix.probability"))
+    return docs.withColumn("copies", F.floor(F.col("mix.copies") + draw).cast("int"))
 
 
-def mix_documents(docs: DataFrame, keep: float = 0.9, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
-    """The sampled rows of ``docs``, with their columns as they were."""
+def mix_documents(docs: DataFrame, keep: float = 1.0, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+    """The sample of ``docs``, with their columns as they were; a row with several copies comes as often."""
     mix = fit_mix(docs, keep, targets)
     rows = docs.select("doc_id", "text", "lang", "source", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return sampled(with_mix(rows, mix)).where("kept").select("row.*")
+    drawn = sampled(with_mix(rows, mix)).where("copies > 0")
+    return drawn.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")

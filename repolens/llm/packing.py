@@ -50,45 +50,56 @@ def _run_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding:
     return tiktoken.Encoding("runs", pat_str=r"[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of UTF-8 words as little-endian 32-bit numbers, for tokenizers that treat words alone.
 
-    Words are remembered, because tokenizing takes most of the time; at ``limit`` words the memory
-    is emptied.
+    ``ids`` remembers words, because tokenizing takes most of the time; at ``limit`` words it is
+    emptied. Words that are seen for the first time are tokenized together.
     """
 
     def __init__(self, file: str | None = None, limit: int = 400_000):
-        super().__init__()
+        self.ids: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         self.tokenizer.encode_special_tokens = True
         self.encode_runs = _run_encoder(self.tokenizer).encode_ordinary
+        #: By id: whether the token ends a run.
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.limit = limit
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        text = word.decode()
-        lower = text.lower()
-        # Where the libraries may normalize or lower-case otherwise, the tokenizer does all by itself.
-        plain = "'" not in text and (text.isascii() or len(lower) == len(text) and "\u03a3" not in text and is_normalized("NFC", text))
-        if plain and lower.isalpha():
-            ids = self.encode_runs(lower + " ")
-        elif plain and lower[:-1].isalpha() and lower[-1] in ".,!?":
-            ids = self.encode_runs(f"{lower[:-1]} {lower[-1]} ")
-        elif plain:
-            ids = self.encode_runs(" ".join([*RUNS.findall(lower), ""]))
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        packed = self[word] = array("I", ids).tobytes()
-        return packed
+    def learn(self, words: list[bytes]) -> None:
+        """Put the ids of all ``words`` into ``ids``."""
+        new = set(words).difference(self.ids)
+        if len(self.ids) + len(new) > self.limit:
+            self.ids.clear()
+            new = set(words)
+        plain, runs, counts = [], [], []
+        for word in new:
+            text = word.decode()
+            lower = text.lower()
+            # Where the libraries may normalize or lower-case otherwise, the tokenizer does all by itself.
+            if "'" in text or not (text.isascii() or len(lower) == len(text) and "\u03a3" not in text and is_normalized("NFC", text)):
+                self.ids[word] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                continue
+            parts = [lower] if lower.isalpha() else RUNS.findall(lower)
+            plain.append(word)
+            runs += parts
+            counts.append(len(parts))
+        if not plain:
+            return
+        ids = np.array(self.encode_runs(" ".join([*runs, ""])), "<u4")
+        bounds = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])[np.cumsum([0, *counts])] * 4
+        data, bounds = ids.tobytes(), bounds.tolist()
+        self.ids.update(zip(plain, (data[low:high] for low, high in zip(bounds, bounds[1:]))))
 
 
 def sentence_ids(text: str | None, words: WordIds) -> list[bytes]:
     """Token ids of each sentence or line; joined, they are those of the whole text."""
     data = (text or "").encode("utf-8", "replace")
+    words.learn(data.split())
     for end in (b". ", b"! ", b"? "):
         data = data.replace(end, end[:1] + b"\n")
-    return [b"".join(map(words.__getitem__, line.split())) for line in data.split(b"\n")]
+    return [b"".join(map(words.ids.__getitem__, line.split())) for line in data.split(b"\n")]
 
 
 def choose_cuts(places: list[int], penalties: list[int], size: int = 2048) -> list[int]:

@@ -180,7 +180,8 @@ def fit_formats(docs: DataFrame, text: str = "text", most: int = 5_000, longest:
     """Automata trained on at most ``most`` shapes of labelled credentials, and as many of other words.
 
     The labels are candidates within strict matches, and those without. Shapes are counted over all
-    documents; the sample is the most frequent ones of up to ``longest`` characters, ties in order.
+    documents; the sample is drawn by a hash from those of up to ``longest`` characters, so that rare
+    formats and common ones are in it alike, whatever they begin with.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,7 +198,7 @@ def fit_formats(docs: DataFrame, text: str = "text", most: int = 5_000, longest:
     shapes = texts.mapInPandas(count, "labelled boolean, shape string, n long").groupBy("labelled", "shape").agg(F.sum("n").alias("n"))
 
     def automaton(labelled: bool) -> Node | None:
-        rows = shapes.where(F.col("labelled") == labelled).orderBy(F.desc("n"), "shape").limit(most).collect()
+        rows = shapes.where(F.col("labelled") == labelled).orderBy(F.xxhash64("shape"), "shape").limit(most).collect()
         return merge_states(prefix_tree({r["shape"]: r["n"] for r in rows}), alpha) if rows else None
 
     shapes = shapes.checkpoint()

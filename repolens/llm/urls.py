@@ -13,7 +13,6 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolens.llm.words import with_row_key
 from repolens.sources.tables import checkpoint_root
 
 #: A block is eight 64-bit words; a key sets one bit in each.
@@ -80,7 +79,7 @@ def judge_urls(
     rules: DataFrame,
     listed: DataFrame,
     url: str = "url",
-    most_blocks: int = 1 << 17,
+    most_blocks: int = 1 << 20,
     bits_per_key: int = 16,
 ) -> DataFrame:
     """The rows of ``pages`` in a struct ``row``, with ``host``, ``path``, ``rule`` and ``verdict``.
@@ -90,8 +89,10 @@ def judge_urls(
     values that are blocked where no rule fits, compared in canonical form. All others are allowed.
     Null and malformed URLs have empty parts, fit nothing and are allowed. Every row gets a row.
 
-    The filter has ``bits_per_key`` bits for each entry, up to ``most_blocks`` blocks (9 MB); a
-    longer list gives more false hits for the join, never a wrong verdict.
+    Every URL is judged once, however many rows have it, and verdicts are joined by URL. The filter has
+    ``bits_per_key`` bits for each entry. It grows with the list up to ``most_blocks`` blocks of 72 bytes
+    (75 MB, enough for 32 million entries), which every task gets; a longer list gives more false
+    hits for the join, never a wrong verdict.
     """
     checkpoint_root(pages.sparkSession)
     whole = F.concat("host", "path")
@@ -107,9 +108,9 @@ def judge_urls(
         F.collect_set(F.size(F.split("host", r"\."))).alias("labels"), F.collect_set(F.length("path")).alias("lengths")
     ).first()
 
-    rows = with_row_key(pages, "number").select(
-        "number", "row", host_of(F.col(f"row.`{url}`")).alias("host"), path_of(F.col(f"row.`{url}`")).alias("path"),
-        canonical_url(F.col(f"row.`{url}`")).alias("canonical"),
+    asked_url = F.coalesce(F.col(url).cast("string"), F.lit(""))
+    urls = pages.select(asked_url.alias("url")).distinct().select(
+        "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), canonical_url(F.col("url")).alias("canonical")
     )
     keys = [F.concat(F.lit("url "), F.col("canonical"))]
     for labels in sorted(forms["labels"]):
@@ -119,11 +120,13 @@ def judge_urls(
             F.when(fits & (F.length("path") >= n), F.concat(F.lit("rule "), end, F.substring("path", 1, n)))
             for n in sorted(forms["lengths"])
         ]
-    asked = rows.select("number", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    asked = urls.select("url", F.explode(F.array_compact(F.array(*keys))).alias("key"))
     hits = maybe_listed(asked, "key", bloom_filter(entries, "key", blocks), blocks).join(entries, "key")
-    best = hits.groupBy("number").agg(
+    best = hits.groupBy("url").agg(
         F.max(F.struct(F.length("rule").alias("length"), "host_length", (F.col("verdict") == "block").alias("blocks"), "rule", "verdict")).alias("best")
     )
-    return rows.join(best, "number", "left").select(
-        "row", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict")
+    rows = pages.select(F.struct(*[pages[c] for c in pages.columns]).alias("row"), asked_url.alias("url"))
+    return rows.join(best, "url", "left").select(
+        "row", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+        F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict"),
     )

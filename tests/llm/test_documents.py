@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +144,26 @@ def test_raking_meets_all_targets(spark, docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("explicit", [False, True])
+def test_the_sample_has_the_target_shares(spark, explicit):
+    draw = np.random.default_rng(5)
+    langs, sources = draw.choice(["en", "de", "fr"], 6000, p=[0.8, 0.15, 0.05]), draw.choice(["web", "books", "rare"], 6000, p=[0.7, 0.27, 0.03])
+    rows = [(i, f"{_text(i % 50)} {i}", str(lang), str(source)) for i, (lang, source) in enumerate(zip(langs, sources))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(4).checkpoint()
+    targets = {"source": {"web": 0.4, "books": 0.4, "rare": 0.2}, "lang": {"en": 0.5, "de": 0.3, "fr": 0.2}, "topic": {}} if explicit else None
+    # With room for one value only, explicit targets are still met one by one.
+    mix = mixing.fit_mix(table, targets=targets, topics=2, most_values=1 if explicit else 1_000)
+    drawn = mixing.sampled(mixing.with_mix(table, mix)).select("source", "lang", "mix.topic", "mix.tokens", "copies").toPandas()
+    for name in mixing.DIMENSIONS:
+        tokens = drawn.groupby(name)["tokens"].sum()
+        taken = (drawn["tokens"] * drawn["copies"]).groupby(drawn[name]).sum()
+        expected = pd.Series(targets[name]) if explicit else (tokens / tokens.sum()) ** 0.7
+        if len(expected):
+            assert np.allclose(taken / taken.sum(), (expected / expected.sum())[taken.index], atol=0.015), name
+    assert abs((drawn["tokens"] * drawn["copies"]).sum() / drawn["tokens"].sum() - 1) < 0.03
+
+
+
 def test_topics_are_fitted_on_every_document(spark):
     rows = [(i, _text(i % 50), "rare" if i % 300 == 7 else "en", "s") for i in range(3000)]
     mix = mixing.fit_topics(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))

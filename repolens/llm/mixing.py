@@ -230,4 +230,4 @@ def mix_documents(docs: DataFrame, keep: float = 1.0, targets: dict[str, dict[st
     mix = fit_mix(docs, keep, targets)
     rows = docs.select("doc_id", "text", "lang", "source", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     drawn = sampled(with_mix(rows, mix)).where("copies > 0")
-    return drawn.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

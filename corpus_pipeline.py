@@ -33,7 +33,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample in which small sources, languages and topics have a larger share; their documents can come several times."""
-    return mixing.mix_documents(docs)
+    return mixing.mix_documents(docs, keep=1.0, repeats=8)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Iterative proportional fitting rakes the token counts of all (source, language,
 until their sums match each target. The result is one factor per source, language and topic;
 their product is a document's weight. Weights are calibrated to the number of copies that a document
 gets on average: below one it is the probability that the document is drawn, and above one the
-document is repeated. So small sources reach their share without throwing most of the corpus away.
+document is repeated, up to a bound. So small sources reach their share without throwing most of the
+corpus away. Without repeats, a share can't grow beyond what is there.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ class Mix:
     centres: np.ndarray
     factors: dict[str, dict[str, float]] = field(default_factory=dict)
     scale: float = 1.0
+    repeats: int = 1  # the most copies of a document
 
     def topic(self, text: str | None, lang: str | None) -> str:
         vector = _profile(text) - self.means.get(str(lang), self.means[""])
@@ -163,6 +165,16 @@ def rake(cells: pd.DataFrame, targets: dict[str, dict[str, float]], rounds: int
     return factors
 
 
+def _calibrate(tokens: np.ndarray, weights: np.ndarray, keep: float, repeats: int) -> float:
+    """Scale at which ``min(repeats, scale * weight)`` copies have ``keep`` times the tokens."""
+    low, high = 0.0, repeats / max(weights.min(initial=1.0), 1e-12)
+    for _ in range(100):
+        middle = (low + high) / 2
+        enough = (tokens * np.minimum(repeats, middle * weights)).sum() >= keep * tokens.sum()
+        low, high = (low, middle) if enough else (middle, high)
+    return high
+
+
 def with_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """``docs`` with a struct ``mix``: topic, tokens (words), weight and the expected number of ``copies``.
 
@@ -175,7 +187,7 @@ def with_mix(docs: DataFrame, mix: Mix) -> DataFrame:
         for text, lang, source in zip(texts, langs, sources):
             topic = mix.topic(text, lang)
             weight = mix.weight(source, lang, topic) if mix.factors else 1.0
-            rows.append((topic, len((text or "").encode("utf-8", "replace").split()), weight, mix.scale * weight))
+            rows.append((topic, len((text or "").encode("utf-8", "replace").split()), weight, min(mix.repeats, mix.scale * weight)))
         return pd.DataFrame(rows, columns=["topic", "tokens", "weight", "copies"])
 
     return docs.withColumn("mix", look("text", F.col("lang").cast("string"), F.col("source").cast("string")))
@@ -183,13 +195,16 @@ def with_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def fit_mix(
     docs: DataFrame,
-    keep: float = 1.0,
+    keep: float = 0.9,
     targets: dict[str, dict[str, float]] | None = None,
     topics: int = 8,
     most_values: int = 1_000,
+    repeats: int = 1,
 ) -> Mix:
     """The mix of ``docs`` that meets ``targets`` and has ``keep`` times as many tokens as they have.
 
+    No document comes more than ``repeats`` times. Where a target would need more, it is missed by that.
+
     Token counts cover all documents. The values that ``targets`` names have factors of their own, and
     so have the ``most_values`` values with the most tokens of each dimension; all others are raked as
     one, so the cells to rake are bounded.
@@ -207,10 +222,8 @@ def fit_mix(
         cells = named.withColumn(name, F.coalesce("named", F.lit(OTHER))).drop("named")
     table = cells.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).orderBy(*DIMENSIONS).toPandas()
     mix.factors = rake(table, targets or tempered_targets(table))
-    # Raking leaves the weighted tokens as many as there are, whatever the targets.
     weights = np.array([mix.weight(*row) for row in table[list(DIMENSIONS)].itertuples(index=False)])
-    tokens = table["tokens"].to_numpy(float)
-    mix.scale = keep * tokens.sum() / max((tokens * weights).sum(), 1e-12)
+    mix.scale, mix.repeats = _calibrate(table["tokens"].to_numpy(float), weights, keep, repeats), repeats
     return mix
 
 
@@ -225,9 +238,11 @@ def sampled(docs: DataFrame, seed: int = 1) -> DataFrame:
     return docs.withColumn("copies", F.floor(F.col("mix.copies") + draw).cast("int"))
 
 
-def mix_documents(docs: DataFrame, keep: float = 1.0, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, keep: float = 0.9, targets: dict[str, dict[str, float]] | None = None, repeats: int = 1
+) -> DataFrame:
     """The sample of ``docs``, with their columns as they were; a row with several copies comes as often."""
-    mix = fit_mix(docs, keep, targets)
+    mix = fit_mix(docs, keep, targets, repeats=repeats)
     rows = docs.select("doc_id", "text", "lang", "source", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     drawn = sampled(with_mix(rows, mix)).where("copies > 0")
     return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

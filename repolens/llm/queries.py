@@ -43,7 +43,7 @@ def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cell and weight in a mix that lifts small sources, and how often it is in the sample."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
-    drawn = mixing.sampled(mixing.with_mix(docs, mixing.fit_mix(docs)))
+    drawn = mixing.sampled(mixing.with_mix(docs, mixing.fit_mix(docs, keep=1.0, repeats=8)))
     mixed = [F.col(f"mix.{c}").alias(name) for c, name in (("topic", "topic"), ("tokens", "tokens"), ("weight", "weight"), ("copies", "expected"))]
     return drawn.select("doc_id", "source", "lang", *mixed, "copies", (F.col("copies") > 0).alias("kept"))
 

@@ -152,7 +152,7 @@ def test_the_sample_has_the_target_shares(spark, explicit):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(4).checkpoint()
     targets = {"source": {"web": 0.4, "books": 0.4, "rare": 0.2}, "lang": {"en": 0.5, "de": 0.3, "fr": 0.2}, "topic": {}} if explicit else None
     # With room for one value only, explicit targets are still met one by one.
-    mix = mixing.fit_mix(table, targets=targets, topics=2, most_values=1 if explicit else 1_000)
+    mix = mixing.fit_mix(table, 1.0, targets, topics=2, most_values=1 if explicit else 1_000, repeats=100)
     drawn = mixing.sampled(mixing.with_mix(table, mix)).select("source", "lang", "mix.topic", "mix.tokens", "copies").toPandas()
     for name in mixing.DIMENSIONS:
         tokens = drawn.groupby(name)["tokens"].sum()

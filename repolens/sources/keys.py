@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.schema import STORED_KEY
-from repolens.sources.tables import LOAD, loads_of, partition_values, read_loads, read_table
+from repolens.sources.tables import LOAD, kept_in_loads, loads_of, partition_values, read_loads, read_table
 
 
 class StoredKeys:
@@ -20,7 +20,8 @@ class StoredKeys:
 
     ``folder`` holds them and can be built again at any time: ``catch_up`` adds the loads of the table
     that it lacks, whoever appended them. Keys that a broken run has added already are added again,
-    which changes no answer. Another number of ``buckets`` starts an index of its own.
+    which changes no answer. Another number of ``buckets`` starts an index of its own. A table that isn't
+    kept in loads can't be indexed; its keys are read from the table itself.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str, also_stored: tuple[str, ...] = (), buckets: int = 64):
@@ -52,8 +53,10 @@ class StoredKeys:
 
     def among(self, buckets: Iterable[int], but: str | None = None) -> DataFrame | None:
         """Stored keys with ids of the given folders, except those of the load ``but``; None if none were ever stored."""
+        whole = None if kept_in_loads(self.spark, self.table) else read_table(self.spark, self.table, STORED_KEY)
         if not partition_values(self.spark, self.keys, "bucket"):
-            return None
+            return whole
         schema = f"id BIGINT, owner STRING, {LOAD} STRING, bucket INT"
         keys = self.spark.read.schema(schema).parquet(self.keys).where(F.col("bucket").isin(sorted(buckets)))
-        return (keys if but is None else keys.where(F.col(LOAD) != but)).select(*STORED_KEY)
+        keys = (keys if but is None else keys.where(F.col(LOAD) != but)).select(*STORED_KEY)
+        return keys if whole is None else keys.unionByName(whole)

@@ -89,12 +89,23 @@ def append_or_create(df: DataFrame, table: str, columns=None) -> None:
 LOAD = "load"
 
 
+def kept_in_loads(spark: SparkSession, table: str) -> bool:
+    """Whether a table is partitioned by load, or doesn't exist yet."""
+    if _is_path(table) and partition_values(spark, table, LOAD):
+        return True
+    return not table_exists(spark, table) or LOAD in read_table(spark, table).columns
+
+
 def append_load(df: DataFrame, table: str, load: str) -> None:
     """Append ``df`` to ``table`` as part of the load ``load``, creating the table on first write.
 
     The table is partitioned by load, so that readers can tell what was appended since they last
-    looked, and a load that broke off can be completed.
+    looked, and a load that broke off can be completed. A table that exists without such partitions
+    keeps its layout and just gets the rows.
     """
+    if not kept_in_loads(df.sparkSession, table):
+        append_or_create(df, table)
+        return
     if not _is_path(table) and not table_exists(df.sparkSession, table):
         df.withColumn(LOAD, F.lit(load)).hint("rebalance").write.partitionBy(LOAD).saveAsTable(table)
     elif _is_path(table):
@@ -105,10 +116,10 @@ def append_load(df: DataFrame, table: str, load: str) -> None:
 
 
 def loads_of(spark: SparkSession, table: str) -> set[str]:
-    """Names of the loads of a table, from its partitions alone; none if the table doesn't exist."""
+    """Names of the loads of a table, from its partitions alone; none if it doesn't exist or isn't kept in loads."""
     if _is_path(table):
         return set(partition_values(spark, table, LOAD))
-    if not table_exists(spark, table):
+    if not table_exists(spark, table) or LOAD not in read_table(spark, table).columns:
         return set()
     return {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 

@@ -121,6 +121,16 @@ def test_a_refresh_reads_appended_rows_only_and_equals_a_full_one(spark, tmp_fol
     assert loads_of(spark, table) == {"load-0", "load-1", "load-2"}
 
 
+def test_a_table_without_loads_keeps_its_layout(spark, tmp_folder):
+    topic, table = f"{tmp_folder}/topic", f"{tmp_folder}/table"
+    _rows(spark, [1, 2]).write.parquet(table)
+    write_delivery(spark, topic, "d0", message_rows([[record(1), record(3)]]))
+    for run in range(2):
+        stream = read_message_stream(spark, f"{topic}/*/*.parquet")
+        start_ingest(stream, table, f"{tmp_folder}/ckpt-{run}", trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r["id"] for r in spark.read.parquet(table).collect()) == [1, 2, 3] and not loads_of(spark, table)
+
+
 def test_catalog_tables_are_kept_in_loads_too(spark, tmp_folder):
     name = f"repositories_{os.path.basename(tmp_folder).replace('-', '_')}"
     append_load(_rows(spark, [1, 2]), name, "one")

@@ -5,7 +5,8 @@ The folder holds one Parquet file per table (``<name>.parquet``): ``org_lines``,
 write tables write under a fresh folder of the session's checkpoint directory and return
 a DataFrame of what they wrote or computed. Ingest jobs treat ``repo_catalog`` as the
 read-only base of the repository table and append new rows to a folder beside it, so
-the stored rows are never copied.
+the stored rows aren't copied. Only jobs that return or report on the whole table start it with
+a copy of the stored rows.
 """
 
 from __future__ import annotations

@@ -1,11 +1,17 @@
 """Language-model scores of whole texts by a probabilistic suffix tree over words.
 
-The model predicts each word from the longest context it has kept. Contexts of one and two words
-are kept if what follows them differs from what follows their shorter suffix by more than chance
-would explain; their distributions are smoothed with that suffix's. Frequent words are symbols of
-their own. All others share a symbol for each last byte, which tells words, punctuation and mark-up
-apart, and have their own probability within it. So contexts stay bounded, while the counts of
-single words cover the whole vocabulary and grow with the corpus.
+The tree predicts each word from the longest context it has kept. It grows from single words: a
+context is tested if its shorter suffix was kept and it occurs often enough, and it is kept if what
+follows it diverges from what follows that suffix. Its distribution is smoothed with the suffix's.
+Words that occur often are symbols of their own. All others share a symbol for each last byte, which
+tells words, punctuation and mark-up apart, and have their own probability within it. Both thresholds
+are counts, so that symbols, contexts and their lengths grow with the corpus.
+
+The tree is a table of word sequences. A sequence's ``value`` is what it adds to a text's log10
+probability by single words: the change from the shorter context's prediction to its own. Along a
+word's contexts these changes add up to its probability in the longest state that was kept, so a text's
+score is a sum over its sequences. Tasks keep the values of frequent sequences at hand, in memory of
+fixed size. The others are joined.
 """
 
 from __future__ import annotations
@@ -13,10 +19,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -25,38 +32,42 @@ from repolens.sources.tables import checkpoint_root
 
 
 #: Texts whose tokens are looked at together.
-TEXTS = 500
+TEXTS = 1_000
+#: Symbols for frequent words that aren't at hand: as many as there are values of so many bits of their hashes.
+SLOT_BITS = 26
 
 
 @dataclass
 class Vocabulary:
     """Word counts of the training texts, and the tables of bounded size that tasks get.
 
-    A word's place in ``counts`` and ``symbols`` is its own if it is frequent; behind these come a
-    place for each last byte of all others, and one for the end of a text.
+    A token's place is a number below ``len(hashes)`` for words at hand. Behind these come a place for
+    each last byte of rare words, one for the end of a text, and those of other frequent words.
     """
 
     words: DataFrame | None  # all words by hash, with their counts
-    hashes: np.ndarray  # of the frequent words
-    counts: np.ndarray
-    symbols: np.ndarray
-    own: int  # words that are symbols of their own; then 256 last bytes and the end
+    hashes: np.ndarray  # of the words at hand
+    counts: np.ndarray  # by place, up to the end's
+    symbols: np.ndarray  # by place, up to the end's: the place itself or that of the last byte
+    slots: np.ndarray  # bits: which slots hold frequent words that aren't at hand
+    often: int  # occurrences from which on a word is a symbol of its own
     tokens: int
     distinct: int
-    sizes: np.ndarray  # by symbol, log10 of the mass that its words share
 
     @property
     def end(self) -> int:
-        return self.own + 256
+        return len(self.hashes) + 256
 
 
 @dataclass
 class Tree:
-    """Contexts that were kept: a state for every context of one and of two words, and its predictions."""
+    """Values of word sequences, and the bounded tables by which tasks find them."""
 
-    singles: np.ndarray  # state after each symbol
-    pairs: np.ndarray  # state after each two symbols, -1 if that of the last one holds
-    table: np.ndarray  # log10 probability of each symbol in each state
+    values: DataFrame | None  # key, value
+    keys: np.ndarray  # of the values at hand, each in the place that its last bits name
+    known: np.ndarray
+    others: np.ndarray  # bits: which keys may have a value that isn't at hand
+    longest: int  # words in a sequence
 
 
 def _signed(word: bytes) -> int:
@@ -88,35 +99,45 @@ def _frequent(words: DataFrame, most: int) -> pd.DataFrame:
     return words.where(size >= int(taken["size"].min())).toPandas().sort_values("word")
 
 
-def fit_vocabulary(docs: DataFrame, text: str = "text", own: int = 500, frequent: int = 1 << 17) -> Vocabulary:
+def _bits(keys: DataFrame, bits: int) -> np.ndarray:
+    """A bit for each value of the last ``bits`` bits of column ``key``, set if it occurs; at most ``2 ** bits / 8`` bytes."""
+    last = F.col("key").bitwiseAND((1 << bits) - 1)
+    bit = F.expr("shiftleft(1L, CAST(key & 63 AS INT))")
+    rows = keys.groupBy(F.shiftright(last, 6).alias("at")).agg(F.bit_or(bit).alias("set")).toPandas()
+    table = np.zeros(1 << (bits - 6), np.int64)
+    table[rows["at"].to_numpy(np.int64)] = rows["set"].to_numpy(np.int64)
+    return table
+
+
+def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bits of ``keys`` are set."""
+    return (table[(keys >> 6) & (len(table) - 1)] >> (keys & 63)) & 1 == 1
+
+
+def fit_vocabulary(docs: DataFrame, text: str = "text", often: int = 50, frequent: int = 1 << 17) -> Vocabulary:
     """Count the words of all ``docs``; null texts count as empty.
 
-    ``own`` words are symbols, and the counts of ``frequent`` words are kept at hand. All others are
-    joined when they are needed.
+    Words that occur ``often`` are symbols of their own. The counts of ``frequent`` words are kept at
+    hand, which bounds memory only: all others are joined when they are needed.
     """
     checkpoint_root(docs.sparkSession)
     words = count_words(docs, text).checkpoint()
     table = _frequent(words, frequent)
     last, n = table["last"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
-    top = np.lexsort((table["word"], -n))[:own]
-    symbols = own + last
-    symbols[top] = np.arange(len(top))
-    sums = words.groupBy("last").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().set_index("last")
-    mass = np.zeros((2, 256))
-    mass[0, sums.index], mass[1, sums.index] = sums["n"], sums["words"]
+    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = docs.count()
-    tokens, distinct = int(mass[0].sum()) + ends, int(mass[1].sum()) + (ends > 0)
-    np.subtract.at(mass[0], last[top], n[top])
-    np.subtract.at(mass[1], last[top], 1)
+    far = words.where(F.col("n") >= often)
+    if len(n):  # All words as frequent as the rarest of these are at hand.
+        far = far.where(F.col("n") < int(n.min()))
     return Vocabulary(
         words=words,
         hashes=table["word"].to_numpy(np.int64),
         counts=np.concatenate([n, np.zeros(256, np.int64), [ends]]),
-        symbols=np.concatenate([symbols, np.arange(own, own + 257)]),
-        own=own,
-        tokens=tokens,
-        distinct=distinct,
-        sizes=np.concatenate([np.zeros(own), np.log10(mass.sum(0) + 1), [0.0]]),
+        symbols=np.concatenate([np.where(n >= often, np.arange(len(n)), len(n) + last), len(n) + np.arange(257)]),
+        slots=_bits(far.select(F.col("word").alias("key")), SLOT_BITS),
+        often=often,
+        tokens=sums[0] + ends,
+        distinct=sums[1] + (ends > 0),
     )
 
 
@@ -126,14 +147,23 @@ class _Places(dict):
     def __init__(self, vocabulary: Vocabulary, limit: int = 300_000):
         super().__init__()
         self.known = {number: i for i, number in enumerate(vocabulary.hashes.tolist())}
-        self.frequent, self.limit = len(self.known), limit
+        self.frequent, self.slots, self.limit = len(self.known), vocabulary.slots, limit
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
             self.clear()
-        value = self[word] = self.known.get(_signed(word), self.frequent + word[-1]) if word else self.frequent + 256
+        value = self[word] = self._find(word)
         return value
 
+    def _find(self, word: bytes) -> int:
+        if not word:
+            return self.frequent + 256
+        number = _signed(word)
+        if number in self.known:
+            return self.known[number]
+        slot = number & (1 << SLOT_BITS) - 1
+        return self.frequent + (257 + slot if int(self.slots[slot >> 6]) >> (slot & 63) & 1 else word[-1])
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Each row of ``docs`` without its text, in a struct ``row``, with the ``places`` of its tokens.
@@ -162,70 +192,127 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     return rows.select("number", "row", "own.*").checkpoint()
 
 
-def _states(line: np.ndarray, end: int, singles: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The state before each symbol of a line of texts, each closed by an end."""
-    before = np.concatenate([[end], line[:-1]])
-    earlier = np.concatenate([[end], before[:-1]])
-    # A text's first word has only the end before it.
-    longer = np.where(before == end, -1, pairs[earlier * (end + 1) + before])
-    return np.where(longer >= 0, longer, singles[before])
+def _symbols(places: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Symbols of tokens by their places; frequent words that aren't at hand keep theirs."""
+    return np.where(places > vocabulary.end, places, vocabulary.symbols[np.minimum(places, vocabulary.end)]).astype(np.int64)
 
 
-def _count_next(encoded: DataFrame, vocabulary: Vocabulary, singles: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """How often each symbol follows each state over all texts; states and symbols are bounded."""
-    width, states = vocabulary.end + 1, int(max(singles.max(), pairs.max())) + 1
-    symbols = vocabulary.symbols
+def _key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of the sequences that begin with ``context`` and end with ``suffix``: XXH64 of both keys, as ``xxhash64`` gives."""
+    first, second, third = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+    fourth, fifth = np.uint64(0x85EBCA77C2B2AE63), np.uint64(0x27D4EB2F165667C5)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(states * width, np.int64)
-        for batch in batches:
-            for i in range(0, len(batch), TEXTS):
-                line = symbols[np.concatenate(batch["places"].iloc[i : i + TEXTS].to_list())]
-                total += np.bincount(_states(line, width - 1, singles, pairs) * width + line, minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "n": total[cells]})
+    def turn(value: np.ndarray, by: int) -> np.ndarray:
+        return value << np.uint64(by) | value >> np.uint64(64 - by)
+
+    seed = np.full(len(context), 42, np.uint64)
+    for part in (context, suffix):
+        value = (seed + fifth + np.uint64(8)) ^ turn(part.view(np.uint64) * second, 31) * first
+        value = turn(value, 27) * first + fourth
+        value = (value ^ value >> np.uint64(33)) * second
+        value = (value ^ value >> np.uint64(29)) * third
+        seed = value ^ value >> np.uint64(32)
+    return seed.view(np.int64)
 
-    rows = encoded.select("places").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(states * width)
-    total[rows["cell"]] = rows["n"]
-    return total.reshape(states, width)
 
+def _sequences(line: np.ndarray, end: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from two words on: where in ``line`` sequences end, and keys of their contexts and suffixes.
+
+    ``line`` holds texts, each closed by an end. A text's first word has the end before it, and no
+    sequence reaches further back.
+    """
+    keys, at = np.concatenate([[end], line]), np.arange(len(line))
+    inside = np.ones(len(line), bool)
+    for length in range(2, longest + 1):
+        if length > 2:  # All words between the first and the last lie in one text.
+            at = at[1:]
+            inside = inside[1:] & inside[:-1] if length > 3 else line[:-1] != end
+        yield at[inside], keys[:-1][inside], keys[1:][inside]
+        if length < longest:
+            keys = _key(keys[:-1], keys[1:])
 
-def _differs(counts: np.ndarray, parent: np.ndarray) -> bool:
-    """Whether counts diverge from the parent's distribution by more than chance (likelihood-ratio test)."""
-    seen = counts > 0
-    total, free = counts.sum(), max(int(seen.sum()) - 1, 1)
-    divergence = (counts[seen] * np.log(counts[seen] / total / parent[seen])).sum()
-    return 2 * divergence > free + 3 * np.sqrt(2 * free)
 
+def _count_sequences(encoded: DataFrame, vocabulary: Vocabulary, length: int, least: int, within: list[np.ndarray]) -> DataFrame:
+    """``context``, ``suffix`` and count ``n`` of all sequences of ``length`` words that occur ``least`` times.
 
-def fit_tree(encoded: DataFrame, vocabulary: Vocabulary, contexts: int = 2_000, smoothing: float = 50.0) -> Tree:
+    ``within`` holds bits of the contexts and of the suffixes to look at; a few others may pass.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), TEXTS):
+                line = _symbols(np.concatenate(batch["places"].iloc[i : i + TEXTS].to_list()), vocabulary)
+                *_, (_, context, suffix) = _sequences(line, vocabulary.end, length)
+                if within:
+                    both = _has(within[0], context) & _has(within[1], suffix)
+                    context, suffix = context[both], suffix[both]
+                _, first, n = np.unique(_key(context, suffix), return_index=True, return_counts=True)
+                yield pd.DataFrame({"context": context[first], "suffix": suffix[first], "n": n})
+
+    counted = encoded.select("places").mapInPandas(count, "context long, suffix long, n long")
+    return counted.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def _single_symbols(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    """``key``, count ``n`` and probability ``p`` of every symbol without any context."""
+    end, often = vocabulary.end, vocabulary.often
+    slot = F.col("word").bitwiseAND((1 << SLOT_BITS) - 1) + end + 1
+    at_hand = spark.createDataFrame(pd.DataFrame({"word": vocabulary.hashes, "place": np.arange(len(vocabulary.hashes))}), "word long, place long")
+    symbol = F.when(F.col("n") < often, F.col("last") + end - 256).otherwise(F.coalesce("place", slot))
+    words = vocabulary.words.join(at_hand, "word", "left").select(symbol.alias("key"), "n")
+    ends = spark.createDataFrame([(end, int(vocabulary.counts[-1]))], "key long, n long")
+    mass = (F.sum("n") + F.count("*")) / float(vocabulary.tokens + vocabulary.distinct + 1)
+    return words.union(ends).groupBy("key").agg(F.sum("n").alias("n"), mass.alias("p"))
+
+
+def _diverging(counted: DataFrame, shorter: DataFrame, noise: int, gain: float) -> DataFrame:
+    """Sequences of the contexts that pass the divergence test, with their probabilities and values.
+
+    Each count is lowered by ``noise``. What that leaves over goes to the shorter context's prediction.
+    A context passes if the lowered counts still predict what follows it better than the shorter one
+    does: by a factor of ``10 ** gain`` over all its occurrences.
+    """
+    same = Window.partitionBy("context")
+    rows = counted.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("before")), "suffix")
+    rows = rows.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+    rows = rows.withColumn("left", F.greatest(F.col("total") - F.sum(F.col("n") - noise).over(same), F.lit(1)) / F.col("total"))
+    rows = rows.withColumn("p", (F.col("n") - noise) / F.col("total") + F.col("left") * F.col("before"))
+    better = F.sum(F.col("n") * F.log10(F.col("p") / F.col("before"))).over(same)
+    others = (F.col("total") - F.sum("n").over(same)) * F.log10("left")
+    return rows.withColumn("gain", better + others).where(F.col("gain") > gain).select(
+        F.xxhash64("context", "suffix").alias("key"), "context", "n", "total", "p", F.log10("left").alias("rest"),
+        (F.log10(F.col("p") / F.col("before")) - F.log10("left")).alias("value"),
+    )
+
+
+def fit_tree(
+    encoded: DataFrame, vocabulary: Vocabulary, longest: int = 4, noise: int = 2, gain: float = 2.0, at_hand: int = 1 << 19
+) -> Tree:
     """Keep the contexts that tell something about the next word, by all ``encoded`` training texts.
 
-    ``contexts`` bounds the two-word contexts: the most frequent are tested. ``smoothing`` is the
-    weight of a shorter context's distribution, in words.
+    Sequences have up to ``longest`` words, contexts one less. See `_diverging` for ``noise`` and ``gain``.
+    ``at_hand``, a power of two, bounds the table of values that each task holds, not the tree.
     """
-    width = vocabulary.end + 1
-    none = np.full(width * width, -1)
-    after = _count_next(encoded, replace(vocabulary, words=None), np.arange(width), none)
-    root = (after.sum(0) + 1) / (after.sum() + width)
-    kept = [c for c in range(width) if after[c].sum() and _differs(after[c], root)]
-    distributions = [root, *((after[c] + smoothing * root) / (after[c].sum() + smoothing) for c in kept)]
-    singles = np.zeros(width, np.int64)
-    singles[kept] = 1 + np.arange(len(kept))
-    # No context reaches over the end of a text.
-    often = np.where(np.arange(width) == vocabulary.end, 0, after).ravel()
-    often = [c for c in np.argsort(-often, kind="stable")[:contexts] if often[c] > smoothing]
-    pairs = none.copy()
-    if often:
-        tested = none.copy()
-        tested[often] = width + np.arange(len(often))
-        for counts, context in zip(_count_next(encoded, replace(vocabulary, words=None), np.arange(width), tested)[width:], often):
-            parent = distributions[singles[context % width]]
-            if counts.sum() and _differs(counts, parent):
-                pairs[context] = len(distributions)
-                distributions.append((counts + smoothing * parent) / (counts.sum() + smoothing))
-    return Tree(singles, pairs, np.log10(np.stack(distributions)).astype(np.float32))
+    small = replace(vocabulary, words=None)
+    shorter, within, levels = _single_symbols(encoded.sparkSession, vocabulary).checkpoint(), [], []
+    for length in range(2, longest + 1):
+        kept = _diverging(_count_sequences(encoded, small, length, noise + 1, within), shorter, noise, gain).checkpoint()
+        levels.append(kept)
+        contexts = kept.where(F.col("n") >= vocabulary.often)
+        if length == longest or contexts.isEmpty():
+            break
+        within, shorter = [_bits(contexts, 26), _bits(kept, 26)], kept
+    rests = [k.groupBy(F.col("context").alias("key")).agg(F.max("total").alias("n"), F.max("rest").alias("value")) for k in levels]
+    parts = reduce(DataFrame.union, [*(k.select("key", "n", "value") for k in levels), *rests])
+    values = parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value")).checkpoint()
+    place = F.col("key").bitwiseAND(at_hand - 1)
+    first = values.groupBy(place.alias("place")).agg(F.max(F.struct("n", "key", "value")).alias("first")).select("place", "first.key", "first.value")
+    first = first.checkpoint()
+    table = first.toPandas()
+    keys, known = np.full(at_hand, -1), np.zeros(at_hand)
+    keys[table["place"]], known[table["place"]] = table["key"], table["value"]
+    others = values.join(first.select("key"), "key", "left_anti").select("key", "value")
+    return Tree(others, keys, known, _bits(others, 26), 1 + len(levels))
 
 
 def score(encoded: DataFrame, vocabulary: Vocabulary, tree: Tree) -> DataFrame:
@@ -236,32 +323,44 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, tree: Tree) -> DataFrame:
     one added to each count; ``score`` is the tree's. Null texts count as empty; repeated rows get
     equal scores.
     """
-    small = replace(vocabulary, words=None)
+    small, bounded = replace(vocabulary, words=None), replace(tree, values=None)
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double")
+    @F.pandas_udf("n_tokens long, n_known long, base double, tree double, others array<long>")
     def look(texts: pd.Series) -> pd.DataFrame:
         parts = []
         for i in range(0, len(texts), TEXTS):
             place = np.concatenate(texts.iloc[i : i + TEXTS].to_list())
-            line = small.symbols[place]
-            n = small.counts[place]
-            logs = np.log10(n + 1.0)
-            own = tree.table[_states(line, small.end, tree.singles, tree.pairs), line] - small.sizes[line]
-            own += np.where((line >= small.own) & (line < small.end), logs, 0.0)
-            ends = np.flatnonzero(line == small.end)
+            line = _symbols(place, small)
+            n = np.where(place < len(small.hashes), small.counts[np.minimum(place, small.end)], 0)
+            ends = np.flatnonzero(place == small.end)
+            n[ends] = small.counts[-1]
+            own, far = np.zeros(len(line)), []
+            sequences = ((at, _key(context, suffix)) for at, context, suffix in _sequences(line, small.end, bounded.longest))
+            for at, keys in ((np.arange(len(line)), line), *sequences):
+                place = keys & (len(bounded.keys) - 1)
+                found = bounded.keys[place] == keys
+                own[at[found]] += bounded.known[place[found]]
+                at, keys = at[~found], keys[~found]
+                may = _has(bounded.others, keys)
+                far.append((at[may], keys[may]))
+            at, keys = (np.concatenate(part) for part in zip(*far))
+            order = np.argsort(at, kind="stable")
             starts = np.concatenate([[0], ends[:-1] + 1]).astype(int)
-            sums = [np.add.reduceat(v, starts) for v in ((n > 0).astype(np.int64), logs, own)]
-            parts.append(pd.DataFrame(dict(zip(("n_tokens", "n_known", "base", "score"), (ends - starts + 1, *sums)))))
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base", "score"])
-
-    rare = encoded.select("number", F.explode("rare").alias("word")).join(vocabulary.words.select("word", "n"), "word", "left")
-    rare = rare.groupBy("number").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more"), F.count("n").alias("known"))
-    more = F.coalesce("more", F.lit(0.0))
+            sums = [np.add.reduceat(v, starts) for v in ((n > 0).astype(np.int64), np.log10(n + 1.0), own)]
+            lists = np.split(keys[order], np.searchsorted(at[order], starts[1:]))
+            parts.append(pd.DataFrame(dict(zip(("n_tokens", "n_known", "base", "tree", "others"), (ends - starts + 1, *sums, lists)))))
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base", "tree", "others"])
+
+    looked = encoded.select("number", "row", look("places").alias("own")).select("number", "row", "own.*").checkpoint()
+    rare = encoded.select("number", F.explode("rare").alias("word")).join(vocabulary.words.select("word", "n"), "word")
+    rare = rare.groupBy("number").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("more"), F.count("n").alias("known"))
+    far = looked.select("number", F.explode("others").alias("key")).join(tree.values, "key").groupBy("number").agg(F.sum("value").alias("far"))
     unit = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
-    return encoded.select("number", "row", look("places").alias("own")).join(rare, "number", "left").select(
+    base = F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * unit
+    return looked.join(rare, "number", "left").join(far, "number", "left").select(
         "row",
-        "own.n_tokens",
-        (F.col("own.n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("own.base") + more - F.col("own.n_tokens") * unit).alias("base_score"),
-        (F.col("own.score") + more).alias("score"),
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        base.alias("base_score"),
+        (base + F.col("tree") + F.coalesce("far", F.lit(0.0))).alias("score"),
     )

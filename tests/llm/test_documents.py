@@ -202,7 +202,7 @@ def test_cuts_cost_no_more_than_any_others():
 
 
 def test_language_model_counts_and_scores(spark, docs):
-    words = suffix_tree.fit_vocabulary(docs, own=20, frequent=50)
+    words = suffix_tree.fit_vocabulary(docs, often=20, frequent=50)
     encoded = suffix_tree.encode(docs, words)
     scored = suffix_tree.score(encoded, words, suffix_tree.fit_tree(encoded, words)).select("row.doc_id", "*").collect()
     tokens = {r["doc_id"]: [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")] + [None] for r in docs.collect()}

@@ -23,6 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -96,16 +97,16 @@ def _frequent(words: DataFrame, most: int) -> pd.DataFrame:
     taken = steps[steps["words"].cumsum() <= most]
     if not len(taken):
         return pd.DataFrame({"word": [], "last": [], "n": []}).astype("int64")
-    return words.where(size >= int(taken["size"].min())).toPandas().sort_values("word")
+    return words.where(size >= int(taken["size"].min())).toArrow().to_pandas().sort_values("word")
 
 
 def _bits(keys: DataFrame, bits: int) -> np.ndarray:
     """A bit for each value of the last ``bits`` bits of column ``key``, set if it occurs; at most ``2 ** bits / 8`` bytes."""
     last = F.col("key").bitwiseAND((1 << bits) - 1)
     bit = F.expr("shiftleft(1L, CAST(key & 63 AS INT))")
-    rows = keys.groupBy(F.shiftright(last, 6).alias("at")).agg(F.bit_or(bit).alias("set")).toPandas()
+    rows = keys.groupBy(F.shiftright(last, 6).alias("at")).agg(F.bit_or(bit).alias("set")).toArrow()
     table = np.zeros(1 << (bits - 6), np.int64)
-    table[rows["at"].to_numpy(np.int64)] = rows["set"].to_numpy(np.int64)
+    table[rows["at"].to_numpy()] = rows["set"].to_numpy()
     return table
 
 
@@ -114,7 +115,7 @@ def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[(keys >> 6) & (len(table) - 1)] >> (keys & 63)) & 1 == 1
 
 
-def fit_vocabulary(docs: DataFrame, text: str = "text", often: int = 50, frequent: int = 1 << 17) -> Vocabulary:
+def fit_vocabulary(docs: DataFrame, text: str = "text", often: int = 200, frequent: int = 1 << 17) -> Vocabulary:
     """Count the words of all ``docs``; null texts count as empty.
 
     Words that occur ``often`` are symbols of their own. The counts of ``frequent`` words are kept at
@@ -257,9 +258,9 @@ def _single_symbols(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     """``key``, count ``n`` and probability ``p`` of every symbol without any context."""
     end, often = vocabulary.end, vocabulary.often
     slot = F.col("word").bitwiseAND((1 << SLOT_BITS) - 1) + end + 1
-    at_hand = spark.createDataFrame(pd.DataFrame({"word": vocabulary.hashes, "place": np.arange(len(vocabulary.hashes))}), "word long, place long")
+    at_hand = spark.createDataFrame(pa.table({"word": vocabulary.hashes, "place": np.arange(len(vocabulary.hashes))}))
     symbol = F.when(F.col("n") < often, F.col("last") + end - 256).otherwise(F.coalesce("place", slot))
-    words = vocabulary.words.join(at_hand, "word", "left").select(symbol.alias("key"), "n")
+    words = vocabulary.words.join(F.broadcast(at_hand), "word", "left").select(symbol.alias("key"), "n")
     ends = spark.createDataFrame([(end, int(vocabulary.counts[-1]))], "key long, n long")
     mass = (F.sum("n") + F.count("*")) / float(vocabulary.tokens + vocabulary.distinct + 1)
     return words.union(ends).groupBy("key").agg(F.sum("n").alias("n"), mass.alias("p"))
@@ -305,12 +306,11 @@ def fit_tree(
     rests = [k.groupBy(F.col("context").alias("key")).agg(F.max("total").alias("n"), F.max("rest").alias("value")) for k in levels]
     parts = reduce(DataFrame.union, [*(k.select("key", "n", "value") for k in levels), *rests])
     values = parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value")).checkpoint()
-    place = F.col("key").bitwiseAND(at_hand - 1)
-    first = values.groupBy(place.alias("place")).agg(F.max(F.struct("n", "key", "value")).alias("first")).select("place", "first.key", "first.value")
+    first = values.groupBy(F.col("key").bitwiseAND(at_hand - 1).alias("place")).agg(F.max(F.struct("n", "key", "value")).alias("first")).select("place", "first.key", "first.value")
     first = first.checkpoint()
-    table = first.toPandas()
+    table = first.toArrow()
     keys, known = np.full(at_hand, -1), np.zeros(at_hand)
-    keys[table["place"]], known[table["place"]] = table["key"], table["value"]
+    place, keys[place], known[place] = (table[c].to_numpy() for c in ("place", "key", "value"))
     others = values.join(first.select("key"), "key", "left_anti").select("key", "value")
     return Tree(others, keys, known, _bits(others, 26), 1 + len(levels))
 

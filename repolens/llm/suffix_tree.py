@@ -33,7 +33,7 @@ from repolens.sources.tables import checkpoint_root
 
 
 #: Texts whose tokens are looked at together.
-TEXTS = 1_000
+TEXTS = 2_000
 #: Symbols for frequent words that aren't at hand: as many as there are values of so many bits of their hashes.
 SLOT_BITS = 26
 
@@ -67,7 +67,7 @@ class Tree:
     values: DataFrame | None  # key, value
     keys: np.ndarray  # of the values at hand, each in the place that its last bits name
     known: np.ndarray
-    others: np.ndarray  # bits: which keys may have a value that isn't at hand
+    may: np.ndarray  # bits: which keys may have a value
     longest: int  # words in a sequence
 
 
@@ -90,14 +90,13 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
 
 
-def _frequent(words: DataFrame, most: int) -> pd.DataFrame:
-    """The most frequent words, at most ``most``: all whose count is above a common bound."""
+def _frequent(table: DataFrame, most: int) -> pd.DataFrame:
+    """The rows with the largest ``n``, at most ``most``: all whose count is above a common bound, rarest first."""
     size = F.floor(F.log2("n") * 16).cast("int")
-    steps = words.groupBy(size.alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).toPandas()
-    taken = steps[steps["words"].cumsum() <= most]
-    if not len(taken):
-        return pd.DataFrame({"word": [], "last": [], "n": []}).astype("int64")
-    return words.where(size >= int(taken["size"].min())).toArrow().to_pandas().sort_values("word")
+    steps = table.groupBy(size.alias("size")).agg(F.count("*").alias("rows")).orderBy(F.desc("size")).toPandas()
+    taken = steps[steps["rows"].cumsum() <= most]
+    bound = int(taken["size"].min()) if len(taken) else None
+    return table.where(F.lit(False) if bound is None else size >= bound).toArrow().to_pandas().sort_values("n")
 
 
 def _bits(keys: DataFrame, bits: int) -> np.ndarray:
@@ -247,7 +246,10 @@ def _count_sequences(encoded: DataFrame, vocabulary: Vocabulary, length: int, le
                 if within:
                     both = _has(within[0], context) & _has(within[1], suffix)
                     context, suffix = context[both], suffix[both]
-                _, first, n = np.unique(_key(context, suffix), return_index=True, return_counts=True)
+                order = np.lexsort((suffix, context))  # Equal contexts in a row take less space in the shuffle.
+                context, suffix = context[order], suffix[order]
+                first = np.flatnonzero(np.concatenate([[True], (np.diff(context) != 0) | (np.diff(suffix) != 0)])[: len(context)])
+                n = np.diff(np.append(first, len(context)))
                 yield pd.DataFrame({"context": context[first], "suffix": suffix[first], "n": n})
 
     counted = encoded.select("places").mapInPandas(count, "context long, suffix long, n long")
@@ -266,8 +268,8 @@ def _single_symbols(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     return words.union(ends).groupBy("key").agg(F.sum("n").alias("n"), mass.alias("p"))
 
 
-def _diverging(counted: DataFrame, shorter: DataFrame, noise: int, gain: float) -> DataFrame:
-    """Sequences of the contexts that pass the divergence test, with their probabilities and values.
+def _diverging(counted: DataFrame, shorter: DataFrame, contexts: DataFrame, noise: int, gain: float) -> DataFrame:
+    """Sequences of those ``contexts`` that pass the divergence test, with their probabilities and values.
 
     Each count is lowered by ``noise``. What that leaves over goes to the shorter context's prediction.
     A context passes if the lowered counts still predict what follows it better than the shorter one
@@ -275,7 +277,7 @@ def _diverging(counted: DataFrame, shorter: DataFrame, noise: int, gain: float)
     """
     same = Window.partitionBy("context")
     rows = counted.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("before")), "suffix")
-    rows = rows.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+    rows = rows.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
     rows = rows.withColumn("left", F.greatest(F.col("total") - F.sum(F.col("n") - noise).over(same), F.lit(1)) / F.col("total"))
     rows = rows.withColumn("p", (F.col("n") - noise) / F.col("total") + F.col("left") * F.col("before"))
     better = F.sum(F.col("n") * F.log10(F.col("p") / F.col("before"))).over(same)
@@ -287,7 +289,7 @@ def _diverging(counted: DataFrame, shorter: DataFrame, noise: int, gain: float)
 
 
 def fit_tree(
-    encoded: DataFrame, vocabulary: Vocabulary, longest: int = 4, noise: int = 2, gain: float = 2.0, at_hand: int = 1 << 19
+    encoded: DataFrame, vocabulary: Vocabulary, longest: int = 4, noise: int = 2, gain: float = 2.0, at_hand: int = 1 << 20
 ) -> Tree:
     """Keep the contexts that tell something about the next word, by all ``encoded`` training texts.
 
@@ -295,9 +297,11 @@ def fit_tree(
     ``at_hand``, a power of two, bounds the table of values that each task holds, not the tree.
     """
     small = replace(vocabulary, words=None)
-    shorter, within, levels = _single_symbols(encoded.sparkSession, vocabulary).checkpoint(), [], []
+    shorter = contexts = _single_symbols(encoded.sparkSession, vocabulary).checkpoint()
+    within, levels = [], []
     for length in range(2, longest + 1):
-        kept = _diverging(_count_sequences(encoded, small, length, noise + 1, within), shorter, noise, gain).checkpoint()
+        counted = _count_sequences(encoded, small, length, noise + 1, within)
+        kept = _diverging(counted, shorter, contexts, noise, gain).checkpoint()
         levels.append(kept)
         contexts = kept.where(F.col("n") >= vocabulary.often)
         if length == longest or contexts.isEmpty():
@@ -306,13 +310,11 @@ def fit_tree(
     rests = [k.groupBy(F.col("context").alias("key")).agg(F.max("total").alias("n"), F.max("rest").alias("value")) for k in levels]
     parts = reduce(DataFrame.union, [*(k.select("key", "n", "value") for k in levels), *rests])
     values = parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value")).checkpoint()
-    first = values.groupBy(F.col("key").bitwiseAND(at_hand - 1).alias("place")).agg(F.max(F.struct("n", "key", "value")).alias("first")).select("place", "first.key", "first.value")
-    first = first.checkpoint()
-    table = first.toArrow()
+    table = _frequent(values, at_hand // 2)
     keys, known = np.full(at_hand, -1), np.zeros(at_hand)
-    place, keys[place], known[place] = (table[c].to_numpy() for c in ("place", "key", "value"))
-    others = values.join(first.select("key"), "key", "left_anti").select("key", "value")
-    return Tree(others, keys, known, _bits(others, 26), 1 + len(levels))
+    place = table["key"].to_numpy(np.int64) & (at_hand - 1)
+    keys[place], known[place] = table["key"], table["value"]  # The most frequent one of a place comes last and stays.
+    return Tree(values.select("key", "value"), keys, known, _bits(values, 26), 1 + len(levels))
 
 
 def score(encoded: DataFrame, vocabulary: Vocabulary, tree: Tree) -> DataFrame:
@@ -341,8 +343,8 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, tree: Tree) -> DataFrame:
                 found = bounded.keys[place] == keys
                 own[at[found]] += bounded.known[place[found]]
                 at, keys = at[~found], keys[~found]
-                may = _has(bounded.others, keys)
-                far.append((at[may], keys[may]))
+                others = _has(bounded.may, keys)
+                far.append((at[others], keys[others]))
             at, keys = (np.concatenate(part) for part in zip(*far))
             order = np.argsort(at, kind="stable")
             starts = np.concatenate([[0], ends[:-1] + 1]).astype(int)

@@ -145,8 +145,12 @@ def compaction_files(spark: SparkSession, location: str, target_bytes: int) -> i
     return max(1, math.ceil(path_bytes(spark, location) / target_bytes))
 
 
-def compact_table(spark: SparkSession, name: str, location: str, new_location: str, target_bytes: int = 512 << 20) -> DataFrame:
-    """Rewrite catalog table ``name`` into few large files and switch to them atomically."""
+def compact_table(spark: SparkSession, name: str, location: str, new_location: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite catalog table ``name`` into few large files and switch to them atomically.
+
+    One task writes each file and gets its rows uncompressed, several times ``target_bytes``. Files
+    beyond the size of a Parquet row group or a read split, 128 MB each, would not be read faster.
+    """
     files = compaction_files(spark, location, target_bytes)
     return swap_table_location(spark, name, spark.table(name), new_location, files)
 

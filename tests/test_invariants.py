@@ -180,3 +180,16 @@ def test_compaction_merges_small_files(spark, odd_dir, tmp_folder):
     assert len(before) == 20 and len(after) == 1
     assert compacted.exceptAll(stored).count() == 0 and stored.exceptAll(compacted).count() == 0
     assert spark.read.parquet(f"{tmp_folder}/v0").count() == stored.count()
+
+
+def test_a_large_table_is_compacted_by_several_tasks(spark, odd_dir, tmp_folder):
+    from repolens.sources.tables import register_table
+
+    # An empty file that claims 300 MB stands for a large table's size.
+    os.makedirs(f"{tmp_folder}/large")
+    with open(f"{tmp_folder}/large/part", "wb") as f:
+        f.truncate(300 << 20)
+    name = f"large_{os.path.basename(tmp_folder).replace('-', '_')}"
+    register_table(spark, name, f"{odd_dir}/repo_catalog.parquet")
+    compacted = ingest.compact_table(spark, name, f"{tmp_folder}/large", f"{tmp_folder}/v1")
+    assert len([f for f in compacted.inputFiles() if f.endswith(".parquet")]) == 3

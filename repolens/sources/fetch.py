@@ -1,8 +1,8 @@
 """Listing requests: one first-page request per listed organization.
 
-Requests run inside Spark tasks through ``mapInPandas``; the number of partitions bounds
-how many run at once. A failure becomes a row (``status`` null, ``error`` set) and never
-stops the other organizations.
+Requests run inside Spark tasks, one by one; the number of partitions bounds how many run at
+once. A failure becomes a row (``status`` null, ``error`` set) and never stops the other
+organizations.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import sys
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ FIRST_PAGE_QUERY = "per_page=1000&page=1"
 # executors run them without the package installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FETCH_RESULT_SCHEMA = "line_no BIGINT, org STRING, url STRING, status INT, body STRING, error STRING"
+ANSWER_SCHEMA = "status INT, body STRING, error STRING"
 
 
 def http_get(url: str) -> tuple[int, str]:
@@ -63,26 +62,18 @@ def fetch_payloads(
     """
     requests = request_urls(orgs, url_template).select(*dict.fromkeys(["line_no", "org", "url", *inputs]))
 
-    def run(batches):
-        for pdf in batches:
-            statuses, bodies, errors = [], [], []
-            for values in zip(*(pdf[c] for c in inputs)):
-                try:
-                    status, body = fetch(*values)
-                    statuses.append(status)
-                    bodies.append(body)
-                    errors.append(None)
-                except Exception as exc:
-                    statuses.append(None)
-                    bodies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pdf[["line_no", "org", "url"]].assign(
-                status=pd.array(statuses, dtype="Int32"),
-                body=pd.Series(bodies, dtype="object"),
-                error=pd.Series(errors, dtype="object"),
-            )
-
-    return requests.repartition(partitions).mapInPandas(run, FETCH_RESULT_SCHEMA)
+    def answer(*values):
+        try:
+            status, body = fetch(*values)
+            return None if status is None else int(status), body, None
+        except Exception as exc:
+            return None, None, f"{type(exc).__name__}: {exc}"
+
+    # Bodies are large: without Arrow a worker holds a hundred of them at a time, not ten thousand.
+    # The answer counts as random, so that Spark never makes a request twice for one row.
+    answered = F.udf(answer, ANSWER_SCHEMA, useArrow=False).asNondeterministic()(*inputs)
+    columns = [F.col("line_no").cast("bigint").alias("line_no"), "org", "url"]
+    return requests.repartition(partitions).select(*columns, answered.alias("answer")).select("line_no", "org", "url", "answer.*")
 
 
 #: Columns that hold the answer of an earlier pass.
@@ -99,11 +90,11 @@ def with_recorded_answers(orgs: DataFrame, responses: DataFrame) -> DataFrame:
     return orgs.join(responses.select(F.col("request_id").alias("line_no"), *columns), "line_no", "left")
 
 
-def replay(status: float | None, body: str | None, error: str | None) -> tuple[int, str | None]:
+def replay(status: int | None, body: str | None, error: str | None) -> tuple[int, str | None]:
     """A fetcher that answers as recorded; a request that failed or has no answer fails."""
-    if pd.isna(status):
+    if status is None:
         raise ConnectionError(error or "no recorded response")
-    return int(status), body
+    return status, body
 
 
 def usable_payloads(responses: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import uuid
 
 import pytest
 
@@ -102,6 +104,17 @@ def test_fetch_turns_failures_into_rows(spark):
     assert [r.org for r in usable_payloads(fetch_payloads(orgs, fake_fetch, "%s", 2)).collect()] == ["ok"]
 
 
+def test_no_request_is_repeated_when_answers_are_filtered(spark, tmp_folder):
+    def fake_fetch(url):
+        with open(f"{tmp_folder}/{uuid.uuid4().hex}", "w") as f:
+            f.write(url)
+        return 200, url
+
+    orgs = spark.createDataFrame([(i, f"o{i}") for i in range(5)], "line_no BIGINT, org STRING")
+    assert len(usable_payloads(fetch_payloads(orgs, fake_fetch, "%s", 2)).where("body > 'o1'").collect()) == 3
+    assert len(os.listdir(tmp_folder)) == 5
+
+
 def test_collect_and_publish_matches_list_and_responses(spark, small_dir):
     lines = {r["line_no"]: r["line"].strip() for r in bf.read_rows(f"{small_dir}/org_lines.parquet")}
     expected = []
@@ -184,7 +197,9 @@ def test_recorded_answers_are_given_to_their_own_requests(spark):
         [(1, 200, "[]", None), (2, None, None, "timed out")], "request_id long, status int, body string, error string"
     )
     got = fetch_payloads(with_recorded_answers(orgs, recorded), replay, "https://h.example/%s", 2, RECORDED)
-    assert "MapInPandas" in got._jdf.queryExecution().executedPlan().toString()
+    # Arrow would hand ten thousand large bodies to a worker at once.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "Arrow" not in plan and "Pandas" not in plan
     rows = {r["org"]: (r["status"], r["body"], r["error"]) for r in got.collect()}
     assert rows == {
         "a": (200, "[]", None),

@@ -35,10 +35,13 @@ class ListingPass:
         self.fetch, self.url_template, self.inputs = fetch, url_template, inputs
         self.topic, self.partitions = topic, partitions
         self.answers, self.published = f"{folder}/answers", f"{folder}/published"
+        self.complete = {self.answers: set(), self.published: set()}  # steps found whole, which are not looked at again
         checkpoint_root(self.spark)
 
     def _steps(self, folder: str) -> set[int]:
-        return {int(step) for step in partition_values(self.spark, folder, "step") if table_exists(self.spark, f"{folder}/step={step}")}
+        new = {int(step) for step in partition_values(self.spark, folder, "step")} - self.complete[folder]
+        self.complete[folder] |= {step for step in new if table_exists(self.spark, f"{folder}/step={step}")}
+        return set(self.complete[folder])
 
     def request_next(self, count: int) -> int:
         """Make the next ``count`` requests, in list order, and store their answers; returns how many were left to make.
@@ -48,10 +51,12 @@ class ListingPass:
         steps = self._steps(self.answers)
         waiting = self.orgs
         if steps:
-            last = self.spark.read.parquet(self.answers).agg(F.max("line_no")).first()[0]
+            last = self.spark.read.parquet(f"{self.answers}/step={max(steps)}").agg(F.max("line_no")).first()[0]
             waiting = waiting.where(F.col("line_no") > last)
+        # Only line numbers are sorted: what else a request needs may be large, and a sorted limit ends in one task.
+        end = waiting.select("line_no").orderBy("line_no").limit(count).agg(F.max("line_no")).first()[0]
+        asked = waiting.where((F.col("line_no") <= end) | (F.lit(False) if steps else F.col("line_no").isNull()))
         # Checkpointed, so that the answers are written in as few files as there are tasks, once each.
-        asked = waiting.orderBy("line_no").limit(count)
         done = fetch_payloads(asked, self.fetch, self.url_template, inputs=self.inputs).withColumn("run", F.lit(self.run)).checkpoint()
         made = done.count()
         if made:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from repolens.plans import listing_pass as passes
 from repolens.plans.listing_pass import ListingPass, each_answer_once
 from repolens.sources.tables import overwrite_table
 from repolens.sources.topic import read_message_stream, read_messages
@@ -38,6 +39,23 @@ def test_a_resumed_pass_repeats_no_request_and_readers_see_each_answer_once(spar
     assert sorted(r["request_id"] for r in spark.read.parquet(f"{tmp_folder}/read").collect()) == usable
 
 
+def test_no_task_gets_all_requests_of_a_step_and_equal_line_numbers_stay_together(spark, tmp_folder, monkeypatch):
+    plans, fetch = [], passes.fetch_payloads
+
+    def watched(asked, *args, **kwargs):
+        plans.append(asked._jdf.queryExecution().executedPlan().toString())
+        return fetch(asked, *args, **kwargs)
+
+    monkeypatch.setattr(passes, "fetch_payloads", watched)
+    orgs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "line_no long, org string")
+    listing = ListingPass("p2", orgs, f"{tmp_folder}/progress", f"{tmp_folder}/topic", lambda url: (200, "[]"), "%s")
+    listing.request_next(2)
+    listing.finish(count=2)
+    asked = spark.read.parquet(f"{tmp_folder}/progress/answers").orderBy("org").collect()
+    assert [(r["org"], r["step"]) for r in asked] == [("a", 1), ("b", 1), ("c", 1), ("d", 2)]
+    assert plans and not any("Limit" in p or "TakeOrdered" in p for p in plans)
+
+
 def test_an_existing_table_is_replaced(spark, tmp_folder):
     for rows in ([1, 2, 3], [4]):
         overwrite_table(spark.createDataFrame([(i,) for i in rows], "id long"), f"{tmp_folder}/table")

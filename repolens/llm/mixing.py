@@ -27,6 +27,8 @@ TOPIC_BITS = 8
 UNITS = (1 << 16) - 1
 #: Name of all values of a dimension beyond the most frequent ones.
 OTHER = "(other)"
+#: Profiles that are unpacked together; bounds the memory of a task.
+BLOCK_ROWS = 1_000
 
 
 @dataclass
@@ -63,12 +65,18 @@ def _vectors(profiles: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(profiles), "<u2").reshape(-1, 1 << TOPIC_BITS).astype(np.int64)
 
 
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_ROWS):
+            yield batch.iloc[start : start + BLOCK_ROWS]
+
+
 def _language_means(profiles: DataFrame) -> dict[str, np.ndarray]:
     """The mean profile of each language, and that of all documents by the empty name."""
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in _blocks(batches):
             vectors = np.column_stack([_vectors(batch["profile"]), np.ones(len(batch), np.int64)])
             for lang, rows in batch.groupby("lang").indices.items():
                 sums[lang] = sums.get(lang, 0) + vectors[rows].sum(0)
@@ -87,7 +95,7 @@ def _topic_sums(profiles: DataFrame, mix: Mix) -> np.ndarray:
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros(shape, np.int64)
-        for batch in batches:
+        for batch in _blocks(batches):
             vectors = _vectors(batch["profile"]) - np.stack([mix.means[lang] for lang in batch["lang"]])
             np.add.at(sums, np.argmax(vectors @ mix.centres.T, 1), vectors)
         yield pd.DataFrame({"cell": np.arange(sums.size), "total": sums.ravel()})

@@ -310,7 +310,7 @@ def fit_tree(
     rests = [k.groupBy(F.col("context").alias("key")).agg(F.max("total").alias("n"), F.max("rest").alias("value")) for k in levels]
     parts = reduce(DataFrame.union, [*(k.select("key", "n", "value") for k in levels), *rests])
     values = parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value")).checkpoint()
-    table = _frequent(values, at_hand // 2)
+    table = _frequent(values, at_hand)
     keys, known = np.full(at_hand, -1), np.zeros(at_hand)
     place = table["key"].to_numpy(np.int64) & (at_hand - 1)
     keys[place], known[place] = table["key"], table["value"]  # The most frequent one of a place comes last and stays.

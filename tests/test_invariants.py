@@ -182,7 +182,7 @@ def test_compaction_merges_small_files(spark, odd_dir, tmp_folder):
     assert spark.read.parquet(f"{tmp_folder}/v0").count() == stored.count()
 
 
-def test_a_large_table_is_compacted_by_several_tasks(spark, odd_dir, tmp_folder):
+def test_a_large_table_is_compacted_by_several_tasks(spark, tmp_folder):
     from repolens.sources.tables import register_table
 
     # An empty file that claims 300 MB stands for a large table's size.
@@ -190,6 +190,8 @@ def test_a_large_table_is_compacted_by_several_tasks(spark, odd_dir, tmp_folder)
     with open(f"{tmp_folder}/large/part", "wb") as f:
         f.truncate(300 << 20)
     name = f"large_{os.path.basename(tmp_folder).replace('-', '_')}"
-    register_table(spark, name, f"{odd_dir}/repo_catalog.parquet")
+    spark.range(100).write.parquet(f"{tmp_folder}/v0")
+    register_table(spark, name, f"{tmp_folder}/v0")
     compacted = ingest.compact_table(spark, name, f"{tmp_folder}/large", f"{tmp_folder}/v1")
+    assert sorted(r["id"] for r in compacted.collect()) == list(range(100))
     assert len([f for f in compacted.inputFiles() if f.endswith(".parquet")]) == 3

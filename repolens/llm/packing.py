@@ -12,10 +12,11 @@ import os
 from array import array
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain, islice
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from repolens.llm.words import text_blocks
+
 SENTENCE_CUT = 8
 FORCED_CUT = 64
 #: Tokens that a task gathers before it chooses cuts; the last window always waits for more.
@@ -53,11 +56,12 @@ def _run_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding:
 class WordIds:
     """Token ids of UTF-8 words as little-endian 32-bit numbers, for tokenizers that treat words alone.
 
-    ``ids`` remembers words, because tokenizing takes most of the time; at ``limit`` words it is
-    emptied. Words that are seen for the first time are tokenized together.
+    ``ids`` remembers up to ``limit`` words, because tokenizing takes most of the time. When it is full,
+    the half that came first stays, which has most of the frequent words. Words that are seen for the
+    first time are tokenized together.
     """
 
-    def __init__(self, file: str | None = None, limit: int = 400_000):
+    def __init__(self, file: str | None = None, limit: int = 100_000):
         self.ids: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         self.tokenizer.encode_special_tokens = True
@@ -71,8 +75,8 @@ class WordIds:
         """Put the ids of all ``words`` into ``ids``."""
         new = set(words).difference(self.ids)
         if len(self.ids) + len(new) > self.limit:
-            self.ids.clear()
-            new = set(words)
+            self.ids = dict(islice(self.ids.items(), self.limit // 2))
+            new = set(words).difference(self.ids)
         plain, runs, counts = [], [], []
         for word in new:
             text = word.decode()
@@ -212,15 +216,22 @@ def pack_documents(
     """
     kind = docs.schema[key].dataType.simpleString()
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(size, end_id, WordIds(tokenizer), TaskContext.get().partitionId() << 33)
         names = [key, *(part.split()[0] for part in PACKED.split(", "))]
+        types = []
+
+        def table(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
         for batch in batches:
-            for name, value in zip(batch["key"], batch["text"]):
+            types = [batch.schema.field("key").type, *[pa.int64()] * 5, pa.binary()]
+            for name, value in zip(batch["key"].to_pylist(), chain.from_iterable(text_blocks(batch["text"]))):
                 packer.add(name, value)
                 if packer.tokens >= BLOCK:
-                    yield pd.DataFrame(packer.flush(), columns=names)
-        yield pd.DataFrame(packer.flush(last=True), columns=names)
+                    yield from table(packer.flush())
+        yield from table(packer.flush(last=True))
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(pack, f"`{key}` {kind}, {PACKED}")
+    return rows.mapInArrow(pack, f"`{key}` {kind}, {PACKED}")

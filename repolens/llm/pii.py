@@ -10,12 +10,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolens.llm.words import text_blocks
+
 KINDS = ("email", "ip", "card", "phone")
 
 # Characters of a mail address before the @, and the domain after it.
@@ -142,19 +146,20 @@ def vote_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
     There are at most a few thousand patterns, however many documents.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple, int] = {}
         for batch in batches:
-            for value in batch["text"]:
+            for value in chain.from_iterable(text_blocks(batch["text"])):
                 strict, _, patterns = _looked_at(value)
                 starts = sorted(s for _, s, _ in strict)
                 for pattern in [(0, *p) for p in patterns] + [(1, *_votes(value, s, starts)) for s in strict]:
                     seen[pattern] = seen.get(pattern, 0) + 1
-        yield pd.DataFrame([(*p, n) for p, n in seen.items()], columns=["strict", *PATTERN, "n"])
+        rows = pd.DataFrame([(*p, n) for p, n in seen.items()], columns=["strict", *PATTERN, "n"], dtype="int64")
+        yield pa.RecordBatch.from_pandas(rows, preserve_index=False)
 
     schema = ", ".join(f"{name} long" for name in ("strict", *PATTERN, "n"))
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return texts.mapInPandas(count, schema).groupBy("strict", *PATTERN).agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, schema).groupBy("strict", *PATTERN).agg(F.sum("n").alias("n"))
 
 
 def estimate_reliability(votes: np.ndarray, n: np.ndarray, known: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -247,8 +252,9 @@ def redact_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced; nulls and other columns stay."""
     weights = fit_span_classifier(docs, text)
 
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else redact(t, personal_spans(t, weights)[1]) for t in texts], dtype=object)
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array) -> pa.Array:
+        cleaned = ([None if t is None else redact(t, personal_spans(t, weights)[1]) for t in block] for block in text_blocks(texts))
+        return pa.concat_arrays([pa.array([], texts.type), *(pa.array(block, texts.type) for block in cleaned)])
 
     return docs.withColumn(text, clean(F.col(text)))

@@ -10,12 +10,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\v\f\r"
 #: Bytes whose n-grams are held at once; bounds the memory a very long text takes.
 BLOCK = 1 << 20
+#: Texts of a column that are Python strings at once; bounds the memory of a task.
+TEXTS = 500
+
+
+def text_blocks(column: pa.Array) -> Iterator[list[str | None]]:
+    """The texts of an Arrow column, block by block."""
+    for start in range(0, len(column), TEXTS):
+        yield column.slice(start, TEXTS).to_pylist()
 
 
 def lower_words(text: str | None) -> list[bytes]:

@@ -187,6 +187,18 @@ def test_packing_gives_back_every_document(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packing_remembers_frequent_words_in_bounded_memory():
+    words = packing.WordIds(limit=100)
+    assert packing.WordIds().limit <= 100_000
+    for i in range(40):  # Two frequent words, and made-up ones that never come again.
+        text = " ".join(["the", "river", *(f"w{i}x{j}" for j in range(9))])
+        ids = np.frombuffer(b"".join(packing.sentence_ids(text, words)), "<u4").tolist()
+        assert ids == words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(words.ids) <= 100 and b"the" in words.ids
+        words.learn([b"later"])
+    assert min(map(list(words.ids).index, (b"the", b"river"))) < 2  # They were never forgotten.
+
+
 def test_cuts_cost_no_more_than_any_others():
     places, penalties = [0, 3, 7, 8, 12, 15, 17, 23, 26], [0, 1, 0, 2, 0, 1, 3, 0, 0]
 

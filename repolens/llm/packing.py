@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from repolens.llm.words import text_blocks
+from repolens.llm.words import text_blocks, with_memory_freed
 
 SENTENCE_CUT = 8
 FORCED_CUT = 64
@@ -234,4 +234,4 @@ def pack_documents(
         yield from table(packer.flush(last=True))
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(pack, f"`{key}` {kind}, {PACKED}")
+    return rows.mapInArrow(lambda batches: with_memory_freed(pack(batches)), f"`{key}` {kind}, {PACKED}")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolens.llm.words import text_blocks
+from repolens.llm.words import text_blocks, with_memory_freed
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -159,7 +159,7 @@ def vote_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
 
     schema = ", ".join(f"{name} long" for name in ("strict", *PATTERN, "n"))
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return texts.mapInArrow(count, schema).groupBy("strict", *PATTERN).agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(lambda batches: with_memory_freed(count(batches)), schema).groupBy("strict", *PATTERN).agg(F.sum("n").alias("n"))
 
 
 def estimate_reliability(votes: np.ndarray, n: np.ndarray, known: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -252,9 +252,12 @@ def redact_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced; nulls and other columns stay."""
     weights = fit_span_classifier(docs, text)
 
-    @F.arrow_udf("string")
-    def clean(texts: pa.Array) -> pa.Array:
+    def redacted(texts: pa.Array) -> pa.Array:
         cleaned = ([None if t is None else redact(t, personal_spans(t, weights)[1]) for t in block] for block in text_blocks(texts))
         return pa.concat_arrays([pa.array([], texts.type), *(pa.array(block, texts.type) for block in cleaned)])
 
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from with_memory_freed(map(redacted, batches))
+
     return docs.withColumn(text, clean(F.col(text)))

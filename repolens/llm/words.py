@@ -27,6 +27,16 @@ def text_blocks(column: pa.Array) -> Iterator[list[str | None]]:
         yield column.slice(start, TEXTS).to_pylist()
 
 
+def with_memory_freed(rows: Iterator) -> Iterator:
+    """``rows``; after the last one, memory that they no longer use goes back to the system.
+
+    Python workers are used again by later stages, and several of them would each keep it.
+    """
+    yield from rows
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):  # Arrow's own memory, and that of all other libraries.
+        pool.release_unused()
+
+
 def lower_words(text: str | None) -> list[bytes]:
     """UTF-8 words with A-Z lower-cased (other letters keep their case); none for null."""
     return (text or "").encode("utf-8", "replace").lower().split()

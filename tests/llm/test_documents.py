@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from repolens.llm import merkle, mixing, packing, pii, quality, secrets, simhash, suffix_tree
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, personal int"
@@ -199,6 +200,20 @@ def test_packing_remembers_frequent_words_in_bounded_memory():
     assert min(map(list(words.ids).index, (b"the", b"river"))) < 2  # They were never forgotten.
 
 
+def test_stages_hand_few_documents_at_once_to_python(spark):
+    before = spark.conf.get(corpus_pipeline.BATCH)
+    try:
+        docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text")).coalesce(1)
+        assert corpus_pipeline.packed(spark, docs, "").agg(F.sum("length")).first()[0] == 9_000
+        sizes = docs.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long")
+        assert [r["n"] for r in sizes.collect()] == [1_000] * 3
+        spark.conf.set(corpus_pipeline.BATCH, 10)
+        corpus_pipeline.packed(spark, docs, "")
+        assert spark.conf.get(corpus_pipeline.BATCH) == "10"
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH, before)
+
+
 def test_cuts_cost_no_more_than_any_others():
     places, penalties = [0, 3, 7, 8, 12, 15, 17, 23, 26], [0, 1, 0, 2, 0, 1, 3, 0, 0]
 

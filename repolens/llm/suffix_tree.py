@@ -16,6 +16,8 @@ fixed size. The others are joined.
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from repolens.llm.words import lower_words, with_row_key
-from repolens.sources.tables import checkpoint_root
+from repolens.sources.tables import checkpoint_alone, checkpoint_root
 
 
 #: Texts whose tokens are looked at together.
@@ -38,8 +40,18 @@ TEXTS = 2_000
 SLOT_BITS = 26
 
 
+class Sent:
+    """Tables that tasks get. They are sent compressed, because each executor keeps a copy on its disk for every step."""
+
+    def __getstate__(self) -> bytes:
+        return zlib.compress(pickle.dumps(self.__dict__, pickle.HIGHEST_PROTOCOL), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.__dict__.update(pickle.loads(zlib.decompress(state)))
+
+
 @dataclass
-class Vocabulary:
+class Vocabulary(Sent):
     """Word counts of the training texts, and the tables of bounded size that tasks get.
 
     A token's place is a number below ``len(hashes)`` for words at hand. Behind these come a place for
@@ -61,7 +73,15 @@ class Vocabulary:
 
 
 @dataclass
-class Tree:
+class Kept(Sent):
+    """Bits of the contexts and of the sequences that were kept; a few others may pass."""
+
+    contexts: np.ndarray
+    sequences: np.ndarray
+
+
+@dataclass
+class Tree(Sent):
     """Values of word sequences, and the bounded tables by which tasks find them."""
 
     values: DataFrame | None  # key, value
@@ -121,7 +141,7 @@ def fit_vocabulary(docs: DataFrame, text: str = "text", often: int = 50, frequen
     hand, which bounds memory only: all others are joined when they are needed.
     """
     checkpoint_root(docs.sparkSession)
-    words = count_words(docs, text).checkpoint()
+    words = checkpoint_alone(count_words(docs, text))
     table = _frequent(words, frequent)
     last, n = table["last"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
     sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -189,7 +209,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     rows = with_row_key(docs, "number").select(
         "number", F.struct(*[F.col(f"row.`{c}`") for c in others]).alias("row"), look_up(F.col(f"row.`{text}`")).alias("own")
     )
-    return rows.select("number", "row", "own.*").checkpoint()
+    return checkpoint_alone(rows.select("number", "row", "own.*"))
 
 
 def _symbols(places: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -232,10 +252,10 @@ def _sequences(line: np.ndarray, end: int, longest: int) -> Iterator[tuple[np.nd
             keys = _key(keys[:-1], keys[1:])
 
 
-def _count_sequences(encoded: DataFrame, vocabulary: Vocabulary, length: int, least: int, within: list[np.ndarray]) -> DataFrame:
+def _count_sequences(encoded: DataFrame, vocabulary: Vocabulary, length: int, least: int, within: Kept | None) -> DataFrame:
     """``context``, ``suffix`` and count ``n`` of all sequences of ``length`` words that occur ``least`` times.
 
-    ``within`` holds bits of the contexts and of the suffixes to look at; a few others may pass.
+    ``within`` tells which contexts and suffixes to look at, by default all.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -244,7 +264,7 @@ def _count_sequences(encoded: DataFrame, vocabulary: Vocabulary, length: int, le
                 line = _symbols(np.concatenate(batch["places"].iloc[i : i + TEXTS].to_list()), vocabulary)
                 *_, (_, context, suffix) = _sequences(line, vocabulary.end, length)
                 if within:
-                    both = _has(within[0], context) & _has(within[1], suffix)
+                    both = _has(within.contexts, context) & _has(within.sequences, suffix)
                     context, suffix = context[both], suffix[both]
                 order = np.lexsort((suffix, context))  # Equal contexts in a row take less space in the shuffle.
                 context, suffix = context[order], suffix[order]
@@ -297,19 +317,19 @@ def fit_tree(
     ``at_hand``, a power of two, bounds the table of values that each task holds, not the tree.
     """
     small = replace(vocabulary, words=None)
-    shorter = contexts = _single_symbols(encoded.sparkSession, vocabulary).checkpoint()
-    within, levels = [], []
+    shorter = contexts = checkpoint_alone(_single_symbols(encoded.sparkSession, vocabulary))
+    within, levels = None, []
     for length in range(2, longest + 1):
         counted = _count_sequences(encoded, small, length, noise + 1, within)
-        kept = _diverging(counted, shorter, contexts, noise, gain).checkpoint()
+        kept = checkpoint_alone(_diverging(counted, shorter, contexts, noise, gain))
         levels.append(kept)
         contexts = kept.where(F.col("n") >= vocabulary.often)
         if length == longest or contexts.isEmpty():
             break
-        within, shorter = [_bits(contexts, 26), _bits(kept, 26)], kept
+        within, shorter = Kept(_bits(contexts, 26), _bits(kept, 26)), kept
     rests = [k.groupBy(F.col("context").alias("key")).agg(F.max("total").alias("n"), F.max("rest").alias("value")) for k in levels]
     parts = reduce(DataFrame.union, [*(k.select("key", "n", "value") for k in levels), *rests])
-    values = parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value")).checkpoint()
+    values = checkpoint_alone(parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value")))
     table = _frequent(values, at_hand)
     keys, known = np.full(at_hand, -1), np.zeros(at_hand)
     place = table["key"].to_numpy(np.int64) & (at_hand - 1)
@@ -353,7 +373,7 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, tree: Tree) -> DataFrame:
             parts.append(pd.DataFrame(dict(zip(("n_tokens", "n_known", "base", "tree", "others"), (ends - starts + 1, *sums, lists)))))
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base", "tree", "others"])
 
-    looked = encoded.select("number", "row", look("places").alias("own")).select("number", "row", "own.*").checkpoint()
+    looked = checkpoint_alone(encoded.select("number", "row", look("places").alias("own")).select("number", "row", "own.*"))
     rare = encoded.select("number", F.explode("rare").alias("word")).join(vocabulary.words.select("word", "n"), "word")
     rare = rare.groupBy("number").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("more"), F.count("n").alias("known"))
     far = looked.select("number", F.explode("others").alias("key")).join(tree.values, "key").groupBy("number").agg(F.sum("value").alias("far"))

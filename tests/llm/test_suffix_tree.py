@@ -1,13 +1,18 @@
 """Scores of the suffix tree against a plain version that keeps everything in dictionaries."""
 
 import math
+import pickle
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from repolens.llm import suffix_tree
+from repolens.sources.tables import SHUFFLE_CLEANUP, checkpoint_alone
 
 OFTEN, NOISE, GAIN, LONGEST = 12, 2, 1.0, 4
 
@@ -103,3 +108,26 @@ def test_no_texts_and_texts_never_seen(spark):
         tree = suffix_tree.fit_tree(suffix_tree.encode(none, words), words)
         scored = suffix_tree.score(encoded, words, tree).collect()
         assert len(scored) == rows and all(r["n_known"] == 0 and r["score"] == r["base_score"] == 0 for r in scored)
+
+
+def test_checkpoints_leave_no_shuffle_files(spark):
+    def files():
+        return {f.name for f in Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*")}
+
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    counted = spark.range(1_000).groupBy((F.col("id") % 7).alias("key")).count()
+    assert checkpoint_alone(counted).count() == 7
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+    until = time.time() + 20
+    while (left := [f for f in files() - before if f.endswith(".data")]) and len(left) > 1 and time.time() < until:
+        time.sleep(0.2)
+    assert len(left) <= 1  # That of the count above.
+    assert counted.count() == 7
+
+
+def test_tables_are_sent_compressed():
+    table = np.zeros(1 << 20, np.int64)
+    table[::1000] = 5
+    sent = pickle.dumps(suffix_tree.Kept(table, table[:7]))
+    assert len(sent) < table.nbytes / 20
+    assert np.array_equal(pickle.loads(sent).contexts, table) and len(pickle.loads(sent).sequences) == 7

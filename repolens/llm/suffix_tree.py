@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import pickle
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -26,16 +25,19 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from repolens.llm.words import lower_words, with_row_key
+from repolens.llm.words import with_memory_freed, with_row_key
 from repolens.sources.tables import checkpoint_alone, checkpoint_root
 
 
 #: Texts whose tokens are looked at together.
 TEXTS = 2_000
+#: Parts in which texts are scored, one after the other, so that the disk holds the joined values of one part only.
+PARTS = 3
 #: Symbols for frequent words that aren't at hand: as many as there are values of so many bits of their hashes.
 SLOT_BITS = 26
 
@@ -96,17 +98,33 @@ def _signed(word: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _split(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Words of some texts as `lower_words` gives them: the distinct ones, each token's place in them, and tokens up to each text's end.
+
+    An empty word may be among the distinct ones, but is no token.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    coded = lists.flatten().dictionary_encode()
+    words, tokens = coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy()
+    ends = np.cumsum(lists.value_lengths().to_numpy())
+    if b"" in words:  # Before a first or behind a last space.
+        real = tokens != words.index(b"")
+        tokens, ends = tokens[real], np.concatenate([[0], np.cumsum(real)])[ends]
+    return words, tokens, ends
+
+
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word`` (64-bit hash), ``last`` byte and count ``n`` of every word of all texts."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter = Counter()
-            for value in batch["text"]:
-                seen.update(lower_words(value))
-            yield pd.DataFrame({"word": [_signed(w) for w in seen], "last": [w[-1] for w in seen], "n": list(seen.values())})
+            words, tokens, _ = _split(batch["text"])
+            rows = [(_signed(w), w[-1], n) for w, n in zip(words, np.bincount(tokens, minlength=len(words)).tolist()) if n]
+            if rows:
+                word, last, n = zip(*rows)
+                yield pa.record_batch([pa.array(word, pa.int64()), pa.array(last, pa.int32()), pa.array(n, pa.int64())], ["word", "last", "n"])
 
-    counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "word long, last int, n long")
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(lambda b: with_memory_freed(count(b)), "word long, last int, n long")
     return counted.groupBy("word").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
 
 
@@ -161,53 +179,58 @@ def fit_vocabulary(docs: DataFrame, text: str = "text", often: int = 50, frequen
     )
 
 
-class _Places(dict):
-    """Places of words, remembered up to a limit; the empty word stands for the end of a text."""
-
-    def __init__(self, vocabulary: Vocabulary, limit: int = 300_000):
-        super().__init__()
-        self.known = {number: i for i, number in enumerate(vocabulary.hashes.tolist())}
-        self.frequent, self.slots, self.limit = len(self.known), vocabulary.slots, limit
+def _packed(places: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all second ones and so on, which compresses better."""
+    return places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = self._find(word)
-        return value
 
-    def _find(self, word: bytes) -> int:
-        if not word:
-            return self.frequent + 256
-        number = _signed(word)
-        if number in self.known:
-            return self.known[number]
-        slot = number & (1 << SLOT_BITS) - 1
-        return self.frequent + (257 + slot if int(self.slots[slot >> 6]) >> (slot & 63) & 1 else word[-1])
+def _unpacked(texts: list[bytes]) -> np.ndarray:
+    """The numbers of all ``texts`` in a row."""
+    parts = np.concatenate([np.frombuffer(t, np.uint8).reshape(4, -1) for t in texts], axis=1)
+    return np.ascontiguousarray(parts.T).view("<i4").ravel()
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Each row of ``docs`` without its text, in a struct ``row``, with the ``places`` of its tokens.
+    """Each row of ``docs`` without its text, in a struct ``row``, with the packed ``places`` of its tokens.
 
-    ``rare`` holds the hashes of words that aren't frequent, and ``number`` tells rows apart. The
+    ``rare`` holds the hashes of words that aren't at hand, and ``number`` tells rows apart. Of all other
+    tokens, ``n_known`` occur in the training texts, and ``base`` sums the logarithms of their counts. The
     table is checkpointed, so that training and scoring look words up only once.
     """
     small = replace(vocabulary, words=None)
 
-    @F.pandas_udf("places array<int>, rare array<long>")
-    def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = _Places(small)
+    def look_up(texts: pa.Array, order: np.ndarray, hashes: np.ndarray) -> pa.Array:
+        words, tokens, ends = _split(texts)
+        word = np.fromiter(map(_signed, words), np.int64, len(words))
+        at = np.searchsorted(hashes[:-1], word)
+        last = np.fromiter((w[-1] if w else 0 for w in words), np.int64, len(words))
+        far = len(order) - 1 + np.where(_has(small.slots, word), 257 + (word & (1 << SLOT_BITS) - 1), last)
+        place = np.where((order[at] >= 0) & (hashes[at] == word), order[at], far)[tokens]
+        rare = place >= len(order) - 1
+        rare_ends = np.concatenate([[0], np.cumsum(rare)])[np.concatenate([[0], ends])]
+        place = np.insert(place, ends, small.end)
+        ends = ends + np.arange(1, len(ends) + 1)
+        starts = np.concatenate([[0], ends[:-1]])
+        n = np.where((place < len(order) - 1) | (place == small.end), small.counts[np.minimum(place, small.end)], 0)
+        columns = {
+            "places": pa.array([_packed(place[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
+            "rare": pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(word[tokens[rare]])),
+            "n_tokens": pa.array(ends - starts),
+            "n_known": pa.array(np.add.reduceat((n > 0).astype(np.int64), starts)),
+            "base": pa.array(np.add.reduceat(np.log10(n + 1.0), starts)),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    @F.arrow_udf("places binary, rare array<long>, n_tokens long, n_known long, base double")
+    def look_all_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        order = np.argsort(small.hashes)
+        hashes, order = np.append(small.hashes[order], 0), np.append(order, -1)
         for texts in batches:
-            places, rare = [], []
-            for value in texts:
-                words = [*lower_words(value), b""]
-                own = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
-                places.append(own)
-                rare.append([_signed(words[i]) for i in np.flatnonzero(own[:-1] >= known.frequent)])
-            yield pd.DataFrame({"places": places, "rare": rare})
+            yield pa.concat_arrays([look_up(texts.slice(i, TEXTS), order, hashes) for i in range(0, len(texts), TEXTS)])
 
     others = [c for c in docs.columns if c != text]
     rows = with_row_key(docs, "number").select(
-        "number", F.struct(*[F.col(f"row.`{c}`") for c in others]).alias("row"), look_up(F.col(f"row.`{text}`")).alias("own")
+        "number", F.struct(*[F.col(f"row.`{c}`") for c in others]).alias("row"), look_all_up(F.col(f"row.`{text}`")).alias("own")
     )
     return checkpoint_alone(rows.select("number", "row", "own.*"))
 
@@ -261,7 +284,11 @@ def _count_sequences(encoded: DataFrame, vocabulary: Vocabulary, length: int, le
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), TEXTS):
-                line = _symbols(np.concatenate(batch["places"].iloc[i : i + TEXTS].to_list()), vocabulary)
+                line = _symbols(_unpacked(batch["places"].iloc[i : i + TEXTS].to_list()), vocabulary)
+                if length == 2:
+                    pair, n = np.unique(np.concatenate([[vocabulary.end], line[:-1]]) << 32 | line, return_counts=True)
+                    yield pd.DataFrame({"pair": pair, "n": n})
+                    continue
                 *_, (_, context, suffix) = _sequences(line, vocabulary.end, length)
                 if within:
                     both = _has(within.contexts, context) & _has(within.sequences, suffix)
@@ -272,7 +299,11 @@ def _count_sequences(encoded: DataFrame, vocabulary: Vocabulary, length: int, le
                 n = np.diff(np.append(first, len(context)))
                 yield pd.DataFrame({"context": context[first], "suffix": suffix[first], "n": n})
 
-    counted = encoded.select("places").mapInPandas(count, "context long, suffix long, n long")
+    places = encoded.select("places")
+    if length == 2:  # Symbols are small numbers, so that two fit into one.
+        counted = places.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        return counted.select(F.shiftright("pair", 32).alias("context"), F.col("pair").bitwiseAND((1 << 32) - 1).alias("suffix"), "n")
+    counted = places.mapInPandas(count, "context long, suffix long, n long")
     return counted.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
@@ -337,6 +368,33 @@ def fit_tree(
     return Tree(values.select("key", "value"), keys, known, _bits(values, 26), 1 + len(levels))
 
 
+def _walk(line: np.ndarray, end: int, tree: Tree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length: where in ``line`` sequences end that may have a value, and their keys.
+
+    A sequence has a value only if its context and, from three words on, its suffix have one. So only
+    those that grow from such sequences are looked up. See `_sequences` for ``line``.
+    """
+    keys = np.concatenate([[end], line])  # of the sequences that end at each place, after the end before the first text
+    may = _has(tree.may, keys)
+    at = np.flatnonzero(may[1:]) + 1
+    yield at - 1, keys[at]
+    for length in range(2, tree.longest + 1):
+        if length == 2:
+            at = np.flatnonzero(may[:-1]) + 1
+        else:
+            both = may[1:] & may[:-1]
+            if length == 3:  # The word between the first and the last isn't an end.
+                both[1:] &= line[:-1] != end
+                both[0] = False
+            at = np.flatnonzero(both) + 1
+        longer = _key(keys[at - 1], keys[at])
+        has = _has(tree.may, longer)
+        at, longer = at[has], longer[has]
+        yield at - 1, longer
+        keys, may = np.zeros_like(keys), np.zeros_like(may)
+        keys[at], may[at] = longer, True
+
+
 def score(encoded: DataFrame, vocabulary: Vocabulary, tree: Tree) -> DataFrame:
     """``row``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every encoded document.
 
@@ -347,42 +405,41 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, tree: Tree) -> DataFrame:
     """
     small, bounded = replace(vocabulary, words=None), replace(tree, values=None)
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, tree double, others array<long>")
-    def look(texts: pd.Series) -> pd.DataFrame:
-        parts = []
-        for i in range(0, len(texts), TEXTS):
-            place = np.concatenate(texts.iloc[i : i + TEXTS].to_list())
-            line = _symbols(place, small)
-            n = np.where(place < len(small.hashes), small.counts[np.minimum(place, small.end)], 0)
-            ends = np.flatnonzero(place == small.end)
-            n[ends] = small.counts[-1]
-            own, far = np.zeros(len(line)), []
-            sequences = ((at, _key(context, suffix)) for at, context, suffix in _sequences(line, small.end, bounded.longest))
-            for at, keys in ((np.arange(len(line)), line), *sequences):
-                place = keys & (len(bounded.keys) - 1)
-                found = bounded.keys[place] == keys
-                own[at[found]] += bounded.known[place[found]]
-                at, keys = at[~found], keys[~found]
-                others = _has(bounded.may, keys)
-                far.append((at[others], keys[others]))
-            at, keys = (np.concatenate(part) for part in zip(*far))
-            order = np.argsort(at, kind="stable")
-            starts = np.concatenate([[0], ends[:-1] + 1]).astype(int)
-            sums = [np.add.reduceat(v, starts) for v in ((n > 0).astype(np.int64), np.log10(n + 1.0), own)]
-            lists = np.split(keys[order], np.searchsorted(at[order], starts[1:]))
-            parts.append(pd.DataFrame(dict(zip(("n_tokens", "n_known", "base", "tree", "others"), (ends - starts + 1, *sums, lists)))))
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base", "tree", "others"])
-
-    looked = checkpoint_alone(encoded.select("number", "row", look("places").alias("own")).select("number", "row", "own.*"))
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), TEXTS):
+                part = batch.slice(i, TEXTS)
+                line = _symbols(_unpacked(part["places"].to_pylist()), small)
+                ends, number = np.flatnonzero(line == small.end), part["number"].to_numpy()
+                own, far = np.zeros(len(line)), []
+                for at, keys in _walk(line, small.end, bounded):
+                    place = keys & (len(bounded.keys) - 1)
+                    found = bounded.keys[place] == keys
+                    own[at[found]] += bounded.known[place[found]]
+                    far.append((at[~found], keys[~found]))
+                at, keys = (np.concatenate(p) for p in zip(*far))
+                order = np.argsort(at, kind="stable")  # Rows of one text together take half the space in the shuffle.
+                at, keys = at[order], keys[order]
+                sums = np.add.reduceat(own, np.concatenate([[0], ends[:-1] + 1]))
+                value = pa.array(np.concatenate([sums, np.zeros(len(at))]), mask=np.arange(len(sums) + len(at)) >= len(sums))
+                numbers = np.concatenate([number, number[np.searchsorted(ends, at)]])
+                yield pa.record_batch([pa.array(numbers), pa.array(np.concatenate([number, keys])), value], ["number", "key", "value"])
+
+    def sums(texts: DataFrame) -> DataFrame:
+        # A row for each text, with the sum of its values at hand, and one for each value to be joined.
+        looked = texts.select("number", "places").mapInArrow(lambda b: with_memory_freed(look(b)), "number long, key long, value double")
+        looked = looked.join(tree.values.select("key", F.col("value").alias("far")), "key", "left")
+        return checkpoint_alone(looked.groupBy("number").agg(F.sum(F.coalesce("value", "far", F.lit(0.0))).alias("tree")))
+
+    parts = reduce(DataFrame.union, [sums(encoded.where(F.col("number") % PARTS == i)) for i in range(PARTS)])
     rare = encoded.select("number", F.explode("rare").alias("word")).join(vocabulary.words.select("word", "n"), "word")
     rare = rare.groupBy("number").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("more"), F.count("n").alias("known"))
-    far = looked.select("number", F.explode("others").alias("key")).join(tree.values, "key").groupBy("number").agg(F.sum("value").alias("far"))
     unit = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
     base = F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * unit
-    return looked.join(rare, "number", "left").join(far, "number", "left").select(
+    return encoded.drop("places", "rare").join(parts, "number").join(rare, "number", "left").select(
         "row",
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("tree") + F.coalesce("far", F.lit(0.0))).alias("score"),
+        (base + F.col("tree")).alias("score"),
     )

@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from repolens.llm import suffix_tree
+from repolens.llm.words import lower_words
 from repolens.sources.tables import SHUFFLE_CLEANUP, checkpoint_alone
 
 OFTEN, NOISE, GAIN, LONGEST = 12, 2, 1.0, 4
@@ -131,3 +133,23 @@ def test_tables_are_sent_compressed():
     sent = pickle.dumps(suffix_tree.Kept(table, table[:7]))
     assert len(sent) < table.nbytes / 20
     assert np.array_equal(pickle.loads(sent).contexts, table) and len(pickle.loads(sent).sequences) == 7
+
+
+def test_words_are_those_of_the_other_text_operators():
+    texts = ["  The river\x1cİs  THE É \v\f\r\n\t", None, "", " ", "the", "a b a"]
+    words, tokens, ends = suffix_tree._split(pa.array(texts))
+    found = np.split([words[i] for i in tokens], ends[:-1])
+    assert [list(f) for f in found] == [lower_words(t) for t in texts]
+
+
+def test_only_sequences_that_grow_from_valued_ones_are_looked_up():
+    end, line = 9, np.array([1, 2, 3, 9, 1, 2, 9])
+    pair = suffix_tree._key(np.array([1]), np.array([2]))
+    may = np.zeros(1 << 20, np.int64)
+    for key in (1, int(pair[0])):
+        may[(key >> 6) & (len(may) - 1)] |= np.array([1 << (key & 63)], np.uint64).view(np.int64)[0]
+    tree = suffix_tree.Tree(None, np.full(4, -1), np.zeros(4), may, 4)
+    assert [at.tolist() for at, _ in suffix_tree._walk(line, end, tree)] == [[0, 4], [1, 5], [], []]
+    # The pair's bit alone isn't enough: its context has no value.
+    may[0] = 0
+    assert [at.tolist() for at, _ in suffix_tree._walk(line, end, tree)] == [[], [], [], []]

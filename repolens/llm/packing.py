@@ -34,6 +34,7 @@ PACKED = "start long, length long, doc_tokens long, sequence_id long, offset lon
 
 # What the tokenizer takes apart after lower-casing; a space ends every run.
 RUNS = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+MARKS = frozenset(b".,;:!?()[]{}\"*-/#")
 
 
 def _run_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding:
@@ -77,8 +78,13 @@ class WordIds:
         if len(self.ids) + len(new) > self.limit:
             self.ids = dict(islice(self.ids.items(), self.limit // 2))
             new = set(words).difference(self.ids)
-        plain, runs, counts = [], [], []
-        for word in new:
+        # Most words are ASCII letters, often with one mark behind them. These need no further look.
+        letters = [w for w in new if w.isalpha()]
+        others = new.difference(letters)
+        marked = [w for w in others if w[-1] in MARKS and w[:-1].isalpha()]
+        plain, counts = letters + marked, [1] * len(letters) + [2] * len(marked)
+        runs = [b" ".join(letters + [w[:-1] + b" " + w[-1:] for w in marked]).decode().lower()] if plain else []
+        for word in others.difference(marked):
             text = word.decode()
             lower = text.lower()
             # Where the libraries may normalize or lower-case otherwise, the tokenizer does all by itself.
@@ -99,7 +105,7 @@ class WordIds:
 
 def sentence_ids(text: str | None, words: WordIds) -> list[bytes]:
     """Token ids of each sentence or line; joined, they are those of the whole text."""
-    data = (text or "").encode("utf-8", "replace")
+    data = (text or "").encode("utf-8", "replace").lower()  # As the tokenizer does; so there are fewer words to learn.
     words.learn(data.split())
     for end in (b". ", b"! ", b"? "):
         data = data.replace(end, end[:1] + b"\n")

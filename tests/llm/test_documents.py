@@ -269,3 +269,10 @@ def test_trees_tell_equal_texts_and_find_edits(spark):
     assert [r["same"] for r in got] == [True, False, True, False]
     assert got[0]["near"] == got[2]["near"] == 1.0 and 0 < got[1]["near"] < 1 and got[3]["near"] == 0.0
     assert [tuple(e) for e in got[1]["edits"]] == [(0, 1)] and got[0]["edits"] == []
+
+
+def test_packing_learns_words_once_however_they_are_written():
+    words, text = packing.WordIds(), 'The THE the, end. a?! "b" x1 don\'t É -'
+    ids = np.frombuffer(b"".join(packing.sentence_ids(text, words)), "<u4").tolist()
+    assert ids == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert b"the" in words.ids and b"The" not in words.ids and b"THE" not in words.ids
